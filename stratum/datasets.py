@@ -349,11 +349,11 @@ def batch_json_scan(spark, folder):
     return scan_landed(spark, landing, ORDERS, schema)
 
 
-def _lakehouse(spark, folder, strict: bool = False) -> Lakehouse:
+def _lakehouse(spark, folder, strict: bool = False, feeds=FEEDS) -> Lakehouse:
     t = Tables(spark, folder)
     root = scratch_dir(spark, "lakehouse")
     landing = os.path.join(root, "landing")
-    land_feeds(t, FEEDS, landing, os.path.join(root, "_landed"))
+    land_feeds(t, feeds, landing, os.path.join(root, "_landed"))
     house = Lakehouse(spark, landing, TableStore(spark, os.path.join(root, "tables")), strict=strict)
     house.create_lookup(t.countries)
     house.apply_lookup_edits(t.country_updates)
@@ -366,17 +366,77 @@ def _streamed(spark, folder, dataset: str) -> DataFrame:
     return house.read(dataset)
 
 
+def _ingested(spark, folder, feed, table: str) -> DataFrame:
+    house = _lakehouse(spark, folder, feeds=(feed,))
+    house.ingest((table,))
+    return house.read(table)
+
+
 def orders_bronze(spark, folder):
-    """Bronze orders as the streaming ingest stores them (one refresh over all landed files)."""
-    return _streamed(spark, folder, "orders_bronze")
+    """Bronze orders as the streaming ingest stores them, after landing every order file."""
+    return _ingested(spark, folder, ORDERS, "orders_bronze")
 
 
 def status_bronze(spark, folder):
-    return _streamed(spark, folder, "status_bronze")
+    return _ingested(spark, folder, STATUS, "status_bronze")
 
 
 def customers_cdc_bronze(spark, folder):
-    return _streamed(spark, folder, "customers_cdc_bronze")
+    return _ingested(spark, folder, CUSTOMERS, "customers_cdc_bronze")
+
+
+def file_lineage_audit(spark, folder):
+    """Per landed file: lines in the feed, lines bronze holds for it, and the run that ingests it."""
+    from stratum.functions.text import base_name
+    from stratum.operators.runs import assign_run
+    t = Tables(spark, folder)
+    house = _lakehouse(spark, folder)
+    house.ingest()
+    out = None
+    for feed, table in ((ORDERS, "orders_bronze"), (STATUS, "status_bronze"), (CUSTOMERS, "customers_cdc_bronze")):
+        landed = (t.feed(feed).groupBy("source_file")
+                  .agg(F.count(F.lit(1)).alias("landed_rows"), F.max("landed_at").alias("_last")))
+        landed = assign_run(landed, "_last", t.runs, keep_started=False)
+        stored = (house.read(table).groupBy(F.col("source_file").alias("_base"))
+                  .agg(F.count(F.lit(1)).alias("bronze_rows")))
+        part = (landed.join(stored, base_name("source_file") == F.col("_base"), "left")
+                .select(F.lit(feed.folder).alias("feed"), F.col("source_file").alias("file"), "run_id",
+                        "landed_rows", F.coalesce("bronze_rows", F.lit(0)).cast("bigint").alias("bronze_rows")))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def gold_json_export(spark, folder, output: str | None = None):
+    """Write the daily gold metrics as JSON lines into ``output`` (replacing it); read them back."""
+    output = output or os.path.join(scratch_dir(spark, "export"), "gold_orders_by_date")
+    gold = gold_orders_by_date(spark, folder)
+    gold.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(output)
+    return spark.read.schema(gold.schema).option("dateFormat", "yyyy-MM-dd").json(output)
+
+
+def streaming_daily_order_metrics(spark, folder):
+    """Closed daily windows as the watermarked stream emits them, one micro-batch per refresh run."""
+    return runs.daily_metrics_by_run(Tables(spark, folder).runs, _orders_silver(spark, folder))
+
+
+def streaming_order_dedup(spark, folder):
+    """First processed copy of every order under a two-day watermark, one micro-batch per run."""
+    return runs.dedup_by_run(Tables(spark, folder).runs, _orders_silver(spark, folder))
+
+
+def cancellation_risk_model(spark, folder):
+    """Cancellation probability of every open order, from a model fitted on finished orders."""
+    from stratum.plans import models
+    features = models.order_features(orders_latest_version(spark, folder), Tables(spark, folder).countries)
+    return models.cancellation_risk(features, latest_status(spark, folder))
+
+
+def delivery_time_forecast(spark, folder):
+    """Predicted hours from order to delivery for every timed order."""
+    from stratum.plans import models
+    features = models.order_features(orders_latest_version(spark, folder), Tables(spark, folder).countries)
+    preds, _ = models.delivery_forecast(models.delivery_targets(features, order_lifecycle(spark, folder)))
+    return preds
 
 
 def order_status_events_streaming(spark, folder):

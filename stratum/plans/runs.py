@@ -178,3 +178,41 @@ def change_targets_by_run(runs: DataFrame, cdc_bronze: DataFrame) -> DataFrame:
     return (sizes.groupBy("run_id").agg(
         F.max(F.when(F.col("dataset") == "customers_scd1", F.col("rows"))).alias("live_customers"),
         F.max(F.when(F.col("dataset") == "customers_scd2", F.col("rows"))).alias("versions")))
+
+
+def daily_metrics_by_run(runs_df: DataFrame, silver: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Closed one-day windows of reportable orders as the watermarked stream emits them.
+
+    Each run's rows form one micro-batch; a row is dropped as late when its
+    time is before the watermark of its run, and a day is emitted once the
+    final watermark has passed its end.
+    """
+    rows = silver.filter((F.col("amount") > 0) & F.col("notifications").isin("Y", "N")
+                         & F.col("order_timestamp").isNotNull())
+    marks = maybe_broadcast(run_watermarks(runs_df, {"orders": rows.select(
+        "run_id", F.col("order_timestamp").alias("event_time"))}, delay))
+    kept = rows.join(marks, "run_id", "left").filter(
+        F.col("watermark").isNull() | (F.col("order_timestamp") >= F.col("watermark")))
+    final_mark = rows.agg(F.max("order_timestamp")).first()[0]
+    windows = (kept.groupBy(F.window("order_timestamp", "1 day").alias("w"))
+               .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("amount").alias("total_amount"),
+                    F.max("amount").alias("max_order_amount"))
+               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                       "total_orders", "total_amount", "max_order_amount"))
+    if final_mark is None:
+        return windows.limit(0)
+    return windows.filter(F.col("window_end") <= F.lit(final_mark) - F.expr(delay))
+
+
+def dedup_by_run(runs_df: DataFrame, silver: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """First processed copy per order, dropping copies behind the watermark of their run."""
+    rows = silver.filter(F.col("order_id").isNotNull() & F.col("order_timestamp").isNotNull())
+    marks = maybe_broadcast(run_watermarks(runs_df, {"orders": rows.select(
+        "run_id", F.col("order_timestamp").alias("event_time"))}, delay))
+    kept = rows.join(marks, "run_id", "left").filter(
+        F.col("watermark").isNull() | (F.col("order_timestamp") >= F.col("watermark")))
+    cols = ["order_id", "order_timestamp", "customer_id", "country_code", "amount", "notifications",
+            "processing_time", "source_file", "order_date"]
+    rest = [c for c in cols if c != "order_id"]
+    first = kept.groupBy("order_id").agg(F.min(F.struct("run_id", *rest)).alias("_f"))
+    return first.select("order_id", *[F.col(f"_f.{c}").alias(c) for c in cols if c != "order_id"])

@@ -68,9 +68,11 @@ class Lakehouse:
                                     "Country lookup", "reference")
 
     # stages -----------------------------------------------------------------
-    def _bronze(self, stop_after: dict) -> None:
+    def _bronze(self, stop_after: dict, tables: tuple[str, ...] | None = None) -> None:
         for feed, table in ((ORDERS, "orders_bronze"), (STATUS, "status_bronze"),
                             (CUSTOMERS, "customers_cdc_bronze")):
+            if tables is not None and table not in tables:
+                continue
             landing = os.path.join(self.landing_root, feed.folder)
             os.makedirs(landing, exist_ok=True)
             ingest_feed(self.spark, self.store, landing, feed, table, self.explicit.get(feed.folder),
@@ -171,6 +173,10 @@ class Lakehouse:
         if failure is not None:
             raise failure
 
+    def ingest(self, tables: tuple[str, ...] | None = None) -> None:
+        """Run only the bronze ingest (all feeds, or the named bronze tables)."""
+        self._bronze({}, tables)
+
     def read(self, dataset: str) -> DataFrame:
         if dataset == "customers_scd1":
             return self.changes.read_current()
