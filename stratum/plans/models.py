@@ -2,8 +2,10 @@
 
 * Cancellation risk: logistic regression on orders whose latest status is final
   (DELIVERED or CANCELLED), scoring orders that are still open.
-* Delivery time: gradient-boosted trees predicting hours from order to first
-  delivery from country, amount, order time and the customer's order history.
+* Delivery time: a regularized linear regression predicting hours from order to
+  first delivery from country, amount, order time and the customer's order
+  history.  The regularization strength is chosen on a validation split, so
+  features without signal shrink towards the mean instead of fitting noise.
 
 Features are built with DataFrame expressions; training and scoring are
 distributed by Spark ML.
@@ -14,7 +16,9 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,14 +78,18 @@ def delivery_targets(features: DataFrame, lifecycle: DataFrame) -> DataFrame:
                         seconds_between("delivered_at", "order_timestamp") / F.lit(3600.0)))
 
 
-def delivery_forecast(targets: DataFrame, seed: int = 7, max_iter: int = 30):
+def delivery_forecast(targets: DataFrame, seed: int = 7, max_iter: int = 50):
     """Fit on delivered orders; predict hours to delivery for every timed order.
 
     Returns (predictions, fitted model).  Predictions: order_id,
     predicted_hours and actual_hours (NULL when not delivered).
     """
     train = targets.filter(F.col("label").isNotNull())
-    model = _pipeline(GBTRegressor(maxIter=max_iter, maxDepth=5, seed=seed)).fit(train)
+    regression = LinearRegression(maxIter=max_iter, elasticNetParam=0.0)
+    grid = ParamGridBuilder().addGrid(regression.regParam, [0.01, 1.0, 100.0, 10_000.0]).build()
+    search = TrainValidationSplit(estimator=_pipeline(regression), estimatorParamMaps=grid,
+                                  evaluator=RegressionEvaluator(metricName="rmse"), trainRatio=0.8, seed=seed)
+    model = search.fit(train).bestModel
     timed = targets.filter(F.col("order_timestamp").isNotNull())
     preds = model.transform(timed).select("order_id", F.col("prediction").alias("predicted_hours"),
                                           F.col("label").alias("actual_hours"))
