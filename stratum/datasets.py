@@ -30,17 +30,30 @@ from stratum.streaming.refresh import STORED_DATASETS, Lakehouse, RuleFailure
 
 # --- shared inputs ------------------------------------------------------------
 
-def _bronze(spark: SparkSession, folder: str, feed) -> DataFrame:
+def _bronze(spark: SparkSession, folder: str, feed, with_runs: bool = True) -> DataFrame:
+    """Bronze rows of a feed; with the run that ingests each row unless ``with_runs`` is off
+    (then processing_time is the landing time, for datasets that do not use it)."""
     t = Tables(spark, folder)
-    return bronze_rows(t.feed(feed), feed, t.runs)
+    if with_runs:
+        return bronze_rows(t.feed(feed), feed, t.runs)
+    return bronze_rows(t.feed(feed), feed).withColumn("run_id", F.lit(None).cast("bigint"))
 
 
-def _orders_silver(spark, folder) -> DataFrame:
-    return plans.orders_silver(_bronze(spark, folder, ORDERS), extra=("run_id",))
+def _orders_silver(spark, folder, with_runs: bool = True) -> DataFrame:
+    return plans.orders_silver(_bronze(spark, folder, ORDERS, with_runs), extra=("run_id",))
 
 
-def _status_silver(spark, folder) -> DataFrame:
-    return plans.status_silver(_bronze(spark, folder, STATUS), extra=("run_id",))
+def _status_silver(spark, folder, with_runs: bool = True) -> DataFrame:
+    return plans.status_silver(_bronze(spark, folder, STATUS, with_runs), extra=("run_id",))
+
+
+def _gold(spark, folder) -> DataFrame:
+    return plans.gold_input(_orders_silver(spark, folder, with_runs=False))
+
+
+def _status_events(spark, folder) -> DataFrame:
+    """Typed status events without their ingest run, for datasets that never read processing_time."""
+    return _status_silver(spark, folder, with_runs=False).select(*plans.STATUS_SILVER_COLUMNS)
 
 
 def _current_lookup(spark, folder) -> DataFrame:
@@ -95,11 +108,11 @@ def orders_enriched_silver(spark, folder):
 
 
 def orders_gold_input(spark, folder):
-    return plans.gold_input(_orders_silver(spark, folder))
+    return _gold(spark, folder)
 
 
 def gold_orders_by_date(spark, folder):
-    return plans.orders_by_date(orders_gold_input(spark, folder))
+    return plans.orders_by_date(_gold(spark, folder))
 
 
 def latest_status(spark, folder):
@@ -151,7 +164,7 @@ def orders_latest_version(spark, folder):
 
 
 def order_lifecycle(spark, folder):
-    return plans.order_lifecycle(status_silver(spark, folder))
+    return plans.order_lifecycle(_status_events(spark, folder))
 
 
 # --- quality ---------------------------------------------------------------------
@@ -260,11 +273,11 @@ def orders_by_latest_status(spark, folder):
 
 
 def status_transitions(spark, folder):
-    return reports.status_transitions(status_silver(spark, folder))
+    return reports.status_transitions(_status_events(spark, folder))
 
 
 def stuck_orders(spark, folder, as_of: _dt.datetime | None = None, days: int = 7):
-    silver = status_silver(spark, folder)
+    silver = _status_events(spark, folder)
     if as_of is None:
         as_of = silver.agg(F.max("status_timestamp")).first()[0]
     return reports.stuck_orders(plans.latest_status(silver), as_of, days)
@@ -299,8 +312,9 @@ def late_rows_by_run(spark, folder):
 
 def order_status_pairs_batch(spark, folder):
     from stratum.operators.intervals import band_join
-    o = _orders_silver(spark, folder).select("order_id", "order_timestamp", "customer_id", "country_code", "amount")
-    s = _status_silver(spark, folder).select("order_id", "status_timestamp", "status")
+    o = _orders_silver(spark, folder, with_runs=False).select(
+        "order_id", "order_timestamp", "customer_id", "country_code", "amount")
+    s = _status_events(spark, folder).select("order_id", "status_timestamp", "status")
     pairs = band_join(o, s, "order_id", "order_timestamp", "status_timestamp", 1)
     return pairs.select("order_id", "order_timestamp", "status_timestamp", "status", "customer_id",
                         "country_code", "amount",
