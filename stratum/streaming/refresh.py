@@ -177,6 +177,33 @@ class Lakehouse:
         """Run only the bronze ingest (all feeds, or the named bronze tables)."""
         self._bronze({}, tables)
 
+    def refresh_each_run(self, tables, datasets=None) -> DataFrame:
+        """Replay the refresh schedule: before each run, land the files it picks up and
+        bring the lookup to its start; then refresh.  Returns (run_id, dataset, rows).
+
+        One streaming refresh per run: meant for schedules of modest length (for
+        long histories the one-pass results in ``stratum.plans.runs`` give the same sizes).
+        """
+        from stratum.operators.runs import assign_run
+        from stratum.sources.feeds import FEEDS
+        from stratum.sources.landing import land_feed
+
+        datasets = datasets or [d for d in STORED_DATASETS
+                                if d not in ("orders_strict_validation", "order_status_events_streaming")]
+        staged = {feed: assign_run(tables.feed(feed), "landed_at", tables.runs, keep_started=False).cache()
+                  for feed in FEEDS}
+        out = []
+        for run_id, started_at in tables.runs.orderBy("run_id").select("run_id", "started_at").collect():
+            for feed, rows in staged.items():
+                land_feed(rows.filter(F.col("run_id") == F.lit(run_id)), feed, self.landing_root).collect()
+            self.create_lookup(tables.countries)
+            self.apply_lookup_edits(tables.country_updates, started_at)
+            self.refresh(run_id, started_at)
+            out += [(run_id, d, self.read(d).count()) for d in datasets]
+        for rows in staged.values():
+            rows.unpersist()
+        return self.spark.createDataFrame(out, "run_id bigint, dataset string, rows bigint")
+
     def read(self, dataset: str) -> DataFrame:
         if dataset == "customers_scd1":
             return self.changes.read_current()

@@ -86,3 +86,26 @@ def test_change_targets_by_run_equal_recomputation(spark, inputs):
     for k in range(1, len(STARTS) + 1):
         part = cb.filter(F.col("run_id") <= k)
         assert got[k] == (scd1(part).count(), scd2(part).count())
+
+
+def test_streaming_replay_of_runs_equals_one_pass(spark, inputs, tmp_path):
+    """Real incremental refreshes, one per run, give the sizes the one-pass computation gives."""
+    from stratum.sources.tables import TableStore
+    from stratum.streaming.refresh import Lakehouse
+
+    schedule = inputs[0].filter(F.col("run_id") <= 3)
+    t = Tables(spark, data_dir("odd"))
+
+    class Scheduled:
+        runs = schedule
+        countries = t.countries
+        country_updates = t.country_updates
+        feed = staticmethod(t.feed)
+
+    house = Lakehouse(spark, str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "tables"), "replay"),
+                      cdc_buckets=8)
+    replayed = {(r["run_id"], r["dataset"]): r["rows"] for r in house.refresh_each_run(Scheduled).collect()}
+    one_pass = {(r["run_id"], r["dataset"]): r["rows"]
+                for r in runs.sizes_by_run(schedule, *[bronze_rows(t.feed(f), f, schedule)
+                                                       for f in (ORDERS, STATUS, CUSTOMERS)]).collect()}
+    assert replayed == one_pass
