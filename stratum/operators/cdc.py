@@ -68,7 +68,11 @@ def collapse_events(events: DataFrame, spec: ChangeSpec = ChangeSpec()) -> DataF
 
 def scd1(events: DataFrame, spec: ChangeSpec = ChangeSpec()) -> DataFrame:
     """Current row per live key (type 1): key and payload columns."""
-    collapsed = collapse_events(events, spec)
+    return current_from_collapsed(collapse_events(events, spec), spec)
+
+
+def current_from_collapsed(collapsed: DataFrame, spec: ChangeSpec = ChangeSpec()) -> DataFrame:
+    """Type 1 from events already collapsed by :func:`collapse_events`."""
     latest = collapsed.groupBy(spec.key).agg(
         F.max(F.struct(F.col(spec.sequence), F.col("is_delete"),
                        *[F.col(c) for c in spec.payload])).alias("_last"))
@@ -82,7 +86,11 @@ def scd2(events: DataFrame, spec: ChangeSpec = ChangeSpec()) -> DataFrame:
     The successor sequence of each event is found per (key, sequence bucket),
     so a key with a very long history is spread over many tasks.
     """
-    collapsed = collapse_events(events, spec)
+    return history_from_collapsed(collapse_events(events, spec), spec)
+
+
+def history_from_collapsed(collapsed: DataFrame, spec: ChangeSpec = ChangeSpec()) -> DataFrame:
+    """Type 2 from events already collapsed by :func:`collapse_events`."""
     bucket = F.floor(F.col(spec.sequence) / F.lit(spec.sequence_bucket))
     with_next = with_successor(collapsed, [spec.key], F.col(spec.sequence), bucket, out="valid_to")
     return (with_next.filter(~F.col("is_delete"))

@@ -27,6 +27,10 @@ def build_session(master: str = "local[*]", app_name: str = "stratum",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # One machine: list landing folders on the driver instead of launching a
+        # listing job with one task per batch folder.
+        conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1000000"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

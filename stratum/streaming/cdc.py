@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stratum.operators.cdc import ChangeSpec, rejected_events, scd1, scd2
+from stratum.operators.cdc import (ChangeSpec, collapse_events, current_from_collapsed, history_from_collapsed,
+                                   rejected_events)
 from stratum.sources.tables import TableStore
 
 DEFAULT_BUCKETS = 64
@@ -38,12 +39,14 @@ class ChangeApplier:
     """``foreachBatch`` handler keeping both customer targets current."""
 
     def __init__(self, spark: SparkSession, store: TableStore, spec: ChangeSpec = ChangeSpec(),
-                 buckets: int = DEFAULT_BUCKETS, scd1_name: str = "customers_scd1",
+                 buckets: int | None = None, scd1_name: str = "customers_scd1",
                  scd2_name: str = "customers_scd2"):
+        """``buckets`` defaults to the session's shuffle partition count: more buckets
+        mean smaller recomputes per batch but more partition folders per write."""
         self.spark = spark
         self.store = store
         self.spec = spec
-        self.buckets = buckets
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
         self.scd1_name = scd1_name
         self.scd2_name = scd2_name
 
@@ -59,18 +62,20 @@ class ChangeApplier:
         valid = (batch.filter(F.col(spec.key).isNotNull() & F.col(spec.sequence).isNotNull())
                  .withColumn("_bucket", _bucket(spec.key, self.buckets))
                  .withColumn("_batch", F.lit(batch_id)))
-        valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "_batch").parquet(self.log_path)
+        valid.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "_batch").parquet(self.log_path)
         touched = valid.select("_bucket").distinct()
         log = spark.read.parquet(self.log_path)
         events = log.join(F.broadcast(touched), "_bucket", "left_semi")
-        current = scd1(events, spec).withColumn("_bucket", _bucket(spec.key, self.buckets))
-        history = scd2(events, spec).withColumn("_bucket", _bucket(spec.key, self.buckets))
-        _with_markers(current, touched, spec.key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        collapsed = collapse_events(events, spec).persist()
+        current = current_from_collapsed(collapsed, spec).withColumn("_bucket", _bucket(spec.key, self.buckets))
+        history = history_from_collapsed(collapsed, spec).withColumn("_bucket", _bucket(spec.key, self.buckets))
+        _with_markers(current, touched, spec.key).repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("_bucket") \
             .parquet(self.store.path(self.scd1_name))
-        _with_markers(history, touched, spec.key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        _with_markers(history, touched, spec.key).repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("_bucket") \
             .parquet(self.store.path(self.scd2_name))
+        collapsed.unpersist()
 
     def read_current(self) -> DataFrame:
         return _read_target(self.spark, self.store.path(self.scd1_name),

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class Lakehouse:
     """The order lakehouse under one landing root and one table store."""
 
     def __init__(self, spark: SparkSession, landing_root: str, store: TableStore, strict: bool = False,
-                 schemas: dict | None = None, cdc_buckets: int = 64):
+                 schemas: dict | None = None, cdc_buckets: int | None = None):
         self.spark = spark
         self.landing_root = landing_root
         self.store = store
@@ -54,6 +55,14 @@ class Lakehouse:
         self.explicit = schemas or {}
         self.bronze_schemas: dict = {}
         self.changes = ChangeApplier(spark, store, buckets=cdc_buckets)
+        self.timings: dict[str, float] = {}
+
+    def _timed(self, stage: str, fn, *args):
+        start = time.time()
+        try:
+            return fn(*args)
+        finally:
+            self.timings[stage] = round(time.time() - start, 3)
 
     # lookup -----------------------------------------------------------------
     def create_lookup(self, countries: DataFrame) -> DataFrame:
@@ -159,17 +168,18 @@ class Lakehouse:
         """Run every dataset once.  Raises :class:`RuleFailure` (after the other
         datasets are done) when the strict copy's fail rule stops its write."""
         started_at = started_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        self._bronze(stop_after or {})
-        self._silver(run_id, started_at)
+        self.timings = {}
+        self._timed("bronze", self._bronze, stop_after or {})
+        self._timed("silver", self._silver, run_id, started_at)
         failure = None
         try:
-            self._strict()
+            self._timed("strict", self._strict)
         except RuleFailure as exc:
             failure = exc
-        self._enrich()
-        self._join()
-        self._changes()
-        self._gold()
+        self._timed("enrich", self._enrich)
+        self._timed("join", self._join)
+        self._timed("changes", self._changes)
+        self._timed("gold", self._gold)
         if failure is not None:
             raise failure
 
