@@ -132,3 +132,26 @@ def test_restart_after_stop(spark, tmp_path):
     house.refresh()
     got = sizes(house)
     assert got["orders_bronze"] == 6 and got["customers_cdc_bronze"] == 6 and got["customers_scd1"] == 1
+
+
+def test_refresh_over_landed_feeds_equals_batch_datasets(spark):
+    from stratum import datasets
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.001")
+    house = datasets._lakehouse(spark, folder)
+    house.refresh()
+
+    from tests.conftest import normalized
+
+    def rows(df, drop=()):
+        return normalized(df.drop(*drop).collect())
+
+    assert rows(house.read("orders_silver"), ["processing_time"]) == \
+        rows(datasets.orders_silver(spark, folder), ["processing_time"])
+    assert rows(house.read("status_silver"), ["processing_time"]) == \
+        rows(datasets.status_silver(spark, folder), ["processing_time"])
+    assert rows(house.read("gold_orders_by_date")) == rows(datasets.gold_orders_by_date(spark, folder))
+    assert rows(house.read("order_status_events_streaming")) == rows(datasets.order_status_pairs_batch(spark, folder))
+    assert rows(house.read("customers_scd1")) == rows(datasets.customers_scd1(spark, folder))
+    assert rows(house.read("customers_scd2")) == rows(datasets.customers_scd2(spark, folder))
+    assert rows(house.read("cancelled_orders_gold")) == rows(datasets.cancelled_orders_gold(spark, folder))
