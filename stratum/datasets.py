@@ -24,7 +24,7 @@ from stratum.session import scratch_dir
 from stratum.sources.feeds import CUSTOMERS, FEEDS, ORDERS, STATUS, Tables, bronze_rows
 from stratum.sources.json_ingest import saved_schema, scan_landed, schema_rows
 from stratum.sources.landing import land_feeds
-from stratum.sources.tables import TableStore
+from stratum.sources.tables import TableStore, write_json
 from stratum.streaming.refresh import STORED_DATASETS, Lakehouse, RuleFailure
 
 
@@ -424,7 +424,7 @@ def gold_json_export(spark, folder, output: str | None = None):
     """Write the daily gold metrics as JSON lines into ``output`` (replacing it); read them back."""
     output = output or os.path.join(scratch_dir(spark, "export"), "gold_orders_by_date")
     gold = gold_orders_by_date(spark, folder)
-    gold.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd").json(output)
+    write_json(gold, output, "overwrite")
     return spark.read.schema(gold.schema).option("dateFormat", "yyyy-MM-dd").json(output)
 
 

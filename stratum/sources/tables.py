@@ -52,3 +52,13 @@ class TableStore:
         self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path(name))
         self.register(name, df.schema.toDDL(), comment, quality)
         return self.read(name)
+
+
+def write_json(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> None:
+    """Write ``df`` as JSON lines (dates as YYYY-MM-DD) in ``mode``.
+
+    ``files`` caps the number of output files with a ``coalesce``; leave it
+    unset for large outputs so every task writes its own file.
+    """
+    out = df.coalesce(files) if files else df
+    out.write.mode(mode).option("dateFormat", "yyyy-MM-dd").json(path)

@@ -13,9 +13,10 @@ overwritten; readers drop the markers.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stratum.operators.cdc import (ChangeSpec, collapse_events, current_from_collapsed, history_from_collapsed,
                                    rejected_events)
@@ -87,7 +88,6 @@ class ChangeApplier:
 
 
 def _read_target(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    import os
     if not os.path.exists(path):
         return spark.createDataFrame([], _TARGET_SCHEMAS[len(columns)])
     return spark.read.parquet(path).filter(~F.col("_marker")).select(*columns)
@@ -108,7 +108,3 @@ def apply_change_stream(spark: SparkSession, store: TableStore, changes: DataFra
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return applier
-
-
-def empty_target_schema(spec: ChangeSpec = ChangeSpec()) -> StructType:
-    return StructType.fromDDL(f"{spec.key} bigint, name string, country string, email string")

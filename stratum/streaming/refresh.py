@@ -161,6 +161,9 @@ class Lakehouse:
                         "Delivered orders", "gold")
         store.overwrite(plans.orders_in_status(full, "CANCELLED"), "cancelled_orders_gold",
                         "Cancelled orders", "gold")
+        # Temporary views: named for SQL users, never stored.
+        plans.gold_input(silver).createOrReplaceTempView("orders_gold_input")
+        plans.latest_status(status).createOrReplaceTempView("latest_status")
 
     # entry points -------------------------------------------------------------
     def refresh(self, run_id: int | None = None, started_at: _dt.datetime | None = None,
