@@ -22,11 +22,16 @@ from stratum.plans.orders import ORDER_RULES, STATUS_RULES, type_orders, type_st
 WATERMARK_DELAY = "INTERVAL 2 DAYS"
 
 
+def _ingested(rows: DataFrame) -> DataFrame:
+    """Rows some run of the schedule ingests (files landing after the last run have none)."""
+    return rows.filter(F.col("run_id").isNotNull())
+
+
 def quality_by_run(order_bronze: DataFrame, status_bronze: DataFrame) -> DataFrame:
     """Passed and failed rows per run and rule (bronze rows carry run_id and processing_time)."""
-    orders = rule_report_by(type_orders(order_bronze, ("run_id",)), "orders_silver", ORDER_RULES,
+    orders = rule_report_by(type_orders(_ingested(order_bronze), ("run_id",)), "orders_silver", ORDER_RULES,
                             ["run_id", "processing_time"])
-    status = rule_report_by(type_status(status_bronze, ("run_id",)), "status_silver", STATUS_RULES,
+    status = rule_report_by(type_status(_ingested(status_bronze), ("run_id",)), "status_silver", STATUS_RULES,
                             ["run_id", "processing_time"])
     return (orders.unionByName(status)
             .select("run_id", F.col("processing_time").alias("timestamp"), "dataset", "rule", "action",
@@ -43,7 +48,7 @@ def run_watermarks(runs: DataFrame, streams: dict[str, DataFrame], delay: str =
     """
     table = runs.select("run_id")
     for name, rows in streams.items():
-        per_run = rows.groupBy("run_id").agg(F.max("event_time").alias(f"_mx_{name}"))
+        per_run = _ingested(rows).groupBy("run_id").agg(F.max("event_time").alias(f"_mx_{name}"))
         table = table.join(per_run, "run_id", "left")
     before = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     maxima = [F.max(f"_mx_{name}").over(before) for name in streams]
@@ -59,7 +64,7 @@ def late_rows_by_run(runs: DataFrame, streams: dict[str, DataFrame]) -> DataFram
     marks = maybe_broadcast(run_watermarks(runs, streams))
     out = None
     for name, rows in streams.items():
-        part = (rows.join(marks, "run_id", "left").groupBy("run_id", "watermark")
+        part = (_ingested(rows).join(marks, "run_id", "left").groupBy("run_id", "watermark")
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.count_if(F.col("event_time") < F.col("watermark")).alias("late_rows"))
                 .select("run_id", F.lit(name).alias("stream"), "rows", "late_rows", "watermark"))
@@ -122,7 +127,7 @@ def change_target_deltas(cdc_bronze: DataFrame, spec: ChangeSpec = ChangeSpec())
     Type 1 holds a key while its greatest sequence so far is not a delete; it
     is evaluated only at runs where the key receives events.
     """
-    valid = cdc_bronze.filter(F.col(spec.key).isNotNull() & F.col(spec.sequence).isNotNull())
+    valid = _ingested(cdc_bronze).filter(F.col(spec.key).isNotNull() & F.col(spec.sequence).isNotNull())
     is_delete = F.coalesce(F.col(spec.operation) == F.lit(spec.delete_value), F.lit(False))
     pairs = valid.groupBy(spec.key, spec.sequence).agg(
         F.min("run_id").alias("first_run"), F.min(F.when(is_delete, F.col("run_id"))).alias("del_run"))
@@ -151,6 +156,8 @@ def change_target_deltas(cdc_bronze: DataFrame, spec: ChangeSpec = ChangeSpec())
 def sizes_by_run(runs: DataFrame, order_bronze: DataFrame, status_bronze: DataFrame,
                  cdc_bronze: DataFrame) -> DataFrame:
     """Rows of each stored dataset after every run (bronze rows carry run_id)."""
+    order_bronze, status_bronze, cdc_bronze = (_ingested(order_bronze), _ingested(status_bronze),
+                                               _ingested(cdc_bronze))
     orders = type_orders(order_bronze, ("run_id",))
     orders_kept = orders.filter(F.col("customer_id").isNotNull())
     status_kept = type_status(status_bronze, ("run_id",)).filter(F.col("order_id").isNotNull())
@@ -187,8 +194,8 @@ def daily_metrics_by_run(runs_df: DataFrame, silver: DataFrame, delay: str = WAT
     time is before the watermark of its run, and a day is emitted once the
     final watermark has passed its end.
     """
-    rows = silver.filter((F.col("amount") > 0) & F.col("notifications").isin("Y", "N")
-                         & F.col("order_timestamp").isNotNull())
+    rows = _ingested(silver).filter((F.col("amount") > 0) & F.col("notifications").isin("Y", "N")
+                                    & F.col("order_timestamp").isNotNull())
     marks = maybe_broadcast(run_watermarks(runs_df, {"orders": rows.select(
         "run_id", F.col("order_timestamp").alias("event_time"))}, delay))
     kept = rows.join(marks, "run_id", "left").filter(
@@ -206,7 +213,7 @@ def daily_metrics_by_run(runs_df: DataFrame, silver: DataFrame, delay: str = WAT
 
 def dedup_by_run(runs_df: DataFrame, silver: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """First processed copy per order, dropping copies behind the watermark of their run."""
-    rows = silver.filter(F.col("order_id").isNotNull() & F.col("order_timestamp").isNotNull())
+    rows = _ingested(silver).filter(F.col("order_id").isNotNull() & F.col("order_timestamp").isNotNull())
     marks = maybe_broadcast(run_watermarks(runs_df, {"orders": rows.select(
         "run_id", F.col("order_timestamp").alias("event_time"))}, delay))
     kept = rows.join(marks, "run_id", "left").filter(
