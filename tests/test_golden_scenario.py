@@ -122,13 +122,15 @@ def test_final_contents(scenario):
     assert [(r["order_id"], r["status_delay"]) for r in joined] == [(3001, dt.timedelta(hours=5, minutes=30))]
     current = {r["customer_id"]: (r["country"], r["email"]) for r in house.read("customers_scd1").collect()}
     assert current == {1: ("BE", "alice@example.com"), 2: ("DE", "bob.new@example.com"), 4: ("IT", "diana@example.com")}
-    history = sorted((r["customer_id"], r["country"], r["email"], r["valid_from"], r["valid_to"])
-                     for r in house.read("customers_scd2").collect())
+    history = sorted(((r["customer_id"], r["country"], r["email"], r["valid_from"], r["valid_to"])
+                      for r in house.read("customers_scd2").collect()), key=lambda v: (v[0], v[3]))
     assert history == [(1, "FR", "alice@example.com", 1, 2), (1, "DE", "alice@example.com", 2, 3),
                        (1, "BE", "alice@example.com", 3, None), (2, "DE", "bob@example.com", 1, 2),
                        (2, "DE", "bob.new@example.com", 2, None), (3, "ES", "carlos@example.com", 1, 2),
                        (4, "IT", "diana@example.com", 1, None)]
     final = sorted((r["dataset"], r["order_id"], r["capital"]) for r in snapshots[2]["staleness"])
+    assert [(r["order_id"], r["dataset"]) for r in snapshots[2]["staleness"]] == sorted(
+        (r["order_id"], r["dataset"]) for r in snapshots[2]["staleness"])
     assert final == [("MATERIALIZED_VIEW", 1001, "PARIS_V2"), ("MATERIALIZED_VIEW", 1003, "PARIS_V2"),
                      ("MATERIALIZED_VIEW", 3002, "PARIS_V2"), ("STREAMING_TABLE", 1001, "Paris"),
                      ("STREAMING_TABLE", 1003, "Paris"), ("STREAMING_TABLE", 3002, "PARIS_V2")]
