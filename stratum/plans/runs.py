@@ -187,19 +187,25 @@ def change_targets_by_run(runs: DataFrame, cdc_bronze: DataFrame) -> DataFrame:
         F.max(F.when(F.col("dataset") == "customers_scd2", F.col("rows"))).alias("versions")))
 
 
-def daily_metrics_by_run(runs_df: DataFrame, silver: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+def daily_metrics_by_run(runs_df: DataFrame, silver: DataFrame, delay: str = WATERMARK_DELAY,
+                         late_by: str = "row") -> DataFrame:
     """Closed one-day windows of reportable orders as the watermarked stream emits them.
 
-    Each run's rows form one micro-batch; a row is dropped as late when its
-    time is before the watermark of its run, and a day is emitted once the
-    final watermark has passed its end.
+    Each run's rows form one micro-batch, and a day is emitted once the final
+    watermark has passed its end.  With ``late_by="row"`` a row is dropped when
+    its own time is before the watermark of its run.  ``late_by="window"``
+    reproduces Spark's windowed aggregation instead, which drops a row only
+    when its day has already closed (day end at or before the watermark).
     """
     rows = _ingested(silver).filter((F.col("amount") > 0) & F.col("notifications").isin("Y", "N")
                                     & F.col("order_timestamp").isNotNull())
     marks = maybe_broadcast(run_watermarks(runs_df, {"orders": rows.select(
         "run_id", F.col("order_timestamp").alias("event_time"))}, delay))
-    kept = rows.join(marks, "run_id", "left").filter(
-        F.col("watermark").isNull() | (F.col("order_timestamp") >= F.col("watermark")))
+    if late_by == "row":
+        on_time = F.col("order_timestamp") >= F.col("watermark")
+    else:
+        on_time = F.window("order_timestamp", "1 day").getField("end") > F.col("watermark")
+    kept = rows.join(marks, "run_id", "left").filter(F.col("watermark").isNull() | on_time)
     final_mark = rows.agg(F.max("order_timestamp")).first()[0]
     windows = (kept.groupBy(F.window("order_timestamp", "1 day").alias("w"))
                .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("amount").alias("total_amount"),

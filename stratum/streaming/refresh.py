@@ -9,7 +9,7 @@ tables.  Order of work:
 3. silver typing with quality rules (counts per run go to ``quality_metrics``),
    and the optional strict copy whose fail rule stops the refresh;
 4. enrichment of new silver orders with the lookup as it is now;
-5. the order-status stream join;
+5. the order-status stream join, closed daily windows and order deduplication;
 6. the customer change targets;
 7. the gold materialized views.
 """
@@ -30,7 +30,7 @@ from stratum.sources.tables import TableStore
 from stratum.streaming.cdc import ChangeApplier, apply_change_stream
 from stratum.streaming.jobs import (append_to_table, ingest_feed, observed_rule_counts, record_quality,
                                     table_stream)
-from stratum.streaming.stateful import join_order_status
+from stratum.streaming.stateful import daily_order_metrics, dedup_orders, join_order_status
 
 # Stored datasets whose sizes a refresh reports, in refresh order.
 STORED_DATASETS = ("orders_bronze", "status_bronze", "customers_cdc_bronze", "orders_silver", "status_silver",
@@ -143,6 +143,15 @@ class Lakehouse:
                         flow="join_order_status_streams", comment="Status events within a day of the order",
                         quality="silver")
 
+    def _windows(self) -> None:
+        """Closed daily order windows and first copies of each order, both under two-day watermarks."""
+        schema = self.spark.read.parquet(self.store.path("orders_silver")).schema
+        append_to_table(daily_order_metrics(table_stream(self.spark, self.store, "orders_silver", schema)),
+                        self.store, "orders_daily_metrics", comment="Closed daily order windows", quality="gold")
+        append_to_table(dedup_orders(table_stream(self.spark, self.store, "orders_silver", schema)),
+                        self.store, "orders_deduplicated", comment="First processed copy of each order",
+                        quality="silver")
+
     def _changes(self) -> None:
         changes = table_stream(self.spark, self.store, "customers_cdc_bronze",
                                self.bronze_schemas["customers_cdc_bronze"])
@@ -181,6 +190,7 @@ class Lakehouse:
             failure = exc
         self._timed("enrich", self._enrich)
         self._timed("join", self._join)
+        self._timed("windows", self._windows)
         self._timed("changes", self._changes)
         self._timed("gold", self._gold)
         if failure is not None:

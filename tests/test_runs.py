@@ -109,3 +109,15 @@ def test_streaming_replay_of_runs_equals_one_pass(spark, inputs, tmp_path):
                 for r in runs.sizes_by_run(schedule, *[bronze_rows(t.feed(f), f, schedule)
                                                        for f in (ORDERS, STATUS, CUSTOMERS)]).collect()}
     assert replayed == one_pass
+
+    silver = plans.orders_silver(bronze_rows(t.feed(ORDERS), ORDERS, schedule), extra=("run_id",))
+    expected_ids = {r["order_id"] for r in runs.dedup_by_run(schedule, silver).select("order_id").collect()}
+    streamed = house.read("orders_deduplicated").select("order_id").collect()
+    assert len(streamed) == len({r["order_id"] for r in streamed})
+    assert {r["order_id"] for r in streamed} == expected_ids
+    days = house.read("orders_daily_metrics").collect()
+    assert len(days) == len({r["window_start"] for r in days})
+    # Spark's windowed aggregate drops a late row only once its day has closed.
+    expected_days = {r["window_start"]: (r["total_orders"], round(r["total_amount"], 6))
+                     for r in runs.daily_metrics_by_run(schedule, silver, late_by="window").collect()}
+    assert {r["window_start"]: (r["total_orders"], round(r["total_amount"], 6)) for r in days} == expected_days
