@@ -15,9 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.functions.text import base_name
+from stratum.operators.intervals import band_join
 from stratum.operators.lookup import lookup_as_of, lookup_by_run
-from stratum.operators.runs import maybe_broadcast
+from stratum.operators.quality import rule_report
+from stratum.operators.runs import assign_run, maybe_broadcast
 from stratum.plans import customers as cust
+from stratum.plans import models
 from stratum.plans import orders as plans
 from stratum.plans import reports, runs
 from stratum.session import scratch_dir
@@ -170,7 +174,6 @@ def order_lifecycle(spark, folder):
 # --- quality ---------------------------------------------------------------------
 
 def quality_report(spark, folder):
-    from stratum.operators.quality import rule_report
     return (rule_report(plans.type_orders(orders_bronze_view(spark, folder)), "orders_silver", plans.ORDER_RULES)
             .unionByName(rule_report(plans.type_status(status_bronze_view(spark, folder)), "status_silver",
                                      plans.STATUS_RULES)))
@@ -311,7 +314,6 @@ def late_rows_by_run(spark, folder):
 
 
 def order_status_pairs_batch(spark, folder):
-    from stratum.operators.intervals import band_join
     o = _orders_silver(spark, folder, with_runs=False).select(
         "order_id", "order_timestamp", "customer_id", "country_code", "amount")
     s = _status_events(spark, folder).select("order_id", "status_timestamp", "status")
@@ -363,7 +365,9 @@ def batch_json_scan(spark, folder):
     return scan_landed(spark, landing, ORDERS, schema)
 
 
-def _lakehouse(spark, folder, strict: bool = False, feeds=FEEDS) -> Lakehouse:
+def landed_lakehouse(spark, folder, strict: bool = False, feeds=FEEDS) -> Lakehouse:
+    """Land the feeds of ``folder`` under a new work folder and return a lakehouse over them,
+    with the lookup created and its edits applied (no refresh run yet)."""
     t = Tables(spark, folder)
     root = scratch_dir(spark, "lakehouse")
     landing = os.path.join(root, "landing")
@@ -375,13 +379,13 @@ def _lakehouse(spark, folder, strict: bool = False, feeds=FEEDS) -> Lakehouse:
 
 
 def _streamed(spark, folder, dataset: str) -> DataFrame:
-    house = _lakehouse(spark, folder)
+    house = landed_lakehouse(spark, folder)
     house.refresh()
     return house.read(dataset)
 
 
 def _ingested(spark, folder, feed, table: str) -> DataFrame:
-    house = _lakehouse(spark, folder, feeds=(feed,))
+    house = landed_lakehouse(spark, folder, feeds=(feed,))
     house.ingest((table,))
     return house.read(table)
 
@@ -401,10 +405,8 @@ def customers_cdc_bronze(spark, folder):
 
 def file_lineage_audit(spark, folder):
     """Per landed file: lines in the feed, lines bronze holds for it, and the run that ingests it."""
-    from stratum.functions.text import base_name
-    from stratum.operators.runs import assign_run
     t = Tables(spark, folder)
-    house = _lakehouse(spark, folder)
+    house = landed_lakehouse(spark, folder)
     house.ingest()
     out = None
     for feed, table in ((ORDERS, "orders_bronze"), (STATUS, "status_bronze"), (CUSTOMERS, "customers_cdc_bronze")):
@@ -440,14 +442,12 @@ def streaming_order_dedup(spark, folder):
 
 def cancellation_risk_model(spark, folder):
     """Cancellation probability of every open order, from a model fitted on finished orders."""
-    from stratum.plans import models
     features = models.order_features(orders_latest_version(spark, folder), Tables(spark, folder).countries)
     return models.cancellation_risk(features, latest_status(spark, folder))
 
 
 def delivery_time_forecast(spark, folder):
     """Predicted hours from order to delivery for every timed order."""
-    from stratum.plans import models
     features = models.order_features(orders_latest_version(spark, folder), Tables(spark, folder).countries)
     preds, _ = models.delivery_forecast(models.delivery_targets(features, order_lifecycle(spark, folder)))
     return preds
@@ -460,14 +460,14 @@ def order_status_events_streaming(spark, folder):
 
 def refresh_all(spark, folder):
     """Land the feeds, run one full streaming refresh, report rows per stored dataset."""
-    house = _lakehouse(spark, folder)
+    house = landed_lakehouse(spark, folder)
     house.refresh()
     return house.sizes()
 
 
 def empty_refresh(spark, folder):
     """A second refresh with nothing new landed changes no table."""
-    house = _lakehouse(spark, folder)
+    house = landed_lakehouse(spark, folder)
     house.refresh()
     datasets = [d for d in STORED_DATASETS if d not in ("orders_strict_validation", "order_status_events_streaming")]
     before = house.sizes(datasets).withColumnRenamed("rows", "rows_before")
@@ -481,7 +481,7 @@ def empty_refresh(spark, folder):
 
 def restart_after_stop(spark, folder):
     """Stop the order ingest after its first micro-batch, restart, finish; report sizes."""
-    house = _lakehouse(spark, folder)
+    house = landed_lakehouse(spark, folder)
     try:
         house.refresh(stop_after={"max_files": 50, "orders_bronze": 1})
     except InterruptedError:
@@ -492,7 +492,7 @@ def restart_after_stop(spark, folder):
 
 def orders_strict_refresh(spark, folder):
     """The streaming refresh with the fail rule on: reports whether the refresh failed."""
-    house = _lakehouse(spark, folder, strict=True)
+    house = landed_lakehouse(spark, folder, strict=True)
     try:
         house.refresh()
         failed = False

@@ -138,7 +138,7 @@ def test_refresh_over_landed_feeds_equals_batch_datasets(spark):
     from stratum import datasets
     from tests.conftest import data_dir
     folder = data_dir("sf0.001")
-    house = datasets._lakehouse(spark, folder)
+    house = datasets.landed_lakehouse(spark, folder)
     house.refresh()
 
     from tests.conftest import normalized
