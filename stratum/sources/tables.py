@@ -9,6 +9,7 @@ replaced by a partial result and a job may replace a table it reads from.
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,8 @@ class TableStore:
         df.write.mode("overwrite").parquet(staging)
         self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path(name))
         self.register(name, df.schema.toDDL(), comment, quality)
+        if os.path.isdir(staging):
+            shutil.rmtree(staging)          # made by this call; the table now holds the rows
         return self.read(name)
 
 
