@@ -479,11 +479,13 @@ def empty_refresh(spark, folder):
                     (F.col("rows_after") - F.col("rows_before")).alias("rows_added")))
 
 
-def restart_after_stop(spark, folder):
-    """Stop the order ingest after its first micro-batch, restart, finish; report sizes."""
+def restart_after_stop(spark, folder, flow: str = "customers_cdc_flow", batches: int = 1, max_files: int = 50):
+    """Stop one flow of a refresh after ``batches`` micro-batches (default: the change-target
+    flow, whose batches rewrite both customer tables), restart on the same checkpoints and
+    finish; report the rows of every stored dataset."""
     house = landed_lakehouse(spark, folder)
     try:
-        house.refresh(stop_after={"max_files": 50, "orders_bronze": 1})
+        house.refresh(stop_after={"flow": flow, "batches": batches, "max_files": max_files})
     except InterruptedError:
         pass
     house.refresh()

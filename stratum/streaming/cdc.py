@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stratum.operators.cdc import (ChangeSpec, collapse_events, current_from_collapsed, history_from_collapsed,
                                    rejected_events)
 from stratum.sources.tables import TableStore
+from stratum.streaming.jobs import run_available
 
 DEFAULT_BUCKETS = 64
 
@@ -100,11 +101,11 @@ _TARGET_SCHEMAS = {
 
 
 def apply_change_stream(spark: SparkSession, store: TableStore, changes: DataFrame,
-                        applier: ChangeApplier | None = None, flow: str = "customers_cdc_flow"):
+                        applier: ChangeApplier | None = None, flow: str = "customers_cdc_flow",
+                        stop_after_batches: int | None = None):
     """Run the change stream through the applier until everything available is applied."""
     applier = applier or ChangeApplier(spark, store)
-    query = (changes.writeStream.queryName(flow).foreachBatch(applier)
-             .option("checkpointLocation", store.checkpoint(flow))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (changes.writeStream.queryName(flow).foreachBatch(applier)
+              .option("checkpointLocation", store.checkpoint(flow)))
+    run_available(writer, None, stop_after_batches)
     return applier

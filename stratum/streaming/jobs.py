@@ -22,25 +22,41 @@ from stratum.sources.json_ingest import saved_schema, stream_landed
 from stratum.sources.tables import TableStore
 
 
-def run_available(writer, path: str | None = None) -> StreamingQuery:
-    """Start a configured ``DataStreamWriter`` on ``availableNow`` and wait for it to finish."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+def run_available(writer, path: str | None = None, stop_after_batches: int | None = None) -> StreamingQuery:
+    """Start a configured ``DataStreamWriter`` on ``availableNow`` and wait for it to finish.
+
+    With ``stop_after_batches`` the query is stopped once that many micro-batches
+    have completed (possibly while the next one runs) and ``InterruptedError``
+    is raised; a later start on the same checkpoint resumes it.
+    """
+    writer = writer.trigger(availableNow=True)
+    query = writer.start(path) if path else writer.start()
+    if stop_after_batches:
+        while query.isActive and len(query.recentProgress) < stop_after_batches:
+            query.awaitTermination(0.1)
+        query.stop()
+        raise InterruptedError(f"{query.name} stopped after {stop_after_batches} batch(es)")
     query.awaitTermination()
     return query
 
 
-def table_stream(spark: SparkSession, store: TableStore, name: str, schema: StructType) -> DataFrame:
+def table_stream(spark: SparkSession, store: TableStore, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """New rows appended to a stored table since the reader's last run."""
-    return spark.readStream.schema(schema).parquet(store.path(name))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(store.path(name))
 
 
 def append_to_table(df: DataFrame, store: TableStore, name: str, flow: str | None = None,
-                    comment: str | None = None, quality: str | None = None) -> StreamingQuery:
+                    comment: str | None = None, quality: str | None = None,
+                    stop_after_batches: int | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table with its own checkpoint; register the table."""
     flow = flow or name
     writer = (df.writeStream.format("parquet").queryName(flow)
               .option("checkpointLocation", store.checkpoint(flow)).outputMode("append"))
-    query = run_available(writer, store.path(name))
+    query = run_available(writer, store.path(name), stop_after_batches)
     store.register(name, df.schema.toDDL(), comment, quality)
     return query
 
@@ -59,16 +75,7 @@ def ingest_feed(spark: SparkSession, store: TableStore, landing: str, feed: Feed
     df = stream_landed(spark, landing, feed, inferred, max_files_per_trigger)
     writer = (df.writeStream.format("parquet").queryName(table)
               .option("checkpointLocation", store.checkpoint(table)).outputMode("append"))
-    if stop_after_batches:
-        query = writer.trigger(availableNow=True).start(store.path(table))
-        while query.isActive:
-            progress = query.recentProgress
-            if len(progress) >= stop_after_batches:
-                query.stop()
-                break
-            query.awaitTermination(0.2)
-        raise InterruptedError(f"{table} stopped after {stop_after_batches} batch(es)")
-    query = run_available(writer, store.path(table))
+    query = run_available(writer, store.path(table), stop_after_batches)
     store.register(table, df.schema.toDDL(), f"Raw {feed.folder} lines as landed", "bronze")
     return query
 

@@ -56,6 +56,7 @@ class Lakehouse:
         self.bronze_schemas: dict = {}
         self.changes = ChangeApplier(spark, store, buckets=cdc_buckets)
         self.timings: dict[str, float] = {}
+        self._stop: dict = {}
 
     def _timed(self, stage: str, fn, *args):
         start = time.time()
@@ -77,16 +78,22 @@ class Lakehouse:
                                     "Country lookup", "reference")
 
     # stages -----------------------------------------------------------------
-    def _bronze(self, stop_after: dict, tables: tuple[str, ...] | None = None) -> None:
+    def _limits(self, flow: str) -> tuple[int | None, int | None]:
+        """(files per trigger, batches before stopping) when ``flow`` is the one to stop."""
+        if self._stop.get("flow") == flow:
+            return self._stop.get("max_files", 1), self._stop.get("batches", 1)
+        return None, None
+
+    def _bronze(self, tables: tuple[str, ...] | None = None) -> None:
         for feed, table in ((ORDERS, "orders_bronze"), (STATUS, "status_bronze"),
                             (CUSTOMERS, "customers_cdc_bronze")):
             if tables is not None and table not in tables:
                 continue
             landing = os.path.join(self.landing_root, feed.folder)
             os.makedirs(landing, exist_ok=True)
+            files, batches = self._limits(table)
             ingest_feed(self.spark, self.store, landing, feed, table, self.explicit.get(feed.folder),
-                        max_files_per_trigger=stop_after.get("max_files"),
-                        stop_after_batches=stop_after.get(table))
+                        max_files_per_trigger=files, stop_after_batches=batches)
             self.bronze_schemas[table] = self._stream_schema(table)
 
     def _stream_schema(self, table: str):
@@ -106,14 +113,16 @@ class Lakehouse:
 
     def _silver(self, run_id, started_at) -> None:
         spark, store = self.spark, self.store
-        orders = table_stream(spark, store, "orders_bronze", self.bronze_schemas["orders_bronze"])
+        files, batches = self._limits("orders_silver")
+        orders = table_stream(spark, store, "orders_bronze", self.bronze_schemas["orders_bronze"], files)
         q = append_to_table(plans.orders_silver(orders, "orders_rules"), store, "orders_silver",
-                            comment="Typed orders", quality="silver")
+                            comment="Typed orders", quality="silver", stop_after_batches=batches)
         record_quality(spark, store, "orders_silver", observed_rule_counts(q, "orders_rules", plans.ORDER_RULES),
                        run_id, started_at)
-        status = table_stream(spark, store, "status_bronze", self.bronze_schemas["status_bronze"])
+        files, batches = self._limits("status_silver")
+        status = table_stream(spark, store, "status_bronze", self.bronze_schemas["status_bronze"], files)
         q = append_to_table(plans.status_silver(status, "status_rules"), store, "status_silver",
-                            comment="Typed status events", quality="silver")
+                            comment="Typed status events", quality="silver", stop_after_batches=batches)
         record_quality(spark, store, "status_silver", observed_rule_counts(q, "status_rules", plans.STATUS_RULES),
                        run_id, started_at)
 
@@ -137,11 +146,12 @@ class Lakehouse:
     def _join(self) -> None:
         o_schema = self.spark.read.parquet(self.store.path("orders_silver")).schema
         s_schema = self.spark.read.parquet(self.store.path("status_silver")).schema
-        orders = table_stream(self.spark, self.store, "orders_silver", o_schema)
-        status = table_stream(self.spark, self.store, "status_silver", s_schema)
+        files, batches = self._limits("join_order_status_streams")
+        orders = table_stream(self.spark, self.store, "orders_silver", o_schema, files)
+        status = table_stream(self.spark, self.store, "status_silver", s_schema, files)
         append_to_table(join_order_status(orders, status), self.store, "order_status_events_streaming",
                         flow="join_order_status_streams", comment="Status events within a day of the order",
-                        quality="silver")
+                        quality="silver", stop_after_batches=batches)
 
     def _windows(self) -> None:
         """Closed daily order windows and first copies of each order, both under two-day watermarks."""
@@ -153,9 +163,10 @@ class Lakehouse:
                         quality="silver")
 
     def _changes(self) -> None:
+        files, batches = self._limits("customers_cdc_flow")
         changes = table_stream(self.spark, self.store, "customers_cdc_bronze",
-                               self.bronze_schemas["customers_cdc_bronze"])
-        apply_change_stream(self.spark, self.store, changes, self.changes)
+                               self.bronze_schemas["customers_cdc_bronze"], files)
+        apply_change_stream(self.spark, self.store, changes, self.changes, stop_after_batches=batches)
 
     def _gold(self) -> None:
         store = self.store
@@ -178,10 +189,17 @@ class Lakehouse:
     def refresh(self, run_id: int | None = None, started_at: _dt.datetime | None = None,
                 stop_after: dict | None = None) -> None:
         """Run every dataset once.  Raises :class:`RuleFailure` (after the other
-        datasets are done) when the strict copy's fail rule stops its write."""
+        datasets are done) when the strict copy's fail rule stops its write.
+
+        ``stop_after={"flow": name, "batches": n, "max_files": k}`` stops that
+        flow after ``n`` micro-batches of ``k`` files each and raises
+        ``InterruptedError``; the next refresh resumes every flow from its
+        checkpoint.
+        """
         started_at = started_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         self.timings = {}
-        self._timed("bronze", self._bronze, stop_after or {})
+        self._stop = stop_after or {}
+        self._timed("bronze", self._bronze)
         self._timed("silver", self._silver, run_id, started_at)
         failure = None
         try:
@@ -198,7 +216,8 @@ class Lakehouse:
 
     def ingest(self, tables: tuple[str, ...] | None = None) -> None:
         """Run only the bronze ingest (all feeds, or the named bronze tables)."""
-        self._bronze({}, tables)
+        self._stop = {}
+        self._bronze(tables)
 
     def refresh_each_run(self, tables, datasets=None) -> DataFrame:
         """Replay the refresh schedule: before each run, land the files it picks up and

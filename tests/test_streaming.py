@@ -124,14 +124,20 @@ def test_strict_rule_fails_and_commits_nothing(spark, tmp_path):
     assert house.read("orders_silver").count() == 4
 
 
-def test_restart_after_stop(spark, tmp_path):
+@pytest.mark.parametrize("flow", ["orders_bronze", "status_silver", "join_order_status_streams",
+                                  "customers_cdc_flow"])
+def test_restart_after_stop(spark, tmp_path, flow):
     house, landing = make_house(spark, tmp_path)
     land(spark, landing, ORDERS_1 + ORDERS_2, STATUS_1 + STATUS_2, CDC_1 + CDC_2)
     with pytest.raises(InterruptedError):
-        house.refresh(stop_after={"max_files": 1, "orders_bronze": 1})
+        house.refresh(stop_after={"flow": flow, "batches": 1, "max_files": 1})
     house.refresh()
     got = sizes(house)
-    assert got["orders_bronze"] == 6 and got["customers_cdc_bronze"] == 6 and got["customers_scd1"] == 1
+    assert got["orders_bronze"] == 6 and got["customers_cdc_bronze"] == 6
+    assert got["status_silver"] == 4 and got["order_status_events_streaming"] == 2
+    events = spark.createDataFrame(CDC_1 + CDC_2, CDC_SCHEMA)
+    assert {tuple(r) for r in house.read("customers_scd1").collect()} == {tuple(r) for r in scd1(events).collect()}
+    assert {tuple(r) for r in house.read("customers_scd2").collect()} == {tuple(r) for r in scd2(events).collect()}
 
 
 def test_refresh_over_landed_feeds_equals_batch_datasets(spark):
