@@ -435,6 +435,13 @@ def streaming_daily_order_metrics(spark, folder):
     return runs.daily_metrics_by_run(Tables(spark, folder).runs, _orders_silver(spark, folder))
 
 
+def orders_daily_metrics(spark, folder):
+    """Closed daily windows as Spark's windowed stream emits them, one micro-batch per refresh run:
+    a late row is dropped only once its day has closed.  The refresh's ``orders_daily_metrics``
+    stream stores the same rows."""
+    return runs.daily_metrics_by_run(Tables(spark, folder).runs, _orders_silver(spark, folder), late_by="window")
+
+
 def streaming_order_dedup(spark, folder):
     """First processed copy of every order under a two-day watermark, one micro-batch per run."""
     return runs.dedup_by_run(Tables(spark, folder).runs, _orders_silver(spark, folder))
