@@ -13,6 +13,7 @@ import shutil
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class TableStore:
@@ -22,6 +23,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.database = database
+        self.schemas: dict[str, StructType] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(root, database)}'")
 
     def path(self, name: str) -> str:
@@ -34,12 +36,26 @@ class TableStore:
         return os.path.exists(os.path.join(self.path(name), "_SUCCESS")) or \
             os.path.exists(os.path.join(self.path(name), "_spark_metadata"))
 
+    def schema(self, name: str) -> StructType:
+        """The table's schema as registered, else as stored in its files."""
+        if name in self.schemas:
+            return self.schemas[name]
+        return self.spark.read.parquet(self.path(name)).schema
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Current rows of a table; an empty table (no file yet) reads as no rows with its schema."""
+        path = self.path(name)
+        if name in self.schemas:
+            if not os.path.isdir(path):
+                return self.spark.createDataFrame([], self.schemas[name])
+            return self.spark.read.schema(self.schemas[name]).parquet(path)
+        return self.spark.read.parquet(path)
 
     def register(self, name: str, schema_ddl: str, comment: str | None = None,
                  quality: str | None = None) -> None:
         """Declare the table in the catalog over its folder, with comment and quality tier."""
+        self.schemas[name] = StructType.fromDDL(schema_ddl)
+        os.makedirs(self.path(name), exist_ok=True)
         props = f" TBLPROPERTIES ('quality' = '{quality}')" if quality else ""
         note = f" COMMENT '{comment}'" if comment else ""
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({schema_ddl}) USING parquet "

@@ -97,8 +97,7 @@ class Lakehouse:
             self.bronze_schemas[table] = self._stream_schema(table)
 
     def _stream_schema(self, table: str):
-        return self.spark.read.parquet(self.store.path(table)).schema if _has_rows(self.store.path(table)) \
-            else self._declared_schema(table)
+        return self.store.schemas.get(table) or self._declared_schema(table)
 
     def _declared_schema(self, table: str):
         from pyspark.sql.types import StructType
@@ -137,15 +136,14 @@ class Lakehouse:
             raise
 
     def _enrich(self) -> None:
-        silver_schema = self.spark.read.parquet(self.store.path("orders_silver")).schema
-        orders = table_stream(self.spark, self.store, "orders_silver", silver_schema)
+        orders = table_stream(self.spark, self.store, "orders_silver", self.store.schema("orders_silver"))
         lookup = self.store.read("ref_countries")
         append_to_table(plans.enrich_orders(orders, lookup), self.store, "orders_enriched_silver",
                         comment="Orders with the country as of processing", quality="silver")
 
     def _join(self) -> None:
-        o_schema = self.spark.read.parquet(self.store.path("orders_silver")).schema
-        s_schema = self.spark.read.parquet(self.store.path("status_silver")).schema
+        o_schema = self.store.schema("orders_silver")
+        s_schema = self.store.schema("status_silver")
         files, batches = self._limits("join_order_status_streams")
         orders = table_stream(self.spark, self.store, "orders_silver", o_schema, files)
         status = table_stream(self.spark, self.store, "status_silver", s_schema, files)
@@ -155,7 +153,7 @@ class Lakehouse:
 
     def _windows(self) -> None:
         """Closed daily order windows and first copies of each order, both under two-day watermarks."""
-        schema = self.spark.read.parquet(self.store.path("orders_silver")).schema
+        schema = self.store.schema("orders_silver")
         append_to_table(daily_order_metrics(table_stream(self.spark, self.store, "orders_silver", schema)),
                         self.store, "orders_daily_metrics", comment="Closed daily order windows", quality="gold")
         append_to_table(dedup_orders(table_stream(self.spark, self.store, "orders_silver", schema)),
@@ -251,9 +249,6 @@ class Lakehouse:
             return self.changes.read_current()
         if dataset == "customers_scd2":
             return self.changes.read_history()
-        path = self.store.path(dataset)
-        if not _has_rows(path) and not os.path.exists(os.path.join(path, "_SUCCESS")):
-            return self.spark.createDataFrame([], "x int").limit(0)
         return self.store.read(dataset)
 
     def sizes(self, datasets=STORED_DATASETS) -> DataFrame:
@@ -261,13 +256,3 @@ class Lakehouse:
         rows = [(d, self.read(d).count()) for d in datasets]
         return self.spark.createDataFrame(rows, "dataset string, rows bigint")
 
-
-def _has_rows(path: str) -> bool:
-    if not os.path.isdir(path):
-        return False
-    for root, _, files in os.walk(path):
-        if "_spark_metadata" in root:
-            continue
-        if any(f.endswith(".parquet") for f in files):
-            return True
-    return False
