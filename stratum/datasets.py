@@ -66,8 +66,11 @@ def _current_lookup(spark, folder) -> DataFrame:
 
 
 def _full_info(spark, folder) -> DataFrame:
-    latest = plans.latest_status(_status_silver(spark, folder).drop("run_id"))
-    return plans.full_order_info(_orders_silver(spark, folder), latest, _current_lookup(spark, folder))
+    """Silver orders with latest status and current lookup.  Neither side needs its ingest run:
+    rows still tied on (status time, status) share the status the view shows."""
+    latest = plans.latest_status(_status_events(spark, folder))
+    return plans.full_order_info(_orders_silver(spark, folder, with_runs=False), latest,
+                                 _current_lookup(spark, folder))
 
 
 def _cdc_rows(spark, folder) -> DataFrame:
@@ -82,18 +85,22 @@ def orders_bronze_view(spark, folder):
 
 
 def status_bronze_view(spark, folder):
+    """Status lines as bronze holds them, processed by the run after their landing."""
     return _bronze(spark, folder, STATUS).drop("run_id")
 
 
 def customers_cdc_bronze_view(spark, folder):
+    """Customer change lines as bronze holds them, processed by the run after their landing."""
     return _bronze(spark, folder, CUSTOMERS).drop("run_id")
 
 
 def orders_silver(spark, folder):
+    """Typed orders: time text parsed (invalid gives NULL), order date added; orders without a customer dropped, bad notification flags kept and counted."""
     return _orders_silver(spark, folder).select(*plans.ORDERS_SILVER_COLUMNS)
 
 
 def status_silver(spark, folder):
+    """Typed status events: events without an order dropped, unknown statuses kept and counted."""
     return _status_silver(spark, folder).select(*plans.STATUS_SILVER_COLUMNS)
 
 
@@ -112,30 +119,37 @@ def orders_enriched_silver(spark, folder):
 
 
 def orders_gold_input(spark, folder):
+    """Orders fit for reporting: positive amount and a Y or N notification flag (a view, not stored)."""
     return _gold(spark, folder)
 
 
 def gold_orders_by_date(spark, folder):
+    """Daily count, total, mean and largest amount of the reportable orders."""
     return plans.orders_by_date(_gold(spark, folder))
 
 
 def latest_status(spark, folder):
+    """Newest status event of every order by event time, not arrival."""
     return plans.latest_status(status_silver(spark, folder))
 
 
 def full_order_info_gold(spark, folder):
+    """Every silver order with its latest status and the country name and capital after every lookup edit."""
     return _full_info(spark, folder)
 
 
 def delivered_orders_gold(spark, folder):
+    """Rows of the full order view whose latest status is DELIVERED."""
     return plans.orders_in_status(_full_info(spark, folder), "DELIVERED")
 
 
 def cancelled_orders_gold(spark, folder):
+    """Rows of the full order view whose latest status is CANCELLED."""
     return plans.orders_in_status(_full_info(spark, folder), "CANCELLED")
 
 
 def lookup_staleness(spark, folder, codes: list[str] | None = None):
+    """For edited countries: the capital each order kept when processed next to the one the current lookup gives, sorted by order."""
     t = Tables(spark, folder)
     wanted = (t.country_updates.select("country_code") if codes is None
               else spark.createDataFrame([(c,) for c in codes], "country_code string"))
@@ -158,46 +172,55 @@ def country_lookup_update(spark, folder, as_of: _dt.datetime | None = None):
 
 
 def malformed_value_quarantine(spark, folder):
+    """Feed lines whose time text does not parse, with their file, set aside instead of failing the job."""
     t = Tables(spark, folder)
     return (plans.malformed_times(t.feed(ORDERS), "orders", "order_timestamp")
             .unionByName(plans.malformed_times(t.feed(STATUS), "status", "status_timestamp")))
 
 
 def orders_latest_version(spark, folder):
+    """One typed row per order id: the version that landed last, so re-sent and corrected orders count once."""
     return plans.latest_order_version(Tables(spark, folder).feed(ORDERS))
 
 
 def order_lifecycle(spark, folder):
+    """Per order: the first time each known status was reached, and its number of status events."""
     return plans.order_lifecycle(_status_events(spark, folder))
 
 
 # --- quality ---------------------------------------------------------------------
 
 def quality_report(spark, folder):
+    """Passed and failed rows per quality rule over every bronze row, counted before any row is dropped."""
     return (rule_report(plans.type_orders(orders_bronze_view(spark, folder)), "orders_silver", plans.ORDER_RULES)
             .unionByName(rule_report(plans.type_status(status_bronze_view(spark, folder)), "status_silver",
                                      plans.STATUS_RULES)))
 
 
 def quality_report_by_run(spark, folder):
+    """Passed and failed rows per quality rule for each refresh run that processed rows."""
     return runs.quality_by_run(_bronze(spark, folder, ORDERS), _bronze(spark, folder, STATUS))
 
 
 def recent_quality_events(spark, folder, k: int = 100):
+    """The newest rule metrics, newest first, for monitoring."""
     return quality_report_by_run(spark, folder).orderBy(F.col("timestamp").desc()).limit(k)
 
 
 # --- customers -------------------------------------------------------------------
 
 def customers_scd1(spark, folder):
+    """Current row of every live customer from the change log (type 1 dimension)."""
     return cust.customers_current(_cdc_rows(spark, folder))
 
 
 def customers_scd2(spark, folder):
+    """Every version of every customer with the sequence range it held (type 2 dimension)."""
     return cust.customers_history(_cdc_rows(spark, folder))
 
 
 def scd2_open_versions(spark, folder):
+    """Open version of each customer in the history; equals the current-state table."""
     return cust.customers_open_versions(customers_scd2(spark, folder))
 
 
@@ -214,72 +237,89 @@ def customers_as_of_time(spark, folder, as_of: _dt.datetime | None = None):
 
 
 def cdc_rejected_events(spark, folder):
+    """Change events that cannot be applied (no key or no sequence), with the reason."""
     return cust.rejected_changes(_cdc_rows(spark, folder))
 
 
 def cdc_late_events(spark, folder):
+    """Change events that landed after an event of the same customer with a greater sequence."""
     return cust.late_changes(_cdc_rows(spark, folder))
 
 
 def cdc_duplicate_sequences(spark, folder):
+    """Customer and sequence pairs carried by more than one event, and whether they conflict."""
     return cust.duplicate_sequences(_cdc_rows(spark, folder))
 
 
 def cdc_apply_by_run(spark, folder):
+    """Live customers and history versions after each refresh run."""
     return runs.change_targets_by_run(Tables(spark, folder).runs, _bronze(spark, folder, CUSTOMERS))
 
 
 def customer_country_moves(spark, folder):
+    """Per customer: versions, country changes between consecutive versions, current country."""
     return cust.country_moves(customers_scd2(spark, folder))
 
 
 def orders_with_current_customer(spark, folder):
+    """Full order rows with the current customer's name, country and email."""
     return cust.orders_with_customer(_full_info(spark, folder), customers_scd1(spark, folder))
 
 
 def customer_order_summary(spark, folder):
+    """Per customer: reportable orders, their value, first and last order time, current name."""
     return cust.customer_summary(orders_gold_input(spark, folder), customers_scd1(spark, folder))
 
 
 def top_customers_by_amount(spark, folder, k: int = 100):
+    """The 100 customers with the largest reportable order value, ranked."""
     return cust.top_customers(customer_order_summary(spark, folder), k)
 
 
 # --- reports ---------------------------------------------------------------------
 
 def approx_distinct_customers_by_date(spark, folder):
+    """Per order date: exact order count and a HyperLogLog++ estimate of distinct buyers."""
     return reports.approx_distinct_customers(orders_gold_input(spark, folder))
 
 
 def delivery_delay_quantiles(spark, folder):
+    """Per country code: approximate median, 90th and 99th percentile of hours to first delivery."""
     return reports.delivery_delay_quantiles(orders_latest_version(spark, folder), order_lifecycle(spark, folder))
 
 
 def status_heavy_hitters(spark, folder, share: float = 0.01):
+    """Orders holding more than 1% of all status events, such as stuck orders re-sending statuses."""
     return reports.heavy_hitters(Tables(spark, folder).feed(STATUS), "order_id", share)
 
 
 def opt_in_rate_by_country(spark, folder):
+    """Share of reportable orders opted in to notifications, per country code."""
     return reports.opt_in_rate(orders_gold_input(spark, folder))
 
 
 def order_corrections(spark, folder):
+    """Orders landed more than once with different contents, with the first and last amounts landed."""
     return reports.order_corrections(Tables(spark, folder).feed(ORDERS))
 
 
 def daily_orders_by_country(spark, folder):
+    """Daily count and total of reportable orders per country code, with the current country name."""
     return reports.daily_by_country(orders_gold_input(spark, folder), _current_lookup(spark, folder))
 
 
 def orders_by_latest_status(spark, folder):
+    """Orders and value in each latest status, including orders without any status."""
     return reports.by_latest_status(_full_info(spark, folder))
 
 
 def status_transitions(spark, folder):
+    """Counts of consecutive status changes across all orders, usual paths and anomalous ones."""
     return reports.status_transitions(_status_events(spark, folder))
 
 
 def stuck_orders(spark, folder, as_of: _dt.datetime | None = None, days: int = 7):
+    """Orders still CREATED or SHIPPED ``days`` before ``as_of`` (default: the newest status time)."""
     silver = _status_events(spark, folder)
     if as_of is None:
         as_of = silver.agg(F.max("status_timestamp")).first()[0]
@@ -287,12 +327,14 @@ def stuck_orders(spark, folder, as_of: _dt.datetime | None = None, days: int = 7
 
 
 def arrival_lag_by_feed(spark, folder):
+    """Per feed and landing day: rows, rows with a parseable time, rows landing late, largest lag."""
     t = Tables(spark, folder)
     return (reports.arrival_lag(t.feed(ORDERS), "orders", "order_timestamp")
             .unionByName(reports.arrival_lag(t.feed(STATUS), "status", "status_timestamp")))
 
 
 def feed_duplicate_counts(spark, folder):
+    """Per feed: rows, distinct payloads, repeats within a file and keys re-sent in another file."""
     t = Tables(spark, folder)
     out = None
     for feed in FEEDS:
@@ -310,10 +352,12 @@ def _join_streams(spark, folder) -> dict:
 
 
 def late_rows_by_run(spark, folder):
+    """Per run and stream: rows and rows behind the two-day watermark of the order-status join."""
     return runs.late_rows_by_run(Tables(spark, folder).runs, _join_streams(spark, folder))
 
 
 def order_status_pairs_batch(spark, folder):
+    """Every order and status event pair within one day after the order (both ends inclusive), with the delay."""
     o = _orders_silver(spark, folder, with_runs=False).select(
         "order_id", "order_timestamp", "customer_id", "country_code", "amount")
     s = _status_events(spark, folder).select("order_id", "status_timestamp", "status")
@@ -324,6 +368,7 @@ def order_status_pairs_batch(spark, folder):
 
 
 def status_delay_by_status(spark, folder):
+    """Per status: join pairs, mean and largest delay in seconds, and pairs exactly one day apart."""
     pairs = order_status_pairs_batch(spark, folder)
     secs = (F.unix_micros("status_timestamp") - F.unix_micros("order_timestamp")) / F.lit(1_000_000.0)
     return (pairs.withColumn("_s", secs).groupBy("status").agg(
@@ -333,6 +378,7 @@ def status_delay_by_status(spark, folder):
 
 
 def refresh_by_run(spark, folder):
+    """Rows of every stored dataset after each refresh run, each run adding only what landed before it."""
     t = Tables(spark, folder)
     return runs.sizes_by_run(t.runs, _bronze(spark, folder, ORDERS), _bronze(spark, folder, STATUS),
                              _bronze(spark, folder, CUSTOMERS))
@@ -347,6 +393,7 @@ def land_feed_files(spark, folder, root: str | None = None):
 
 
 def infer_feed_schema(spark, folder):
+    """Columns and types of each feed inferred from its landed JSON files and saved for later runs."""
     root = scratch_dir(spark, "landing")
     land_feed_files(spark, folder, root)
     out = None
@@ -358,6 +405,7 @@ def infer_feed_schema(spark, folder):
 
 
 def batch_json_scan(spark, folder):
+    """The whole orders landing folder read as one batch, recursively, with each line's file name."""
     root = scratch_dir(spark, "landing")
     land_feed_files(spark, folder, root)
     landing = os.path.join(root, ORDERS.folder)
@@ -396,10 +444,12 @@ def orders_bronze(spark, folder):
 
 
 def status_bronze(spark, folder):
+    """Bronze status events as the streaming ingest stores them, after landing every status file."""
     return _ingested(spark, folder, STATUS, "status_bronze")
 
 
 def customers_cdc_bronze(spark, folder):
+    """Bronze change log as the streaming ingest stores it, after landing every customer file."""
     return _ingested(spark, folder, CUSTOMERS, "customers_cdc_bronze")
 
 
