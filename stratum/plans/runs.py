@@ -82,9 +82,11 @@ def _cumulative(runs: DataFrame, deltas: DataFrame, datasets: list[str]) -> Data
                     F.coalesce(F.sum("delta").over(running), F.lit(0)).cast("bigint").alias("rows")))
 
 
-def _row_deltas(rows: DataFrame, dataset: str) -> DataFrame:
-    return rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("delta")).select(
-        F.lit(dataset).alias("dataset"), "run_id", "delta")
+def _row_deltas(rows: DataFrame, *datasets: str) -> DataFrame:
+    """Rows added per run, reported under each of ``datasets`` (datasets holding one row per input row)."""
+    per_run = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("delta"))
+    names = F.array(*[F.lit(d) for d in datasets])
+    return per_run.select(F.explode(names).alias("dataset"), "run_id", "delta")
 
 
 def _status_view_deltas(orders_silver: DataFrame, status_silver: DataFrame) -> DataFrame:
@@ -166,11 +168,10 @@ def sizes_by_run(runs: DataFrame, order_bronze: DataFrame, status_bronze: DataFr
     deltas = (_row_deltas(order_bronze, "orders_bronze")
               .unionByName(_row_deltas(status_bronze, "status_bronze"))
               .unionByName(_row_deltas(cdc_bronze, "customers_cdc_bronze"))
-              .unionByName(_row_deltas(orders_kept, "orders_silver"))
+              .unionByName(_row_deltas(orders_kept, "orders_silver", "orders_enriched_silver",
+                                       "full_order_info_gold"))
               .unionByName(_row_deltas(status_kept, "status_silver"))
-              .unionByName(_row_deltas(orders_kept, "orders_enriched_silver"))
               .unionByName(_row_deltas(first_dates, "gold_orders_by_date"))
-              .unionByName(_row_deltas(orders_kept, "full_order_info_gold"))
               .unionByName(_status_view_deltas(orders_kept, status_kept))
               .unionByName(change_target_deltas(cdc_bronze)))
     datasets = ["orders_bronze", "status_bronze", "customers_cdc_bronze", "orders_silver", "status_silver",
