@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # Rule counts of a refresh are read from its queries' progress; keep every batch of a long refresh.
+    "spark.sql.streaming.numRecentProgressUpdates": "10000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
