@@ -7,6 +7,7 @@ from tests.conftest import data_dir
 
 
 def plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -17,7 +18,8 @@ def folder():
 
 def test_scans_prune_columns_and_push_filters(spark, folder):
     p = plan(datasets.orders_gold_input(spark, folder))
-    assert "PushedFilters: [IsNotNull(customer_id)" in p
+    pushed = p.split("PushedFilters: ")[1].split("]")[0]
+    assert "IsNotNull(customer_id)" in pushed and "GreaterThan(amount,0.0)" in pushed
     read_schema = p.split("ReadSchema: ")[1].split("\n")[0]
     assert "source_file" not in read_schema and "landed_at" not in read_schema
     assert "amount" in read_schema and "notifications" in read_schema
