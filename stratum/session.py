@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # Join, window and deduplication state can outgrow executor memory: keep it in RocksDB.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Rule counts of a refresh are read from its queries' progress; keep every batch of a long refresh.
     "spark.sql.streaming.numRecentProgressUpdates": "10000",
     "spark.ui.enabled": "false",
