@@ -536,7 +536,7 @@ def empty_refresh(spark, folder):
                     (F.col("rows_after") - F.col("rows_before")).alias("rows_added")))
 
 
-def restart_after_stop(spark, folder, flow: str = "customers_cdc_flow", batches: int = 1, max_files: int = 50):
+def restart_after_stop(spark, folder, flow: str = "customers_cdc_flow", batches: int = 1, max_files: int = 1):
     """Stop one flow of a refresh after ``batches`` micro-batches (default: the change-target
     flow, whose batches rewrite both customer tables), restart on the same checkpoints and
     finish; report the rows of every stored dataset."""
