@@ -49,16 +49,26 @@ def _pipeline(estimator) -> Pipeline:
     return Pipeline(stages=[index, onehot, assemble, estimator])
 
 
+def finished_orders(features: DataFrame, latest_status: DataFrame) -> DataFrame:
+    """Orders whose latest status is final, labelled 1.0 when CANCELLED and 0.0 when DELIVERED."""
+    labelled = features.join(latest_status.select("order_id", "status"), "order_id", "inner")
+    return (labelled.filter(F.col("status").isin("DELIVERED", "CANCELLED"))
+            .withColumn("label", (F.col("status") == "CANCELLED").cast("double")))
+
+
+def fit_cancellation_model(train: DataFrame):
+    """Logistic regression on labelled finished orders."""
+    return _pipeline(LogisticRegression(maxIter=50, regParam=0.01)).fit(train)
+
+
 def cancellation_risk(features: DataFrame, latest_status: DataFrame, seed: int = 7) -> DataFrame:
     """Train on orders with a final latest status; score open orders.
 
     Output per open order: order_id, latest status (NULL if none),
     cancel_probability and predicted_cancelled.
     """
+    model = fit_cancellation_model(finished_orders(features, latest_status))
     labelled = features.join(latest_status.select("order_id", "status"), "order_id", "left")
-    train = (labelled.filter(F.col("status").isin("DELIVERED", "CANCELLED"))
-             .withColumn("label", (F.col("status") == "CANCELLED").cast("double")))
-    model = _pipeline(LogisticRegression(maxIter=50, regParam=0.01)).fit(train)
     open_orders = labelled.filter(F.col("status").isNull() | F.col("status").isin("CREATED", "SHIPPED"))
     scored = model.transform(open_orders)
     return scored.select("order_id", "status",

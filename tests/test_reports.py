@@ -103,3 +103,38 @@ def test_cancellation_scores_are_probabilities(spark, folder):
     assert stats[2] > 0 and 0.0 <= stats[0] <= stats[1] <= 1.0
     statuses = {r["status"] for r in scored.select("status").distinct().collect()}
     assert statuses <= {None, "CREATED", "SHIPPED"}
+
+
+def test_cancellation_model_ranks_held_out_orders(spark):
+    import datetime as dt
+    import random
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    rng = random.Random(4)
+    # Made-up orders: large amounts and country CC are far more likely to end cancelled.
+    orders, statuses = [], []
+    for i in range(4000):
+        country = rng.choice(["AA", "BB", "CC"])
+        amount = rng.uniform(1, 200)
+        p_cancel = 0.05 + (0.6 if amount > 150 else 0.0) + (0.25 if country == "CC" else 0.0)
+        orders.append((i, dt.datetime(2026, 3, 1) + dt.timedelta(minutes=rng.randint(0, 200_000)), country,
+                       amount, rng.choice(["Y", "N"]), i % 300))
+        statuses.append((i, "CANCELLED" if rng.random() < p_cancel else "DELIVERED"))
+    df = spark.createDataFrame(orders, "order_id bigint, order_timestamp timestamp, country_code string, "
+                                       "amount double, notifications string, customer_id bigint")
+    latest = spark.createDataFrame(statuses, "order_id bigint, status string")
+    countries = spark.createDataFrame([("AA", "A", "a"), ("BB", "B", "b"), ("CC", "C", "c")],
+                                      "country_code string, country_name string, capital string")
+    labelled = models.finished_orders(models.order_features(df, countries), latest)
+    train, test = labelled.randomSplit([0.8, 0.2], seed=5)
+    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(
+        models.fit_cancellation_model(train).transform(test))
+    assert auc > 0.8
+
+
+def test_recent_quality_events_are_the_newest(spark, folder):
+    recent = datasets.recent_quality_events(spark, folder).collect()
+    everything = datasets.quality_report_by_run(spark, folder).collect()
+    assert len(recent) == min(100, len(everything))
+    cutoff = min(r["timestamp"] for r in recent)
+    assert all(r["timestamp"] <= cutoff for r in everything if r not in recent)
+    assert [r["timestamp"] for r in recent] == sorted((r["timestamp"] for r in recent), reverse=True)
