@@ -293,6 +293,12 @@ def status_heavy_hitters(spark, folder, share: float = 0.01):
     return reports.heavy_hitters(Tables(spark, folder).feed(STATUS), "order_id", share)
 
 
+def status_funnel_by_country(spark, folder):
+    """Per country code: orders, how many reached CREATED, SHIPPED, DELIVERED and CANCELLED, and the
+    delivered share, to see where orders drop out of the delivery path."""
+    return reports.status_funnel(orders_latest_version(spark, folder), order_lifecycle(spark, folder))
+
+
 def opt_in_rate_by_country(spark, folder):
     """Share of reportable orders opted in to notifications, per country code."""
     return reports.opt_in_rate(orders_gold_input(spark, folder))

@@ -147,3 +147,17 @@ def duplicate_counts(feed_rows: DataFrame, feed: str, payload: tuple[str, ...])
         F.lit(feed).alias("feed"), "rows", "distinct_payloads",
         (F.col("rows") - F.col("_in_file")).alias("repeated_in_file"),
         F.lit(resent).cast("bigint").alias("resent_keys"))
+
+
+def status_funnel(latest_orders: DataFrame, lifecycle: DataFrame) -> DataFrame:
+    """Per country code: orders, how many reached each known status, and the delivered share.
+
+    One row per order (its latest landed version) joined with its status
+    lifecycle; an order without status events counts in ``orders`` only.
+    """
+    joined = latest_orders.select("order_id", "country_code").join(lifecycle, "order_id", "left")
+    return (joined.groupBy("country_code").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("created_at").alias("created"),
+        F.count("shipped_at").alias("shipped"), F.count("delivered_at").alias("delivered"),
+        F.count("cancelled_at").alias("cancelled"))
+        .withColumn("delivered_share", F.col("delivered") / F.col("orders")))

@@ -23,9 +23,14 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from stratum.operators.lookup import lookup_as_of
+from stratum.operators.runs import assign_run
 from stratum.plans import orders as plans
-from stratum.sources.feeds import CUSTOMERS, ORDERS, STATUS
+from stratum.sources.feeds import CUSTOMERS, FEEDS, ORDERS, STATUS
+from stratum.sources.json_ingest import saved_schema
+from stratum.sources.landing import land_feed
 from stratum.sources.tables import TableStore
 from stratum.streaming.cdc import ChangeApplier, apply_change_stream
 from stratum.streaming.jobs import (append_to_table, ingest_feed, observed_rule_counts, record_quality,
@@ -100,8 +105,6 @@ class Lakehouse:
         return self.store.schemas.get(table) or self._declared_schema(table)
 
     def _declared_schema(self, table: str):
-        from pyspark.sql.types import StructType
-        from stratum.sources.json_ingest import saved_schema
         feed = {"orders_bronze": ORDERS, "status_bronze": STATUS, "customers_cdc_bronze": CUSTOMERS}[table]
         payload = saved_schema(self.spark, os.path.join(self.landing_root, feed.folder),
                                self.store.checkpoint(table) + "_schema", self.explicit.get(feed.folder))
@@ -224,9 +227,6 @@ class Lakehouse:
         One streaming refresh per run: meant for schedules of modest length (for
         long histories the one-pass results in ``stratum.plans.runs`` give the same sizes).
         """
-        from stratum.operators.runs import assign_run
-        from stratum.sources.feeds import FEEDS
-        from stratum.sources.landing import land_feed
 
         datasets = datasets or [d for d in STORED_DATASETS
                                 if d not in ("orders_strict_validation", "order_status_events_streaming")]
