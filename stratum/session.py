@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     # Join, window and deduplication state can outgrow executor memory: keep it in RocksDB.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoint only each batch's state changes instead of uploading state snapshots every batch.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Rule counts of a refresh are read from its queries' progress; keep every batch of a long refresh.
     "spark.sql.streaming.numRecentProgressUpdates": "10000",
     "spark.ui.enabled": "false",
