@@ -419,14 +419,17 @@ def batch_json_scan(spark, folder):
     return scan_landed(spark, landing, ORDERS, schema)
 
 
-def landed_lakehouse(spark, folder, strict: bool = False, feeds=FEEDS) -> Lakehouse:
-    """Land the feeds of ``folder`` under a new work folder and return a lakehouse over them,
-    with the lookup created and its edits applied (no refresh run yet)."""
+def landed_lakehouse(spark, folder, strict: bool = False, feeds=FEEDS, landing_root: str | None = None,
+                     database: str = "orders_lake", checkpoint_root: str | None = None) -> Lakehouse:
+    """Land the feeds of ``folder`` and return a lakehouse over them, with the lookup created and its
+    edits applied (no refresh run yet).  Folders default to a new work folder under the session's
+    work root; tables go beside the landing root."""
     t = Tables(spark, folder)
     root = scratch_dir(spark, "lakehouse")
-    landing = os.path.join(root, "landing")
+    landing = landing_root or os.path.join(root, "landing")
     land_feeds(t, feeds, landing, os.path.join(root, "_landed"))
-    house = Lakehouse(spark, landing, TableStore(spark, os.path.join(root, "tables")), strict=strict)
+    store = TableStore(spark, os.path.join(root, "tables"), database, checkpoint_root)
+    house = Lakehouse(spark, landing, store, strict=strict)
     house.create_lookup(t.countries)
     house.apply_lookup_edits(t.country_updates)
     return house
@@ -521,9 +524,12 @@ def order_status_events_streaming(spark, folder):
     return _streamed(spark, folder, "order_status_events_streaming")
 
 
-def refresh_all(spark, folder):
-    """Land the feeds, run one full streaming refresh, report rows per stored dataset."""
-    house = landed_lakehouse(spark, folder)
+def refresh_all(spark, folder, landing_root: str | None = None, database: str = "orders_lake",
+                checkpoint_root: str | None = None):
+    """Land the feeds, run one full streaming refresh (every stream resuming from its checkpoint
+    under ``checkpoint_root``), report rows per stored dataset."""
+    house = landed_lakehouse(spark, folder, landing_root=landing_root, database=database,
+                             checkpoint_root=checkpoint_root)
     house.refresh()
     return house.sizes()
 

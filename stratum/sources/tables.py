@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 
 
 class TableStore:
-    """Tables of one database under ``root/<database>``; checkpoints under ``root/_checkpoints``."""
+    """Tables of one database under ``root/<database>``; checkpoints under ``checkpoint_root``
+    (default ``root/_checkpoints``)."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "orders_lake"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "orders_lake",
+                 checkpoint_root: str | None = None):
         self.spark = spark
         self.root = root
         self.database = database
+        self.checkpoint_root = checkpoint_root or os.path.join(root, "_checkpoints")
         self.schemas: dict[str, StructType] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(root, database)}'")
 
@@ -30,7 +33,7 @@ class TableStore:
         return os.path.join(self.root, self.database, name)
 
     def checkpoint(self, flow: str) -> str:
-        return os.path.join(self.root, "_checkpoints", flow)
+        return os.path.join(self.checkpoint_root, flow)
 
     def exists(self, name: str) -> bool:
         return os.path.exists(os.path.join(self.path(name), "_SUCCESS")) or \
