@@ -54,11 +54,10 @@ def append_to_table(df: DataFrame, store: TableStore, name: str, flow: str | Non
                     stop_after_batches: int | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table with its own checkpoint; register the table."""
     flow = flow or name
+    store.register(name, df.schema.toDDL(), comment, quality)      # readable even if the flow stops
     writer = (df.writeStream.format("parquet").queryName(flow)
               .option("checkpointLocation", store.checkpoint(flow)).outputMode("append"))
-    query = run_available(writer, store.path(name), stop_after_batches)
-    store.register(name, df.schema.toDDL(), comment, quality)
-    return query
+    return run_available(writer, store.path(name), stop_after_batches)
 
 
 def ingest_feed(spark: SparkSession, store: TableStore, landing: str, feed: Feed, table: str,
@@ -75,9 +74,8 @@ def ingest_feed(spark: SparkSession, store: TableStore, landing: str, feed: Feed
     df = stream_landed(spark, landing, feed, inferred, max_files_per_trigger)
     writer = (df.writeStream.format("parquet").queryName(table)
               .option("checkpointLocation", store.checkpoint(table)).outputMode("append"))
-    query = run_available(writer, store.path(table), stop_after_batches)
     store.register(table, df.schema.toDDL(), f"Raw {feed.folder} lines as landed", "bronze")
-    return query
+    return run_available(writer, store.path(table), stop_after_batches)
 
 
 def observed_rule_counts(query: StreamingQuery, metrics_name: str, rules: list[Rule]) -> list[tuple]:

@@ -121,6 +121,7 @@ def test_strict_rule_fails_and_commits_nothing(spark, tmp_path):
     path = house.store.path("orders_strict_validation")
     written = [f for f in os.listdir(path) if f.endswith(".parquet")] if os.path.isdir(path) else []
     assert written == []
+    assert house.read("orders_strict_validation").count() == 0       # readable, and empty
     assert house.read("orders_silver").count() == 4
 
 
