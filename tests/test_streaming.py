@@ -118,10 +118,12 @@ def test_strict_rule_fails_and_commits_nothing(spark, tmp_path):
     land(spark, landing, ORDERS_1, STATUS_1, CDC_1)
     with pytest.raises(RuleFailure, match="notifications_must_be_valid"):
         house.refresh()
-    path = house.store.path("orders_strict_validation")
-    written = [f for f in os.listdir(path) if f.endswith(".parquet")] if os.path.isdir(path) else []
-    assert written == []
-    assert house.read("orders_strict_validation").count() == 0       # readable, and empty
+    # The file sink commits a batch through its metadata log; a task that finished before the abort
+    # may leave a part file behind, but no batch is committed and readers see no row.
+    log = os.path.join(house.store.path("orders_strict_validation"), "_spark_metadata")
+    committed = [f for f in os.listdir(log) if not f.startswith(".")] if os.path.isdir(log) else []
+    assert committed == []
+    assert house.read("orders_strict_validation").count() == 0
     assert house.read("orders_silver").count() == 4
 
 
