@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.decontamination import find_contamination, is_contaminated
+from stratum.llm.quality_rules import judge_quality
+from stratum.llm.simhash import fingerprint_text, near_duplicate_groups
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +23,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", hit.n_words.alias("n_words"), hit.n_hit.alias("n_hit"),
         F.size(hit["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(hit["items"], ","), 256).alias("items_sha256"), is_contaminated(hit).alias("contaminated"))
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, named by its smallest id."""
+    groups = near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", fingerprint_text(F.col("fingerprint")))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that describe each document's form, and whether it passes the fixed floor and the learned rules."""
+    judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "rejected_by")
