@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.decontamination import find_contamination, is_contaminated
+from stratum.llm.language_id import identify_language, learn_languages
+from stratum.llm.mixing import learn_domains, mix_domains
+from stratum.llm.pseudonyms import pseudonymise
+from stratum.llm.quality_classifier import KEEP_PROBABILITY, grades_from_labels, learn_grades, rate_text
 from stratum.llm.quality_rules import judge_quality
 from stratum.llm.simhash import fingerprint_text, near_duplicate_groups
+from stratum.llm.url_reputation import judge_urls, url_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,3 +44,56 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "rejected_by")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected grade of every document and whether it is probably well written and clean."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    model = learn_grades(documents, grades_from_labels(_table(spark, folder, "labels")))
+    return documents.select("doc_id", rate_text(F.col("text"), model).alias("rating")).select(
+        "doc_id", "rating.*", (F.col("rating.top_probability") >= KEEP_PROBABILITY).alias("kept"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the three quarters of documents that are not held out."""
+    documents = _table(spark, folder, "documents").select(
+        "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"))
+    model = learn_languages(documents.where(~F.col("held_out")))
+    return identify_language(documents.drop("lang"), model).select(
+        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"),
+        F.col("language.rejected").alias("rejected"))
+
+
+#: Setting that holds the secret key of pseudonyms.  Without it each run makes a new one.
+PSEUDONYM_KEY = "spark.stratum.pseudonymKey"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data and secrets replaced by pseudonyms, and how many there were."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return documents.select("doc_id", pseudonymise(F.col("text"), pseudonym_key(spark)).alias("new")).select(
+        "doc_id", "new.text", F.coalesce(F.size("new.kinds"), F.lit(0)).alias("n_replaced"), "new.kinds")
+
+
+#: Sites that are always blocked or allowed, whatever their reputation.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used: by rule, or else by how many labelled pages of its host were poor or toxic."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
+    # The number in a page's path is that of the document made from it.
+    document = F.regexp_extract(url_path(F.col("url")), r"/(\d+)", 1).try_cast("long").alias("doc_id")
+    labels = _table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    outcomes = pages.select("page_id", document).join(labels, "doc_id").select("page_id", "bad")
+    return judge_urls(pages, outcomes, URL_RULES)
+
+
+def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document is to be seen so that every language has equally many tokens."""
+    documents = _table(spark, folder, "documents")
+    return mix_domains(documents.select("doc_id", "text"), learn_domains(documents)).select("doc_id", "mix.*")
