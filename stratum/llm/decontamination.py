@@ -175,21 +175,21 @@ def _scan(text: Column, earlier: Column, benchmark: _Benchmark) -> Column:
 
 
 def is_contaminated(hits: Column, share: int = 20) -> Column:
-    """Whether ``hits``, a ``contamination`` column, cover at least one word in ``share``."""
+    """Whether ``hits``, a column made by ``find_contamination``, cover at least one word in ``share``."""
     return (hits.n_hit > 0) & (share * hits.n_hit >= hits.n_words)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id",
-                       item_text: str = "text", passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS,
+                       item_text: str = "text", into: str = "contamination", passage_words: int = PASSAGE_WORDS, gram_words: int = GRAM_WORDS,
                        block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Add ``contamination`` to every document: where and by which benchmark items it is hit.
+    """Add the column ``into`` to every document: where and by which benchmark items it is hit.
 
     The column is a struct: ``n_words`` of the text; ``n_hit``, how many of them lie in a benchmark passage; ``spans``,
     the first and last word of each hit stretch, counted from 0; ``items``, the ids, as sorted strings without repeats,
     of the items with a passage in the text.  A passage is ``passage_words`` consecutive words of an item, or the whole
     of a shorter item.  Words are runs of letters, digits and non-ASCII characters, ignoring the case of A-Z.
 
-    Rows of ``documents`` stay as they are, repeated ones included.  A null or wordless text has no words and no hits; a
+    Rows of ``documents`` stay as they are, repeated ones included; an existing column ``into`` is replaced.  A null or wordless text has no words and no hits; a
     null or wordless item has no passages; without items nothing is hit.
 
     Benchmarks of over ``block_chars`` characters are searched in several passes, written to the checkpoint folder in
@@ -201,7 +201,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, text: str
         "id IS NOT NULL AND text IS NOT NULL")
     passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     spans, found = F.lit(None).cast("array<struct<first:long,last:long>>"), F.array().cast("array<string>")
-    out, state = documents, "contamination"
+    out, state = documents, into
     for number in range(passes):
         block = items.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).collect()
         index = _index([row.id for row in block], [row.text for row in block], passage_words, gram_words)

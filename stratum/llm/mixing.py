@@ -118,12 +118,13 @@ def fit_rates(members: DataFrame, targets: np.ndarray, *, tokens: float | None =
 
 
 def mix_domains(documents: DataFrame, model: DomainModel, weights: dict[str, float] | None = None, *, doc_id: str = "doc_id",
-                text: str = "text", tokens: float | None = None, lowest: float = 0.0) -> DataFrame:
-    """Add ``mix`` to every document: ``tokens``, ``shares`` by domain, ``rate``, and ``copies``.
+                text: str = "text", into: str = "mix", tokens: float | None = None,
+                lowest: float = 0.0) -> DataFrame:
+    """Add the column ``into`` to every document: a struct of ``tokens``, ``shares`` by domain, ``rate``, and ``copies``.
 
     ``weights`` are the domains' target shares, equal by default.  ``copies`` is a whole number whose expected value is the
     rate: the rate rounded up or down by a hash of the id.  Texts without words have no tokens and count for nothing, yet
-    get a rate like others.  An existing column ``mix`` is replaced.
+    get a rate like others.  An existing column ``into`` is replaced.
     """
     targets = np.array([1.0 if weights is None else weights.get(domain, 0.0) for domain in model.domains])
     members = saved(documents.select(memberships(F.col(text), model).alias("m")).select("m.*"), "memberships")
@@ -135,8 +136,9 @@ def mix_domains(documents: DataFrame, model: DomainModel, weights: dict[str, flo
 
     chance = F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / F.lit(float(1 << 30))
     names = F.array(*map(F.lit, model.domains))
-    out = documents.withColumn("mix", memberships(F.col(text), model))
-    out = out.withColumn("mix", F.struct("mix.tokens", "mix.shares", rate("mix.shares").alias("rate")))
-    return out.withColumn("mix", F.struct(
-        F.col("mix.tokens").cast("long").alias("tokens"), F.map_from_arrays(names, "mix.shares").alias("shares"), "mix.rate",
-        F.floor(F.col("mix.rate") + chance).cast("int").alias("copies")))
+    out = documents.withColumn(into, memberships(F.col(text), model))
+    mix = F.col(into)
+    out = out.withColumn(into, F.struct(mix["tokens"].alias("tokens"), mix["shares"].alias("shares"), rate(mix["shares"]).alias("rate")))
+    return out.withColumn(into, F.struct(
+        mix["tokens"].cast("long").alias("tokens"), F.map_from_arrays(names, mix["shares"]).alias("shares"), mix["rate"].alias("rate"),
+        F.floor(mix["rate"] + chance).cast("int").alias("copies")))

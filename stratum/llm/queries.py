@@ -13,8 +13,10 @@ from stratum.llm.mixing import learn_domains, mix_domains
 from stratum.llm.pseudonyms import pseudonymise
 from stratum.llm.quality_classifier import KEEP_PROBABILITY, grades_from_labels, learn_grades, rate_text
 from stratum.llm.quality_rules import judge_quality
+from stratum.llm.saved import new_folder
 from stratum.llm.simhash import fingerprint_text, near_duplicate_groups
 from stratum.llm.url_reputation import judge_urls, url_path
+from stratum.llm.warc import read_warc, write_warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -97,3 +99,13 @@ def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is to be seen so that every language has equally many tokens."""
     documents = _table(spark, folder, "documents")
     return mix_domains(documents.select("doc_id", "text"), learn_domains(documents)).select("doc_id", "mix.*")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, equal ones once, and list what the archives hold."""
+    pages = _table(spark, folder, "pages")
+    archives = new_folder(pages, "warc")
+    write_warc(pages.select("page_id", "url", "html"), archives)
+    return read_warc(spark, archives).select(
+        F.col("page_id").cast("long").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"), "damaged")

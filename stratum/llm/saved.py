@@ -19,3 +19,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores after it if ``df`` has such a column, whatever its case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -128,3 +128,20 @@ def near_duplicate_groups(documents: DataFrame, *, doc_id: str = "doc_id", text:
     classes = classes.join(groups, classes["id"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents without all but the one with the smallest id of each group; all columns stay.
+
+    Of rows that repeat an id one stays.  A document without an id can't be told from others and stays.
+    """
+    groups = near_duplicate_groups(documents, doc_id=doc_id, text=text, shingle_words=shingle_words, max_bits=max_bits)
+    ids = saved(groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min("component_id").alias("component_id"), F.count("*").alias("rows")).where("doc_id != component_id OR rows > 1"), "copies")
+    copies = ids.select(F.col("doc_id").alias(doc_id))
+    kept = documents.join(copies, doc_id, "left_anti").select(documents.columns)
+    repeated = ids.where("doc_id = component_id").select(F.col("doc_id").alias(doc_id))
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(documents.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id]).select(documents.columns))
