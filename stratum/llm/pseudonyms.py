@@ -116,7 +116,7 @@ KINDS: dict[str, tuple[str, Callable[[str], Parts], Callable[[str], bool]]] = {
     "account": (r"\b(?P<account>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
                 lambda v: _with_fixed(v[:2], v), _is_account),
     "phone": (r"(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[.-])\d{3}[ .-]?\d{4}"
-              r"|\+\d{1,3}(?:[ .-]\d{2,5}){2,4}|\+\d{8,15})(?!\d)", _phone, _always),
+              r"|\+\d{1,3}(?:[ .-]\d{2,8}){2,4}|\+\d{8,15})(?!\d)", _phone, _always),
     "address": (rf"(?<![\w.])(?P<address>{_OCTET}(?:\.{_OCTET}){{3}})(?!\w|\.\d)", _octets, _always),
     "date": (r"(?<![\w.-])(?P<date>\d{4}-\d\d-\d\d|\d\d?(?P<point>[./])\d\d?(?P=point)\d{4})(?![\d-])", _date, _is_date),
     "social": (r"(?<![\w-])(?P<social>(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4})(?![\w-])", _social, _always),

@@ -52,8 +52,9 @@ def _running_digest(number: Column, data: Column) -> Column:
 
 def _chunks(payload: Column, chunk_chars: int) -> Column:
     """The payload in pieces of at most ``chunk_chars`` characters, cut within everything that looks like an opening."""
+    # The possessive quantifier (the final +) never backtracks, so long chunks need no deep stack.
     pieces = F.split(F.coalesce(payload, F.lit("")), "(?<=W)(?=ARC/1[.]1)")
-    chunks = F.flatten(F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))))
+    chunks = F.flatten(F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit(f"(?s).{{1,{chunk_chars}}}+"), F.lit(0))))
     return F.when(F.size(chunks) == 0, F.array(F.lit(""))).otherwise(chunks)
 
 
