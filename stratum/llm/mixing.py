@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.hashed_text import BUCKETS, Bags, apply_to_bags, collect_bags, descend, sample_rows, without_rare
+from stratum.llm.hashed_text import BUCKETS, Bags, bag_tokens, collect_bags, descend, sample_rows, without_rare
 from stratum.llm.saved import saved
+from stratum.llm.words import text_blocks
 
 #: Most labelled documents that the classifier is fitted on; of more, a fixed sample is used.
 MOST_EXAMPLES = 2_000
@@ -64,9 +65,17 @@ def learn_domains(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "
 
 def memberships(text: Column, model: DomainModel) -> Column:
     """A struct of ``tokens``, the number of words, and ``shares``, an array that adds up to 1, of each text."""
-    names = [f"share{i}" for i in range(len(model.domains))]
-    found = apply_to_bags(text, lambda bags: [bags.words.astype(float), *model.shares(bags)], ["tokens", *names])
-    return F.struct(found["tokens"].alias("tokens"), F.array(*(found[name] for name in names)).alias("shares"))
+    size = len(model.domains)
+
+    @F.arrow_udf("tokens double, shares array<double>")
+    def find(texts: pa.Array) -> pa.Array:
+        bags = [bag_tokens(block) for block in text_blocks(texts)]
+        tokens = np.concatenate([np.empty(0), *(b.words for b in bags)])
+        shares = np.concatenate([np.empty(0), *(model.shares(b).T.ravel() for b in bags)])
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(shares) + 1, size), pa.int32()), pa.array(shares))
+        return pa.StructArray.from_arrays([pa.array(tokens), lists], names=["tokens", "shares"])
+
+    return find.asNondeterministic()(text)
 
 
 def _rates(shares: np.ndarray, pulls: list[np.ndarray], lowest: float) -> tuple[np.ndarray, np.ndarray]:

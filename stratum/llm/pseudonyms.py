@@ -201,5 +201,5 @@ def pseudonymise(text: Column, key: str) -> Column:
                                           names=["text", "kinds"])
 
     # Every value has a digit or an @; other texts needn't leave the JVM.
-    new = rewrite.asNondeterministic()(F.when(text.rlike("[0-9@]"), text))
+    new = rewrite(F.when(text.rlike("[0-9@]"), text))
     return F.struct(F.coalesce(new["text"], text).alias("text"), new["kinds"].alias("kinds"))
