@@ -112,10 +112,8 @@ def orders_strict_validation(spark, folder, strict: bool = False):
 def orders_enriched_silver(spark, folder):
     """Silver orders with the country as the lookup stood at the start of their run."""
     t = Tables(spark, folder)
-    silver = _orders_silver(spark, folder)
-    wanted = silver.select("run_id", "country_code").filter(F.col("country_code").isNotNull()).distinct()
-    by_run = maybe_broadcast(lookup_by_run(t.countries, t.country_updates, t.runs, wanted))
-    return plans.enrich_orders(silver, by_run, on=("run_id", "country_code"))
+    lookup = maybe_broadcast(lookup_by_run(t.countries, t.country_updates, t.runs))
+    return plans.enrich_orders(_orders_silver(spark, folder), lookup)
 
 
 def orders_gold_input(spark, folder):
@@ -420,15 +418,18 @@ def batch_json_scan(spark, folder):
 
 
 def landed_lakehouse(spark, folder, strict: bool = False, feeds=FEEDS, landing_root: str | None = None,
-                     database: str = "orders_lake", checkpoint_root: str | None = None) -> Lakehouse:
+                     database: str = "orders_lake", checkpoint_root: str | None = None,
+                     landed_before: _dt.datetime | None = None) -> Lakehouse:
     """Land the feeds of ``folder`` and return a lakehouse over them, with the lookup created and its
-    edits applied (no refresh run yet).  Folders default to a new work folder under the session's
-    work root; tables go beside the landing root."""
+    edits applied (no refresh run yet).
+
+    The tables belong to the landing root and the database: the same two always find the same tables
+    and progress.  Without a landing root everything is new.  ``landed_before`` leaves out files that
+    landed later."""
     t = Tables(spark, folder)
-    root = scratch_dir(spark, "lakehouse")
-    landing = landing_root or os.path.join(root, "landing")
-    land_feeds(t, feeds, landing, os.path.join(root, "_landed"))
-    store = TableStore(spark, os.path.join(root, "tables"), database, checkpoint_root)
+    landing = landing_root or scratch_dir(spark, "lakehouse")
+    land_feeds(t, feeds, landing, scratch_dir(spark, "landed"), landed_before)
+    store = TableStore(spark, f"{landing}/_tables", database, checkpoint_root or f"{landing}/_checkpoints/{database}")
     house = Lakehouse(spark, landing, store, strict=strict)
     house.create_lookup(t.countries)
     house.apply_lookup_edits(t.country_updates)
@@ -548,16 +549,24 @@ def empty_refresh(spark, folder):
                     (F.col("rows_after") - F.col("rows_before")).alias("rows_added")))
 
 
-def restart_after_stop(spark, folder, flow: str = "customers_cdc_flow", batches: int = 1, max_files: int = 1):
-    """Stop one flow of a refresh after ``batches`` micro-batches (default: the change-target
-    flow, whose batches rewrite both customer tables), restart on the same checkpoints and
-    finish; report the rows of every stored dataset."""
-    house = landed_lakehouse(spark, folder)
+def restart_after_stop(spark, folder, run_id: int | None = None, flow: str = "customers_cdc_flow", batches: int = 1,
+                       max_files: int = 1):
+    """Stop the refresh of ``run_id`` (default: the middle run), restart it, and let a later one follow.
+
+    The refresh sees the files landed before that run.  One flow is stopped after ``batches``
+    micro-batches (default: the change-target flow, whose batches rewrite both customer tables); the
+    restart resumes every flow from its checkpoint, and the later refresh takes the remaining files.
+    Reports the rows of every stored dataset at the end."""
+    runs_table = Tables(spark, folder).runs
+    if run_id is None:
+        run_id = runs_table.agg(F.percentile_disc("run_id", F.lit(0.5))).first()[0]
+    started = runs_table.filter(F.col("run_id") == F.lit(run_id)).first()["started_at"]
+    house = landed_lakehouse(spark, folder, landed_before=started)
     try:
-        house.refresh(stop_after={"flow": flow, "batches": batches, "max_files": max_files})
+        house.refresh(run_id, stop_after={"flow": flow, "batches": batches, "max_files": max_files})
     except InterruptedError:
-        pass
-    house.refresh()
+        house.refresh(run_id)
+    landed_lakehouse(spark, folder, landing_root=house.landing_root).refresh()
     return house.sizes()
 
 
@@ -569,6 +578,5 @@ def orders_strict_refresh(spark, folder):
         failed = False
     except RuleFailure:
         failed = True
-    rows = house.read("orders_strict_validation").count() if os.path.exists(
-        house.store.path("orders_strict_validation")) else 0
+    rows = house.read("orders_strict_validation").count()
     return spark.createDataFrame([(failed, rows)], "refresh_failed boolean, rows bigint")

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.operators.runs import assign_run, maybe_broadcast
+from stratum.operators.runs import assign_run
 
 
 def latest_edits(updates: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
@@ -36,31 +36,23 @@ def lookup_as_of(countries: DataFrame, updates: DataFrame,
                          F.coalesce("new_capital", "capital").alias("capital"))
 
 
-def lookup_by_run(countries: DataFrame, updates: DataFrame, runs: DataFrame,
-                  wanted: DataFrame) -> DataFrame:
-    """The lookup as it stood at the start of each wanted run.
+def lookup_by_run(countries: DataFrame, updates: DataFrame, runs: DataFrame) -> DataFrame:
+    """The lookup over time: each capital with the runs ``from_run`` to before ``to_run`` that used it.
 
-    ``wanted`` holds distinct (run_id, country_code) pairs; the result adds
-    country_name and capital as of that run's start.  An edit made at or before
-    a run's start applies to it, so each edit is assigned to the first run
-    starting at or after it and carried forward per code with a window over
-    (run, edit) rows, whose size is bounded by the schedule and the lookup.
+    An edit applies to the first run that starts at or after it; an edit after the last run applies to none.  Both
+    bounds are NULL where open.  Built from the lookup, its edits and the schedule alone, which don't grow with the
+    orders.
     """
     edits = updates.withColumn("_at", F.col("updated_at") - F.expr("INTERVAL 1 MICROSECOND"))
-    edits = assign_run(edits, "_at", runs, keep_started=False).drop("_at")
-    edit_rows = edits.select("country_code", "run_id", F.lit(0).alias("_kind"),
-                             "updated_at", F.col("capital").alias("_edit_capital"))
-    want_rows = wanted.select("country_code", "run_id", F.lit(1).alias("_kind"),
-                              F.lit(None).cast("timestamp").alias("updated_at"),
-                              F.lit(None).cast("string").alias("_edit_capital"))
-    order = (Window.partitionBy("country_code")
-             .orderBy("run_id", "_kind", "updated_at", "_edit_capital")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = (edit_rows.unionByName(want_rows)
-               .withColumn("_cur", F.last("_edit_capital", ignorenulls=True).over(order))
-               .filter(F.col("_kind") == 1)
-               .select("run_id", "country_code", "_cur"))
-    base = maybe_broadcast(countries.select("country_code", "country_name", "capital"))
-    return (carried.join(base, "country_code", "inner")
-            .select("run_id", "country_code", "country_name",
-                    F.when(F.col("_cur").isNotNull(), F.col("_cur")).otherwise(F.col("capital")).alias("capital")))
+    edits = assign_run(edits, "_at", runs, keep_started=False).filter(F.col("run_id").isNotNull())
+    # Several edits of a country before the same run: the last one wins.
+    edits = edits.groupBy("country_code", "run_id").agg(F.max(F.struct("updated_at", "capital")).alias("_e")).select(
+        "country_code", F.col("run_id").alias("from_run"), F.col("_e.capital").alias("_edited"))
+    base = countries.select("country_code", F.lit(None).cast("bigint").alias("from_run"),
+                            F.lit(None).cast("string").alias("_edited"))
+    order = Window.partitionBy("country_code").orderBy(F.col("from_run").asc_nulls_first())
+    spans = base.unionByName(edits).select(
+        "country_code", "from_run", F.lead("from_run").over(order).alias("to_run"),
+        F.last("_edited", ignorenulls=True).over(order).alias("_edited"))
+    return spans.join(countries.select("country_code", "country_name", "capital"), "country_code").select(
+        "country_code", "country_name", F.coalesce("_edited", "capital").alias("capital"), "from_run", "to_run")

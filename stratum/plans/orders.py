@@ -114,11 +114,20 @@ def orders_in_status(full_info: DataFrame, status: str) -> DataFrame:
     return full_info.filter(F.col("status") == F.lit(status))
 
 
-def enrich_orders(silver: DataFrame, lookup: DataFrame, on: tuple[str, ...] = ("country_code",)) -> DataFrame:
-    """Silver orders plus country_name and capital from ``lookup`` (left join, exact codes)."""
+def enrich_orders(silver: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Silver orders plus country_name and capital from ``lookup`` (left join, exact codes).
+
+    A lookup with ``from_run`` and ``to_run`` gives each order the row that its ``run_id`` used.
+    """
     cols = ["order_id", "order_timestamp", "order_date", "customer_id", "country_code", "country_name",
             "capital", "amount", "notifications", "processing_time", "source_file"]
-    return silver.join(F.broadcast(lookup), list(on), "left").select(*cols)
+    if "from_run" not in lookup.columns:
+        return silver.join(lookup, "country_code", "left").select(*cols)
+    lookup = lookup.withColumnRenamed("country_code", "_code")
+    used = ((F.col("country_code") == F.col("_code"))
+            & (F.col("from_run").isNull() | (F.col("run_id") >= F.col("from_run")))
+            & (F.col("to_run").isNull() | (F.col("run_id") < F.col("to_run"))))
+    return silver.join(lookup, used, "left").select(*cols)
 
 
 def lookup_staleness(enriched: DataFrame, full_info: DataFrame, codes: DataFrame) -> DataFrame:

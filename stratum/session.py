@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,13 +69,5 @@ def work_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the work root for one run of a job."""
-    root = work_root(spark)
-    path = os.path.join(_strip_scheme(root), f"{name}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
-
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    """A path under the work root that no other run of a job uses."""
+    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -11,13 +11,13 @@ new schema is supplied.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stratum.sources.feeds import Feed
+from stratum.sources.files import SharedFiles
 
 SCHEMA_FILE = "schema.json"
 
@@ -41,28 +41,19 @@ def saved_schema(spark: SparkSession, landing: str, schema_dir: str,
 
     An explicit schema replaces whatever was saved.
     """
-    path = os.path.join(schema_dir, SCHEMA_FILE)
+    files, path = SharedFiles(spark), f"{schema_dir}/{SCHEMA_FILE}"
     if explicit is not None:
-        _save(path, explicit)
+        files.write_text(path, explicit.json())
         return explicit
-    if os.path.exists(path):
-        with open(path, encoding="utf-8") as fh:
-            return StructType.fromJson(json.load(fh))
+    if files.exists(path):
+        return StructType.fromJson(json.loads(files.read_text(path)))
     schema = infer_schema(spark, landing)
     if not schema.fields:
         raise ValueError(f"no landed file under {landing} to infer a schema from; supply one")
-    _save(path, schema)
+    files.write_text(path, schema.json())
     return schema
 
 
-def _save(path: str, schema: StructType) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.tmp"
-    with open(tmp, "w", encoding="utf-8") as fh:
-        json.dump(schema.jsonValue(), fh)
-    os.replace(tmp, path)
-
-
 def schema_rows(spark: SparkSession, feed: str, schema: StructType) -> DataFrame:
     """One row per field: feed, field, type (Spark SQL type names)."""
     return spark.createDataFrame([(feed, f.name, f.dataType.simpleString()) for f in schema.fields],

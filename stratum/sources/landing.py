@@ -5,16 +5,19 @@ fields are left out) in the file ``<root>/<folder>/<source_file>``.  Rows are
 hash-partitioned by file and sorted, so each file is written by exactly one
 task.  A file is first written under a hidden name and renamed when complete:
 a reader listing the folder never sees a partial file, and a retried task
-simply rewrites it.  Writing uses the local file API, so the landing root must
-be a folder every executor mounts.
+simply rewrites it.  The landing root may be a plain path or a URI of a file system
+that every executor reaches.
 """
 
 from __future__ import annotations
 
-import os
+import datetime as dt
+import posixpath
+import re
 import uuid
 
 import pandas as pd
+import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +28,15 @@ _SUMMARY_SCHEMA = "file string, rows bigint"
 
 def _write_files(root: str):
     def writer(batches):
+        # Spark writes local URIs with one slash, Arrow reads them with three.
+        system, base = pyarrow.fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", root))
         current, handle, tmp, final, count = None, None, None, None, 0
         done = []
 
         def close():
             if handle is not None:
                 handle.close()
-                os.replace(tmp, final)
+                system.move(tmp, final)
                 done.append((current, count))
 
         for pdf in batches:
@@ -39,13 +44,12 @@ def _write_files(root: str):
                 if path != current:
                     close()
                     current, count = path, 0
-                    final = os.path.join(root, path)
-                    folder = os.path.dirname(final)
-                    os.makedirs(folder, exist_ok=True)
-                    tmp = os.path.join(folder, f".{os.path.basename(final)}.{uuid.uuid4().hex}.tmp")
-                    handle = open(tmp, "w", encoding="utf-8")
-                handle.write(line)
-                handle.write("\n")
+                    final = posixpath.join(base, path)
+                    folder, name = posixpath.split(final)
+                    system.create_dir(folder, recursive=True)
+                    tmp = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+                    handle = system.open_output_stream(tmp, compression=None)
+                handle.write(f"{line}\n".encode())
                 count += 1
             if done:
                 yield pd.DataFrame(done, columns=["file", "rows"])
@@ -63,7 +67,7 @@ def land_feed(rows: DataFrame, feed: Feed, root: str, partitions: int | None = N
 
     Lazy: the files are written when the returned DataFrame is computed.
     """
-    target = os.path.join(root, feed.folder)
+    target = f"{root}/{feed.folder}"
     payload = F.to_json(F.struct(*[F.col(c) for c in feed.columns]))
     lines = rows.select(F.col("source_file").alias("_file"), payload.alias("_line"))
     n = partitions or rows.sparkSession.sparkContext.defaultParallelism
@@ -71,11 +75,16 @@ def land_feed(rows: DataFrame, feed: Feed, root: str, partitions: int | None = N
     return lines.mapInPandas(_write_files(target), _SUMMARY_SCHEMA)
 
 
-def land_feeds(tables, feeds, root: str, summary_path: str) -> DataFrame:
-    """Land several feeds and store the per-file summary (feed, file, rows) at ``summary_path``."""
+def land_feeds(tables, feeds, root: str, summary_path: str, before: dt.datetime | None = None) -> DataFrame:
+    """Land several feeds and store the per-file summary (feed, file, rows) at ``summary_path``.
+
+    With ``before``, only files that had landed by then."""
     parts = None
     for feed in feeds:
-        part = land_feed(tables.feed(feed), feed, root).select(F.lit(feed.folder).alias("feed"), "file", "rows")
+        rows = tables.feed(feed)
+        if before is not None:
+            rows = rows.filter(F.col("landed_at") < F.lit(before))
+        part = land_feed(rows, feed, root).select(F.lit(feed.folder).alias("feed"), "file", "rows")
         parts = part if parts is None else parts.unionByName(part)
     summary = parts.groupBy("feed", "file").agg(F.sum("rows").cast("bigint").alias("rows"))
     summary.write.mode("overwrite").parquet(summary_path)

@@ -1,20 +1,17 @@
 """Stored datasets: Parquet tables in a database folder, registered in the catalog.
 
-Streaming tables are append-only file sinks with their own checkpoint;
-materialized views and lookups are overwritten.  A replacement is written to a
-staging folder first and only then copied over the table, so a table is never
-replaced by a partial result and a job may replace a table it reads from.
+Streaming tables are append-only file sinks with their own checkpoint.  Materialized views and lookups are
+replaced as a whole: each replacement is written to a version folder of its own, and readers switch to it once it
+is complete, so a job may replace a table it reads from and a failed one leaves the earlier rows readable.
 """
 
 from __future__ import annotations
 
-import os
-import shutil
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stratum.sources.files import SharedFiles
+
 
 class TableStore:
     """Tables of one database under ``root/<database>``; checkpoints under ``checkpoint_root``
@@ -23,58 +20,86 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str = "orders_lake",
                  checkpoint_root: str | None = None):
         self.spark = spark
+        self.files = SharedFiles(spark)
         self.root = root
         self.database = database
-        self.checkpoint_root = checkpoint_root or os.path.join(root, "_checkpoints")
+        self.checkpoint_root = checkpoint_root or f"{root}/_checkpoints"
         self.schemas: dict[str, StructType] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(root, database)}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/{database}'")
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, self.database, name)
+        """Folder of a streaming table."""
+        return f"{self.root}/{self.database}/{name}"
 
     def checkpoint(self, flow: str) -> str:
-        return os.path.join(self.checkpoint_root, flow)
+        return f"{self.checkpoint_root}/{flow}"
+
+    def _versions(self, name: str) -> tuple[str, list[int]]:
+        """Folder of a replaceable table's versions and the numbers in it, complete or not."""
+        folder = f"{self.root}/{self.database}/_versions/{name}"
+        return folder, sorted(int(n) for n in self.files.names(folder) if n.isdigit())
 
-    def exists(self, name: str) -> bool:
-        return os.path.exists(os.path.join(self.path(name), "_SUCCESS")) or \
-            os.path.exists(os.path.join(self.path(name), "_spark_metadata"))
+    def _location(self, name: str) -> str:
+        """Folder that holds the table's rows now: its newest complete version, else its own folder."""
+        folder, versions = self._versions(name)
+        complete = (f"{folder}/{v}" for v in reversed(versions) if self.files.exists(f"{folder}/{v}/_SUCCESS"))
+        return next(complete, self.path(name))
 
     def schema(self, name: str) -> StructType:
         """The table's schema as registered, else as stored in its files."""
-        if name in self.schemas:
-            return self.schemas[name]
-        return self.spark.read.parquet(self.path(name)).schema
+        return self.schemas.get(name) or self.spark.read.parquet(self._location(name)).schema
 
     def read(self, name: str) -> DataFrame:
         """Current rows of a table; an empty table (no file yet) reads as no rows with its schema."""
-        path = self.path(name)
+        path = self._location(name)
         if name in self.schemas:
-            if not os.path.isdir(path):
+            if not self.files.exists(path):
                 return self.spark.createDataFrame([], self.schemas[name])
             return self.spark.read.schema(self.schemas[name]).parquet(path)
         return self.spark.read.parquet(path)
 
     def register(self, name: str, schema_ddl: str, comment: str | None = None,
                  quality: str | None = None) -> None:
-        """Declare the table in the catalog over its folder, with comment and quality tier."""
+        """Declare the table in the catalog over the folder that holds its rows, with comment and quality tier.
+
+        A name that stood for another folder or other columns now stands for these.
+        """
         self.schemas[name] = StructType.fromDDL(schema_ddl)
-        os.makedirs(self.path(name), exist_ok=True)
+        location = self._location(name)
+        self.files.make_folder(location)
+        table = f"{self.database}.{name}"
+        if self.spark.catalog.tableExists(table) and \
+                self.spark.table(table).schema.simpleString() == self.schemas[name].simpleString():
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(table)
+            return
         props = f" TBLPROPERTIES ('quality' = '{quality}')" if quality else ""
         note = f" COMMENT '{comment}'" if comment else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({schema_ddl}) USING parquet "
-                       f"LOCATION '{self.path(name)}'{note}{props}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")      # the files stay: the table only points to them
+        self.spark.sql(f"CREATE TABLE {table} ({schema_ddl}) USING parquet LOCATION '{location}'{note}{props}")
 
     def overwrite(self, df: DataFrame, name: str, comment: str | None = None,
                   quality: str | None = None) -> DataFrame:
-        """Replace a table's content with ``df`` through a staging folder; returns the stored rows."""
-        staging = os.path.join(self.root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-        df.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path(name))
+        """Replace a table's content with ``df``; returns the stored rows."""
+        folder, versions = self._versions(name)
+        df.write.parquet(f"{folder}/{max(versions, default=0) + 1}")
         self.register(name, df.schema.toDDL(), comment, quality)
-        if os.path.isdir(staging):
-            shutil.rmtree(staging)          # made by this call; the table now holds the rows
         return self.read(name)
 
+    def publish(self, name: str, path: str, columns: str, keep: str = "true", comment: str | None = None,
+                quality: str | None = None) -> None:
+        """Let SQL users read the ``columns`` (as DDL) of the partitioned files under ``path`` by name.
+
+        The files may hold further columns, and rows that fail the condition ``keep``, for the job that writes them.
+        """
+        fields = StructType.fromDDL(columns).fields
+        written = any(n.startswith(("_bucket=", "dataset=", "_batch=")) for n in self.files.names(path))
+        listed = ", ".join(f"`{f.name}`" if written else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+        source = f" FROM parquet.`{path}` WHERE {keep}" if written else " WHERE false"
+        props = f" TBLPROPERTIES ('quality' = '{quality}')" if quality else ""
+        note = f" COMMENT '{comment}'" if comment else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name}{note}{props} AS SELECT {listed}{source}")
+
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> None:
     """Write ``df`` as JSON lines (dates as YYYY-MM-DD) in ``mode``.

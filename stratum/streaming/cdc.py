@@ -2,19 +2,20 @@
 
 Each micro-batch of change events is appended to a retained change log that is
 partitioned by a hash bucket of the key (events with a NULL key or sequence go
-to a rejected table instead).  The buckets the batch touched are then
+to a quarantine table instead).  The buckets the batch touched are then
 recomputed from the log and written over the same buckets of both targets with
 dynamic partition overwrite.  Because the targets are a function of the set of
 logged events, late events restate their keys, and a replayed batch (which
 rewrites its own log partition) changes nothing.  Every touched bucket also
 gets one marker row, so a bucket whose keys were all deleted is still
-overwritten; readers drop the markers.
+overwritten; readers, and SQL users of the published tables, don't see markers.
+
+The number of buckets is chosen once, saved beside the log, and kept by every
+later session: another number would look for a key's events in the wrong place.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,80 +25,93 @@ from stratum.sources.tables import TableStore
 from stratum.streaming.jobs import run_available
 
 DEFAULT_BUCKETS = 64
+CURRENT_COLUMNS = "customer_id bigint, name string, country string, email string"
+HISTORY_COLUMNS = f"{CURRENT_COLUMNS}, valid_from bigint, valid_to bigint"
+REJECTED_COLUMNS = f"{CURRENT_COLUMNS}, operation string, sequence bigint, source_file string, reason string"
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _with_markers(rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:
+def _with_markers(rows: DataFrame, touched: DataFrame) -> DataFrame:
     data = rows.withColumn("_marker", F.lit(False))
     fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "_bucket"]
     markers = touched.select(*fill, "_bucket", F.lit(True).alias("_marker"))
     return data.unionByName(markers)
 
 
+def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Write ``df`` over the partitions it has rows for; others stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
 class ChangeApplier:
     """``foreachBatch`` handler keeping both customer targets current."""
 
     def __init__(self, spark: SparkSession, store: TableStore, spec: ChangeSpec = ChangeSpec(),
                  buckets: int | None = None, scd1_name: str = "customers_scd1",
-                 scd2_name: str = "customers_scd2"):
-        """``buckets`` defaults to the session's shuffle partition count: more buckets
-        mean smaller recomputes per batch but more partition folders per write."""
+                 scd2_name: str = "customers_scd2", rejected_name: str = "cdc_rejected_events"):
+        """``buckets`` counts only for a store without a change log; it defaults to the session's shuffle
+        partition count.  More buckets mean smaller recomputes per batch but more folders per write."""
         self.spark = spark
         self.store = store
         self.spec = spec
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS)))
-        self.scd1_name = scd1_name
-        self.scd2_name = scd2_name
+        self.wanted_buckets = buckets
+        self.tables = {scd1_name: (CURRENT_COLUMNS, "NOT _marker", "Current row of every live customer"),
+                       scd2_name: (HISTORY_COLUMNS, "NOT _marker", "Every version of every customer"),
+                       rejected_name: (REJECTED_COLUMNS, "true", "Change events without a key or sequence")}
+        self.scd1_name, self.scd2_name, self.rejected_name = self.tables
+
+    def _files(self, name: str) -> str:
+        return self.store.path(f"_{name}")
 
     @property
     def log_path(self) -> str:
-        return self.store.path("customers_change_log")
+        return self._files("customers_change_log")
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets of the change log, fixed when it is first asked for."""
+        saved = f"{self.store.checkpoint('customers_change_log')}_buckets"
+        if not self.store.files.exists(saved):
+            wanted = self.wanted_buckets or self.spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
+            self.store.files.write_text(saved, str(wanted))
+        return int(self.store.files.read_text(saved))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
-        spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64(spec.key), F.lit(self.buckets)).cast("int")
+        batch = batch.persist()
         rejected = rejected_events(batch, spec).withColumn("_batch", F.lit(batch_id))
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(self.store.path("cdc_rejected_events"))
+        _replace_partitions(rejected, self._files(self.rejected_name), "_batch")
         valid = (batch.filter(F.col(spec.key).isNotNull() & F.col(spec.sequence).isNotNull())
-                 .withColumn("_bucket", _bucket(spec.key, self.buckets))
-                 .withColumn("_batch", F.lit(batch_id)))
-        valid.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket", "_batch").parquet(self.log_path)
-        touched = valid.select("_bucket").distinct()
-        log = spark.read.parquet(self.log_path)
-        events = log.join(F.broadcast(touched), "_bucket", "left_semi")
-        collapsed = collapse_events(events, spec).persist()
-        current = current_from_collapsed(collapsed, spec).withColumn("_bucket", _bucket(spec.key, self.buckets))
-        history = history_from_collapsed(collapsed, spec).withColumn("_bucket", _bucket(spec.key, self.buckets))
-        _with_markers(current, touched, spec.key).repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("_bucket") \
-            .parquet(self.store.path(self.scd1_name))
-        _with_markers(history, touched, spec.key).repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("_bucket") \
-            .parquet(self.store.path(self.scd2_name))
-        collapsed.unpersist()
+                 .withColumn("_bucket", bucket).withColumn("_batch", F.lit(batch_id)))
+        touched = [row[0] for row in valid.select("_bucket").distinct().collect()]      # at most one per bucket
+        if touched:
+            _replace_partitions(valid.repartition("_bucket"), self.log_path, "_bucket", "_batch")
+            # Literal buckets prune the log's folders.
+            events = batch.sparkSession.read.parquet(self.log_path).filter(F.col("_bucket").isin(touched))
+            collapsed = collapse_events(events, spec).persist()
+            marked = valid.select("_bucket").distinct()
+            for rows, name in ((current_from_collapsed(collapsed, spec), self.scd1_name),
+                               (history_from_collapsed(collapsed, spec), self.scd2_name)):
+                _replace_partitions(_with_markers(rows.withColumn("_bucket", bucket), marked).repartition("_bucket"),
+                                    self._files(name), "_bucket")
+            collapsed.unpersist()
+        batch.unpersist()
+
+    def publish(self) -> None:
+        """Let SQL users read both targets and the rejected events by name."""
+        for name, (columns, keep, comment) in self.tables.items():
+            self.store.publish(name, self._files(name), columns, keep, comment,
+                               None if name == self.rejected_name else "silver")
+
+    def read(self, name: str) -> DataFrame:
+        self.publish()
+        return self.spark.table(f"{self.store.database}.{name}")
 
     def read_current(self) -> DataFrame:
-        return _read_target(self.spark, self.store.path(self.scd1_name),
-                            [self.spec.key, *self.spec.payload])
+        return self.read(self.scd1_name)
 
     def read_history(self) -> DataFrame:
-        return _read_target(self.spark, self.store.path(self.scd2_name),
-                            [self.spec.key, *self.spec.payload, "valid_from", "valid_to"])
-
-
-def _read_target(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    if not os.path.exists(path):
-        return spark.createDataFrame([], _TARGET_SCHEMAS[len(columns)])
-    return spark.read.parquet(path).filter(~F.col("_marker")).select(*columns)
-
-
-_TARGET_SCHEMAS = {
-    4: "customer_id bigint, name string, country string, email string",
-    6: "customer_id bigint, name string, country string, email string, valid_from bigint, valid_to bigint",
-}
+        return self.read(self.scd2_name)
 
 
 def apply_change_stream(spark: SparkSession, store: TableStore, changes: DataFrame,
@@ -107,5 +121,8 @@ def apply_change_stream(spark: SparkSession, store: TableStore, changes: DataFra
     applier = applier or ChangeApplier(spark, store)
     writer = (changes.writeStream.queryName(flow).foreachBatch(applier)
               .option("checkpointLocation", store.checkpoint(flow)))
-    run_available(writer, None, stop_after_batches)
+    try:
+        run_available(writer, None, stop_after_batches)
+    finally:
+        applier.publish()
     return applier

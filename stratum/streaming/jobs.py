@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from stratum.operators.quality import Rule
+from stratum.operators.quality import Rule, rule_report
 from stratum.sources.feeds import Feed
 from stratum.sources.json_ingest import saved_schema, stream_landed
 from stratum.sources.tables import TableStore
@@ -57,7 +57,9 @@ def append_to_table(df: DataFrame, store: TableStore, name: str, flow: str | Non
     store.register(name, df.schema.toDDL(), comment, quality)      # readable even if the flow stops
     writer = (df.writeStream.format("parquet").queryName(flow)
               .option("checkpointLocation", store.checkpoint(flow)).outputMode("append"))
-    return run_available(writer, store.path(name), stop_after_batches)
+    query = run_available(writer, store.path(name), stop_after_batches)
+    store.spark.catalog.refreshTable(f"{store.database}.{name}")      # SQL readers list the new files
+    return query
 
 
 def ingest_feed(spark: SparkSession, store: TableStore, landing: str, feed: Feed, table: str,
@@ -75,36 +77,30 @@ def ingest_feed(spark: SparkSession, store: TableStore, landing: str, feed: Feed
     writer = (df.writeStream.format("parquet").queryName(table)
               .option("checkpointLocation", store.checkpoint(table)).outputMode("append"))
     store.register(table, df.schema.toDDL(), f"Raw {feed.folder} lines as landed", "bronze")
-    return run_available(writer, store.path(table), stop_after_batches)
-
-
-def observed_rule_counts(query: StreamingQuery, metrics_name: str, rules: list[Rule]) -> list[tuple]:
-    """(batch_id, rule, action, passed, failed) per micro-batch from the query's observed metrics."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(metrics_name) if progress.observedMetrics else None
-        if metrics is None:
-            continue
-        rows = metrics["rows"]
-        if rows == 0:
-            continue
-        for r in rules:
-            out.append((progress.batchId, r.name, r.action, rows - metrics[r.name], metrics[r.name]))
-    return out
-
-
-def record_quality(spark: SparkSession, store: TableStore, dataset: str, counts: list[tuple],
-                   run_id: int | None, started_at: _dt.datetime) -> None:
-    """Append one run's rule counts (summed over its micro-batches) to the metrics table."""
-    totals: dict[tuple, list[int]] = {}
-    for _, rule, action, passed, failed in counts:
-        t = totals.setdefault((rule, action), [0, 0])
-        t[0] += passed
-        t[1] += failed
-    if not totals:
-        return
-    rows = [(run_id, started_at, dataset, rule, action, p, f) for (rule, action), (p, f) in totals.items()]
-    df = spark.createDataFrame(rows, "run_id bigint, timestamp timestamp, dataset string, rule string, "
-                                     "action string, passed bigint, failed bigint")
-    df.write.mode("append").parquet(store.path("quality_metrics"))
-    store.register("quality_metrics", df.schema.toDDL(), "Rule counts per refresh run", "silver")
+    query = run_available(writer, store.path(table), stop_after_batches)
+    spark.catalog.refreshTable(f"{store.database}.{table}")
+    return query
+
+
+QUALITY_COLUMNS = ("run_id bigint, timestamp timestamp, dataset string, rule string, action string, passed bigint, "
+                   "failed bigint")
+
+
+def record_quality(store: TableStore, typed: DataFrame, dataset: str, rules: list[Rule], run_id: int | None,
+                   started_at: _dt.datetime) -> None:
+    """Count rule violations in the new rows of the stream ``typed`` and publish them as ``quality_metrics``.
+
+    A flow of its own with its own checkpoint: it counts every row once, however often the table's own flow is
+    stopped.  Counts are stored by dataset and micro-batch, so a repeated batch replaces its earlier counts.
+    """
+    path = store.path("_quality_metrics")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = rule_report(batch, dataset, rules).filter("passed + failed > 0").select(
+            F.lit(run_id).cast("bigint").alias("run_id"), F.lit(started_at).cast("timestamp").alias("timestamp"), "*",
+            F.lit(batch_id).alias("_batch"))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "_batch").parquet(path)
+
+    run_available(typed.writeStream.queryName(f"{dataset}_quality").foreachBatch(count)
+                  .option("checkpointLocation", store.checkpoint(f"{dataset}_quality")))
+    store.publish("quality_metrics", path, QUALITY_COLUMNS, comment="Rule counts per refresh run")

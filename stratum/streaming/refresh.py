@@ -6,8 +6,8 @@ tables.  Order of work:
 
 1. the country lookup (created or replaced) and its recorded edits;
 2. bronze ingest of the three landing folders;
-3. silver typing with quality rules (counts per run go to ``quality_metrics``),
-   and the optional strict copy whose fail rule stops the refresh;
+3. silver typing with quality rules (counts per run go to ``quality_metrics``, lines with malformed
+   times to ``malformed_value_quarantine``), and the optional strict copy whose fail rule stops the refresh;
 4. enrichment of new silver orders with the lookup as it is now;
 5. the order-status stream join, closed daily windows and order deduplication;
 6. the customer change targets;
@@ -17,7 +17,6 @@ tables.  Order of work:
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +32,7 @@ from stratum.sources.json_ingest import saved_schema
 from stratum.sources.landing import land_feed
 from stratum.sources.tables import TableStore
 from stratum.streaming.cdc import ChangeApplier, apply_change_stream
-from stratum.streaming.jobs import (append_to_table, ingest_feed, observed_rule_counts, record_quality,
-                                    table_stream)
+from stratum.streaming.jobs import append_to_table, ingest_feed, record_quality, table_stream
 from stratum.streaming.stateful import daily_order_metrics, dedup_orders, join_order_status
 
 # Stored datasets whose sizes a refresh reports, in refresh order.
@@ -94,8 +92,8 @@ class Lakehouse:
                             (CUSTOMERS, "customers_cdc_bronze")):
             if tables is not None and table not in tables:
                 continue
-            landing = os.path.join(self.landing_root, feed.folder)
-            os.makedirs(landing, exist_ok=True)
+            landing = f"{self.landing_root}/{feed.folder}"
+            self.store.files.make_folder(landing)
             files, batches = self._limits(table)
             ingest_feed(self.spark, self.store, landing, feed, table, self.explicit.get(feed.folder),
                         max_files_per_trigger=files, stop_after_batches=batches)
@@ -106,7 +104,7 @@ class Lakehouse:
 
     def _declared_schema(self, table: str):
         feed = {"orders_bronze": ORDERS, "status_bronze": STATUS, "customers_cdc_bronze": CUSTOMERS}[table]
-        payload = saved_schema(self.spark, os.path.join(self.landing_root, feed.folder),
+        payload = saved_schema(self.spark, f"{self.landing_root}/{feed.folder}",
                                self.store.checkpoint(table) + "_schema", self.explicit.get(feed.folder))
         fields = {f.name: f for f in payload.fields}
         ddl = ", ".join(f"{c} {fields[c].dataType.simpleString() if c in fields else 'string'}"
@@ -115,18 +113,21 @@ class Lakehouse:
 
     def _silver(self, run_id, started_at) -> None:
         spark, store = self.spark, self.store
-        files, batches = self._limits("orders_silver")
-        orders = table_stream(spark, store, "orders_bronze", self.bronze_schemas["orders_bronze"], files)
-        q = append_to_table(plans.orders_silver(orders, "orders_rules"), store, "orders_silver",
-                            comment="Typed orders", quality="silver", stop_after_batches=batches)
-        record_quality(spark, store, "orders_silver", observed_rule_counts(q, "orders_rules", plans.ORDER_RULES),
-                       run_id, started_at)
-        files, batches = self._limits("status_silver")
-        status = table_stream(spark, store, "status_bronze", self.bronze_schemas["status_bronze"], files)
-        q = append_to_table(plans.status_silver(status, "status_rules"), store, "status_silver",
-                            comment="Typed status events", quality="silver", stop_after_batches=batches)
-        record_quality(spark, store, "status_silver", observed_rule_counts(q, "status_rules", plans.STATUS_RULES),
-                       run_id, started_at)
+        malformed = []
+        for bronze, silver, build, typed, rules, time_col, comment in (
+                ("orders_bronze", "orders_silver", plans.orders_silver, plans.type_orders, plans.ORDER_RULES,
+                 "order_timestamp", "Typed orders"),
+                ("status_bronze", "status_silver", plans.status_silver, plans.type_status, plans.STATUS_RULES,
+                 "status_timestamp", "Typed status events")):
+            schema = self.bronze_schemas[bronze]
+            new = table_stream(spark, store, bronze, schema)
+            record_quality(store, typed(new), silver, rules, run_id, started_at)
+            malformed.append(plans.malformed_times(new, bronze.removesuffix("_bronze"), time_col))
+            files, batches = self._limits(silver)
+            append_to_table(build(table_stream(spark, store, bronze, schema, files)), store, silver, comment=comment,
+                            quality="silver", stop_after_batches=batches)
+        append_to_table(malformed[0].unionByName(malformed[1]), store, "malformed_value_quarantine",
+                        comment="Lines with malformed times")
 
     def _strict(self) -> None:
         orders = table_stream(self.spark, self.store, "orders_bronze", self.bronze_schemas["orders_bronze"])
@@ -197,7 +198,7 @@ class Lakehouse:
         ``InterruptedError``; the next refresh resumes every flow from its
         checkpoint.
         """
-        started_at = started_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        started_at = started_at or _dt.datetime.now(_dt.timezone.utc)
         self.timings = {}
         self._stop = stop_after or {}
         self._timed("bronze", self._bronze)
@@ -245,10 +246,10 @@ class Lakehouse:
         return self.spark.createDataFrame(out, "run_id bigint, dataset string, rows bigint")
 
     def read(self, dataset: str) -> DataFrame:
-        if dataset == "customers_scd1":
-            return self.changes.read_current()
-        if dataset == "customers_scd2":
-            return self.changes.read_history()
+        if dataset in self.changes.tables:
+            return self.changes.read(dataset)
+        if dataset == "quality_metrics":
+            return self.spark.table(f"{self.store.database}.{dataset}")
         return self.store.read(dataset)
 
     def sizes(self, datasets=STORED_DATASETS) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 WATERMARK = "2 days"
 
 
-def join_order_status(orders: DataFrame, status: DataFrame, delay: str = WATERMARK,
-                      salts: int = 4) -> DataFrame:
+def join_order_status(orders: DataFrame, status: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """Each status event within one day after its order (both ends inclusive), with the delay.
 
     Both inputs carry a two-day event-time watermark; the time bounds let
@@ -17,18 +16,17 @@ def join_order_status(orders: DataFrame, status: DataFrame, delay: str = WATERMA
     Rows behind the watermark are dropped.
 
     An order that re-sends statuses endlessly would put all its events in one
-    state partition, so the join key is salted: each status event gets a salt
-    from a hash of its own columns (stable across replays) and each order row
-    is copied to every salt, so every pair still meets exactly once.
+    state partition, so the streams meet on order and day: an order waits on its
+    own day and the next, and its events spread over all theirs.
     """
+    day = F.floor(F.unix_seconds("order_timestamp") / 86_400)
     o = (orders.select("order_id", "order_timestamp", "customer_id", "country_code", "amount")
          .withWatermark("order_timestamp", delay)
-         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).alias("o"))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in status.columns]), F.lit(salts)).cast("int")
-    s = (status.withColumn("_s_salt", salt)
-         .select(F.col("order_id").alias("s_order_id"), "status_timestamp", "status", "_s_salt")
+         .withColumn("_day", F.explode(F.array(day, day + 1))).alias("o"))
+    s = (status.select(F.col("order_id").alias("s_order_id"), "status_timestamp", "status",
+                       F.floor(F.unix_seconds("status_timestamp") / 86_400).alias("_s_day"))
          .withWatermark("status_timestamp", delay).alias("s"))
-    cond = ((F.col("o.order_id") == F.col("s.s_order_id")) & (F.col("o._salt") == F.col("s._s_salt"))
+    cond = ((F.col("o.order_id") == F.col("s.s_order_id")) & (F.col("o._day") == F.col("s._s_day"))
             & (F.col("s.status_timestamp") >= F.col("o.order_timestamp"))
             & (F.col("s.status_timestamp") <= F.col("o.order_timestamp") + F.expr("INTERVAL 1 DAY")))
     return o.join(s, cond, "inner").select(

@@ -3,44 +3,42 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from stratum.operators.cdc import ChangeSpec, scd1, scd2
 from stratum.sources.tables import TableStore
 from stratum.streaming.cdc import ChangeApplier
 
-SCHEMA = "customer_id bigint, name string, country string, email string, operation string, sequence bigint"
-
-# Made-up customers for the test.
-EVENTS = [
-    (1, "Alice", "FR", "alice@example.com", "INSERT", 1),
-    (2, "Bob", "DE", "bob@example.com", "INSERT", 1),
-    (3, "Carlos", "ES", "carlos@example.com", "INSERT", 1),
-    (1, "Alice", "BE", "alice@example.com", "UPDATE", 3),
-    (2, "Bob", "DE", "bob.new@example.com", "UPDATE", 2),
-    (3, "Carlos", "ES", "carlos@example.com", "DELETE", 2),
-    (4, "Diana", "IT", "diana@example.com", "INSERT", 1),
-    (1, "Alice", "DE", "alice@example.com", "UPDATE", 2),      # late: lower sequence after 3
-    (3, "Carlos", "ES", "old@example.com", "UPDATE", 1),       # old update after the delete
-    (5, "Eve", None, None, "delete", 1),                       # lower-case delete is an upsert
-    (5, "Eve", "PT", "eve@example.com", None, 2),               # NULL operation is an upsert
-    (6, "Fay", "NL", "a@example.com", "UPDATE", 4),
-    (6, "Fay", "NL", "b@example.com", "UPDATE", 4),            # same sequence: greatest image wins
-    (7, "Gus", "SE", "g@example.com", "INSERT", 1),
-    (7, "Gus", "SE", "g@example.com", "UPDATE", 2),
-    (7, None, None, None, "DELETE", 2),                        # same sequence with a delete: delete wins
-    (7, "Gus", "NO", "g2@example.com", "INSERT", 5),           # re-insert after a delete
-    (None, "Nobody", "XX", None, "INSERT", 1),                 # missing key
-    (8, "Hal", "FI", None, "INSERT", None),                    # missing sequence
-    (9, "Ivy", "AT", "ivy@example.com", "UPDATE", 7),          # update of an unknown key inserts it
-    (9, "Ivy", "AT", "ivy@example.com", "UPDATE", 7),          # repeated line
+SCHEMA = ("customer_id bigint, name string, country string, email string, operation string, sequence bigint, "
+          "source_file string")
+
+# Customers made up for the test.
+CHANGES = [
+    (31, "Wim Aarden", "NL", "wim@example.org", "INSERT", 20),
+    (31, "Wim Aarden", "LU", "wim@example.org", "UPDATE", 90),
+    (31, "Wim Aarden", "CH", "wim@example.org", "UPDATE", 40),   # late: lower sequence after 90
+    (32, "Sanna Ek", "SE", None, "INSERT", 5),
+    (32, "Sanna Ek", "SE", None, "DELETE", 6),
+    (32, "Sanna Falk", "SE", None, "UPDATE", 5),                 # old update after the delete
+    (33, "Teo Marin", None, None, "delete", 2),                  # lower-case delete is an upsert
+    (33, "Teo Marin", "HR", "teo@example.org", None, 3),         # NULL operation is an upsert
+    (34, "Uma Reis", "PT", "u1@example.org", "UPDATE", 7),
+    (34, "Uma Reis", "PT", "u2@example.org", "UPDATE", 7),       # same sequence: greatest image wins
+    (35, "Vic Horn", "DK", "vic@example.org", "INSERT", 1),
+    (35, "Vic Horn", "DK", "vic@example.org", "UPDATE", 4),
+    (35, None, None, None, "DELETE", 4),                         # same sequence with a delete: delete wins
+    (35, "Vic Horn", "IS", "vic@example.org", "INSERT", 11),     # comes back after a delete
+    (None, "Nobody", "XX", None, "INSERT", 1),                   # missing key
+    (36, "Xia Long", "MT", None, "INSERT", None),                # missing sequence
+    (37, "Yann Roux", "CH", "yann@example.org", "UPDATE", 14),   # update of an unknown key inserts it
+    (37, "Yann Roux", "CH", "yann@example.org", "UPDATE", 14),   # repeated line
 ]
+EVENTS = [(*change, "customers.json") for change in CHANGES]
 
 
 def brute_force(events):
     """Straightforward model of the CDC rules."""
     pairs = {}
-    for cid, name, country, email, op, seq in events:
+    for cid, name, country, email, op, seq, _ in events:
         if cid is None or seq is None:
             continue
         is_del = op == "DELETE"
@@ -81,23 +79,18 @@ def test_matches_brute_force(spark):
 
 def test_hand_checked_cases(spark):
     df = spark.createDataFrame(EVENTS, SCHEMA)
-    cur = {r["customer_id"]: r for r in scd1(df).collect()}
-    assert cur[1]["country"] == "BE"            # sequence 3 wins over the late sequence 2
-    assert 3 not in cur                         # deleted, and the old update does not revive it
-    assert cur[5]["country"] == "PT"
-    assert cur[6]["email"] == "b@example.com"
-    assert cur[7]["country"] == "NO"            # re-inserted
-    assert 8 not in cur and None not in cur
-    hist = sorted((r["valid_from"], r["valid_to"], r["country"]) for r in scd2(df).collect() if r["customer_id"] == 1)
-    assert hist == [(1, 2, "FR"), (2, 3, "DE"), (3, None, "BE")]
-    gus = sorted((r["valid_from"], r["valid_to"]) for r in scd2(df).collect() if r["customer_id"] == 7)
-    assert gus == [(1, 2), (5, None)]
+    current = {row.customer_id: row for row in scd1(df).collect()}
+    assert set(current) == {31, 33, 34, 35, 37}          # 32 stays deleted
+    assert (current[31].country, current[33].country, current[35].country) == ("LU", "HR", "IS")
+    assert current[34].email == "u2@example.org"
+    versions = sorted((row.customer_id, row.valid_from, row.valid_to) for row in scd2(df).collect() if row.customer_id in (31, 35))
+    assert versions == [(31, 20, 40), (31, 40, 90), (31, 90, None), (35, 1, 4), (35, 11, None)]
 
 
 def test_long_history_spans_buckets(spark):
     # One customer with many versions crossing several sequence buckets.
-    rows = [(42, f"n{i}", "C" + str(i % 3), None, "UPDATE", i) for i in range(1, 40)]
-    rows += [(42, None, None, None, "DELETE", 17), (43, "x", "Y", None, "INSERT", 5)]
+    rows = [(42, f"n{i}", "C" + str(i % 3), None, "UPDATE", i, "f") for i in range(1, 40)]
+    rows += [(42, None, None, None, "DELETE", 17, "f"), (43, "x", "Y", None, "INSERT", 5, "f")]
     df = spark.createDataFrame(rows, SCHEMA)
     spec = ChangeSpec(sequence_bucket=4)
     current, history = brute_force(rows)
@@ -116,18 +109,20 @@ def test_arrival_order_and_replays_do_not_matter(spark, seed):
     assert as_set(scd2(df)) == history
 
 
-def test_streaming_apply_in_batches_equals_batch(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), "cdc_test")
-    applier = ChangeApplier(spark, store, buckets=4)
-    rng = random.Random(5)
+def test_targets_survive_other_settings_and_replays(spark, tmp_path):
+    """Batches applied by sessions with different shuffle settings, one of them twice."""
     order = EVENTS[:]
-    rng.shuffle(order)
-    chunks = [order[:6], order[6:13], order[13:], order[2:9]]          # the last one replays events
-    for i, chunk in enumerate(chunks):
-        applier(spark.createDataFrame(chunk, SCHEMA), i)
-    applier(spark.createDataFrame(chunks[1], SCHEMA), 1)               # a replayed batch id
+    random.Random(5).shuffle(order)
+    chunks = [order[:6], order[6:13], order[13:], order[2:9]]
+    for i, partitions in enumerate((4, 6, 3, 7, 5)):
+        store = TableStore(spark, str(tmp_path), "cdc_test")
+        applier = ChangeApplier(spark, store, buckets=partitions)
+        batch = i if i < 4 else 1
+        applier(spark.createDataFrame(chunks[batch], SCHEMA), batch)
     current, history = brute_force(EVENTS)
-    assert as_set(applier.read_current()) == current
-    assert as_set(applier.read_history()) == history
-    opens = {(r[0], r[1], r[2], r[3]) for r in applier.read_history().filter(F.col("valid_to").isNull()).collect()}
-    assert opens == current
+    applier.publish()
+    assert as_set(spark.table("cdc_test.customers_scd1")) == current == as_set(applier.read_current())
+    assert as_set(spark.table("cdc_test.customers_scd2")) == history
+    rejected = spark.table("cdc_test.cdc_rejected_events").collect()
+    expected = [row for i in range(4) for row in chunks[i] if row[0] is None or row[5] is None]
+    assert sorted(row.reason for row in rejected) == sorted("missing_key" if row[0] is None else "missing_sequence" for row in expected)

@@ -1,139 +1,73 @@
-"""Three refreshes over a small hand-checked scenario: every dataset's size after each refresh.
-
-All rows are made up for the test: eight orders in four landing batches, six
-status events, eight customer changes (one arriving after a higher sequence),
-a five-country lookup whose French capital is edited before the second refresh.
-"""
+"""Three refreshes over the small scenario: every dataset's size after each, and the final contents, by hand."""
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from stratum.plans import orders as plans
-from stratum.sources.feeds import CUSTOMERS, ORDERS, STATUS
-from stratum.sources.landing import land_feed
-from stratum.sources.tables import TableStore
-from stratum.streaming.refresh import Lakehouse
-
-L = dt.datetime(2026, 9, 1)
-ORDER_SCHEMA = ("order_id bigint, order_timestamp string, customer_id bigint, country_code string, amount double, "
-                "notifications string, source_file string, landed_at timestamp")
-STATUS_SCHEMA = "order_id bigint, status string, status_timestamp string, source_file string, landed_at timestamp"
-CDC_SCHEMA = ("customer_id bigint, name string, country string, email string, operation string, sequence bigint, "
-              "source_file string, landed_at timestamp")
-
-ORDERS_BY_REFRESH = [
-    [(1001, "2026-09-01 10:15:00", 1, "FR", 120.50, "Y", "batch_001/orders-1.json", L),
-     (1002, "2026-09-01 11:30:00", 2, "DE", 89.90, "N", "batch_001/orders-1.json", L),
-     (1003, "2026-09-02 09:00:00", 1, "FR", 250.00, "Y", "batch_001/orders-1.json", L),
-     (1004, "2026-09-02 14:20:00", 3, "ES", 45.00, "INVALID", "batch_001/orders-1.json", L),
-     (1005, "2026-09-03 16:45:00", None, "IT", 75.25, "Y", "batch_001/orders-1.json", L),
-     (2001, "2026-09-04 10:00:00", 2, "DE", 149.99, "Y", "batch_002/orders-2.json", L)],
-    [(3001, "2026-09-06 10:00:00", 4, "IT", 199.99, "Y", "batch_003/orders-3.json", L)],
-    [(3002, "2026-09-07 10:00:00", 1, "FR", 80.00, "Y", "batch_004/orders-4.json", L)],
-]
-STATUS_BY_REFRESH = [
-    [(1001, "SHIPPED", "2026-08-01 14:00:00", "batch_001/status-1.json", L),
-     (1002, "CREATED", "2026-08-20 12:15:00", "batch_001/status-1.json", L),
-     (1003, "DELIVERED", "2026-10-02 13:30:00", "batch_001/status-1.json", L),
-     (1004, "CREATED", "2026-08-15 09:20:00", "batch_001/status-1.json", L),
-     (2001, "DELIVERED", "2026-09-05 12:30:00", "batch_003/status-3.json", L)],
-    [(3001, "DELIVERED", "2026-09-06 15:30:00", "batch_004/status-4.json", L)],
-    [],
-]
-CHANGES = [
-    (1, "Alice", "FR", "alice@example.com", "INSERT", 1, "batch_001/customers-1.json", L),
-    (2, "Bob", "DE", "bob@example.com", "INSERT", 1, "batch_001/customers-1.json", L),
-    (3, "Carlos", "ES", "carlos@example.com", "INSERT", 1, "batch_001/customers-1.json", L),
-    (1, "Alice", "BE", "alice@example.com", "UPDATE", 3, "batch_002/customers-2.json", L),
-    (2, "Bob", "DE", "bob.new@example.com", "UPDATE", 2, "batch_002/customers-2.json", L),
-    (3, "Carlos", "ES", "carlos@example.com", "DELETE", 2, "batch_002/customers-2.json", L),
-    (4, "Diana", "IT", "diana@example.com", "INSERT", 1, "batch_002/customers-2.json", L),
-    (1, "Alice", "DE", "alice@example.com", "UPDATE", 2, "batch_003/customers-3.json", L),
-]
+from tests import scenario
 
 # Rows per dataset after refreshes 1, 2 and 3.
 EXPECTED = {
-    "orders_bronze": (6, 7, 8), "orders_strict_validation": (6, 7, 8),
-    "status_bronze": (5, 6, 6), "status_silver": (5, 6, 6), "latest_status": (5, 6, 6),
-    "customers_cdc_bronze": (8, 8, 8),
-    "orders_silver": (5, 6, 7), "orders_enriched_silver": (5, 6, 7), "full_order_info_gold": (5, 6, 7),
-    "orders_gold_input": (4, 5, 6), "gold_orders_by_date": (3, 4, 5),
-    "delivered_orders_gold": (2, 3, 3), "cancelled_orders_gold": (0, 0, 0),
-    "order_status_events_streaming": (0, 1, 1),
-    "customers_scd1": (3, 3, 3), "customers_scd2": (7, 7, 7), "lookup_staleness": (4, 4, 6),
+    "orders_bronze": (5, 7, 8), "orders_strict_validation": (5, 7, 8), "orders_silver": (4, 6, 7),
+    "orders_enriched_silver": (4, 6, 7), "full_order_info_gold": (4, 6, 7), "orders_gold_input": (3, 4, 5),
+    "gold_orders_by_date": (2, 2, 3),                       # the order without a valid time has a row of its own
+    "status_bronze": (5, 6, 7), "status_silver": (4, 5, 6), "latest_status": (3, 4, 4),
+    "delivered_orders_gold": (0, 0, 2), "cancelled_orders_gold": (1, 1, 1),
+    "order_status_events_streaming": (2, 5, 5),             # the order sent again meets its two statuses again
+    "customers_cdc_bronze": (4, 7, 8), "customers_scd1": (3, 2, 3), "customers_scd2": (4, 5, 6),
+    "cdc_rejected_events": (0, 1, 1), "malformed_value_quarantine": (1, 1, 1), "lookup_staleness": (4, 8, 8),
 }
 
 
 @pytest.fixture(scope="module")
-def scenario(spark, tmp_path_factory):
-    root = tmp_path_factory.mktemp("golden")
-    landing = str(root / "landing")
-    house = Lakehouse(spark, landing, TableStore(spark, str(root / "tables"), "golden"))
-    house.create_lookup(spark.createDataFrame(
-        [("FR", "France", "Paris"), ("DE", "Germany", "Berlin"), ("ES", "Spain", "Madrid"),
-         ("IT", "Italy", "Rome"), ("BE", "Belgium", "Brussels")],
-        "country_code string, country_name string, capital string"))
-    edit = spark.createDataFrame([("FR", "PARIS_V2", dt.datetime(2026, 9, 6))],
-                                 "country_code string, capital string, updated_at timestamp")
-    sizes, snapshots = [], []
+def refreshed(spark, tmp_path_factory):
+    house = scenario.new_house(spark, str(tmp_path_factory.mktemp("golden")))
+    sizes = []
     for i in range(3):
         if i == 1:
-            house.apply_lookup_edits(edit)
-        for rows, schema, feed in ((ORDERS_BY_REFRESH[i], ORDER_SCHEMA, ORDERS),
-                                   (STATUS_BY_REFRESH[i], STATUS_SCHEMA, STATUS),
-                                   (CHANGES if i == 0 else [], CDC_SCHEMA, CUSTOMERS)):
-            if rows:
-                land_feed(spark.createDataFrame(rows, schema), feed, landing).collect()
-        house.refresh(run_id=i + 1, started_at=dt.datetime(2026, 9, 10 + i))
+            scenario.edit_lookup(spark, house)
+        scenario.land(spark, house.landing_root, i)
+        house.refresh(run_id=i + 1, started_at=dt.datetime(2026, 4, 21 + i))
         silver = house.read("orders_silver")
-        codes = spark.createDataFrame([("FR",)], "country_code string")
-        staleness = plans.lookup_staleness(house.read("orders_enriched_silver"), house.read("full_order_info_gold"),
-                                           codes)
-        counts = {d: house.read(d).count() for d in EXPECTED
-                  if d not in ("orders_gold_input", "latest_status", "lookup_staleness")}
-        counts["orders_gold_input"] = plans.gold_input(silver).count()
-        counts["latest_status"] = plans.latest_status(house.read("status_silver")).count()
-        counts["lookup_staleness"] = staleness.count()
-        sizes.append(counts)
-        snapshots.append({"staleness": staleness.collect()})
-    return house, sizes, snapshots
+        derived = {
+            "orders_gold_input": plans.gold_input(silver), "latest_status": plans.latest_status(house.read("status_silver")),
+            "lookup_staleness": plans.lookup_staleness(
+                house.read("orders_enriched_silver"), house.read("full_order_info_gold"),
+                spark.createDataFrame([("PT",)], "country_code string"))}
+        sizes.append({name: (derived[name] if name in derived else house.read(name)).count() for name in EXPECTED})
+    return house, sizes
+
+
+def test_sizes_after_each_refresh(refreshed):
+    assert {name: tuple(s[name] for s in refreshed[1]) for name in EXPECTED} == EXPECTED
 
 
-@pytest.mark.parametrize("dataset", sorted(EXPECTED))
-def test_sizes_after_each_refresh(scenario, dataset):
-    _, sizes, _ = scenario
-    assert tuple(s[dataset] for s in sizes) == EXPECTED[dataset]
+def test_final_contents(spark, refreshed):
+    house = refreshed[0]
+    by_date = {row["order_date"]: row for row in house.read("gold_orders_by_date").collect()}
+    first = by_date[dt.date(2026, 4, 10)]
+    assert (first["total_orders"], first["total_amount"], first["max_order_amount"]) == (3, 72.5, 30.0)
+    assert by_date[None]["total_amount"] == 40.0 and by_date[dt.date(2026, 4, 15)]["avg_order_amount"] == 60.0
+    delays = sorted((row["order_id"], row["status"], row["status_delay"]) for row in house.read("order_status_events_streaming").collect())
+    assert delays == [(71, "CREATED", dt.timedelta(seconds=5))] * 2 + [(71, "SHIPPED", dt.timedelta(days=1))] * 2 + [
+        (76, "LOST", dt.timedelta(hours=6, minutes=30))]
+    capitals = {(row["order_id"], row["capital"]) for row in house.read("orders_enriched_silver").collect() if row["country_code"] == "PT"}
+    assert capitals == {(71, "Lisbon"), (73, "Lisbon"), (76, "Porto"), (71, "Porto")}
+    assert {row["capital"] for row in house.read("full_order_info_gold").collect() if row["country_code"] == "PT"} == {"Porto"}
+    failed = {(row["run_id"], row["rule"]): row["failed"] for row in house.read("quality_metrics").collect()}
+    assert failed == {(1, "valid_notifications"): 1, (1, "valid_customer_id"): 1, (1, "valid_order_id"): 1, (1, "known_status"): 0,
+                      (2, "valid_notifications"): 0, (2, "valid_customer_id"): 0, (2, "valid_order_id"): 0, (2, "known_status"): 1,
+                      (3, "valid_notifications"): 0, (3, "valid_customer_id"): 0, (3, "valid_order_id"): 0, (3, "known_status"): 0}
 
 
-def test_final_contents(scenario):
-    house, _, snapshots = scenario
-    by_date = {r["order_date"].isoformat(): r for r in house.read("gold_orders_by_date").collect()}
-    assert by_date["2026-09-01"]["total_orders"] == 2
-    assert by_date["2026-09-01"]["total_amount"] == pytest.approx(210.40)
-    assert by_date["2026-09-01"]["avg_order_amount"] == pytest.approx(105.20)
-    assert by_date["2026-09-01"]["max_order_amount"] == pytest.approx(120.50)
-    assert {d: r["total_amount"] for d, r in by_date.items() if d != "2026-09-01"} == pytest.approx(
-        {"2026-09-02": 250.00, "2026-09-04": 149.99, "2026-09-06": 199.99, "2026-09-07": 80.00})
-    full = {r["order_id"]: r for r in house.read("full_order_info_gold").collect()}
-    assert full[3002]["status"] is None
-    joined = house.read("order_status_events_streaming").collect()
-    assert [(r["order_id"], r["status_delay"]) for r in joined] == [(3001, dt.timedelta(hours=5, minutes=30))]
-    current = {r["customer_id"]: (r["country"], r["email"]) for r in house.read("customers_scd1").collect()}
-    assert current == {1: ("BE", "alice@example.com"), 2: ("DE", "bob.new@example.com"), 4: ("IT", "diana@example.com")}
-    history = sorted(((r["customer_id"], r["country"], r["email"], r["valid_from"], r["valid_to"])
-                      for r in house.read("customers_scd2").collect()), key=lambda v: (v[0], v[3]))
-    assert history == [(1, "FR", "alice@example.com", 1, 2), (1, "DE", "alice@example.com", 2, 3),
-                       (1, "BE", "alice@example.com", 3, None), (2, "DE", "bob@example.com", 1, 2),
-                       (2, "DE", "bob.new@example.com", 2, None), (3, "ES", "carlos@example.com", 1, 2),
-                       (4, "IT", "diana@example.com", 1, None)]
-    final = sorted((r["dataset"], r["order_id"], r["capital"]) for r in snapshots[2]["staleness"])
-    assert [(r["order_id"], r["dataset"]) for r in snapshots[2]["staleness"]] == sorted(
-        (r["order_id"], r["dataset"]) for r in snapshots[2]["staleness"])
-    assert final == [("MATERIALIZED_VIEW", 1001, "PARIS_V2"), ("MATERIALIZED_VIEW", 1003, "PARIS_V2"),
-                     ("MATERIALIZED_VIEW", 3002, "PARIS_V2"), ("STREAMING_TABLE", 1001, "Paris"),
-                     ("STREAMING_TABLE", 1003, "Paris"), ("STREAMING_TABLE", 3002, "PARIS_V2")]
-    metrics = {(r["run_id"], r["rule"]): r["failed"] for r in house.store.read("quality_metrics").collect()}
-    assert metrics[(1, "valid_notifications")] == 1 and metrics[(1, "valid_customer_id")] == 1
-    assert metrics[(1, "known_status")] == 0 and metrics[(1, "valid_order_id")] == 0
+def test_sql_users_read_the_same_rows_by_name(spark, refreshed):
+    house = refreshed[0]
+    for name in set(EXPECTED) - {"orders_gold_input", "latest_status", "lookup_staleness"}:
+        assert spark.table(f"{house.store.database}.{name}").count() == EXPECTED[name][2], name
+    current = {tuple(row) for row in spark.table(f"{house.store.database}.customers_scd1").collect()}
+    assert current == {(501, "Noor Vale", "PT", "noor@example.org"), (502, "Ole Brandt", "IE", None), (504, "Quin Moss", "PT", "quin@example.org")}
+    history = {(row.customer_id, row.country, row.valid_from, row.valid_to)
+               for row in spark.table(f"{house.store.database}.customers_scd2").collect()}
+    assert history == {(501, "PT", 10, None), (502, "NO", 3, 5), (502, "PL", 5, 8), (502, "IE", 8, None), (503, "PL", 1, 2),
+                       (504, "PT", 6, None)}

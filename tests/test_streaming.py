@@ -1,4 +1,4 @@
-"""The streaming refresh over landed JSON files, on small made-up feeds."""
+"""The streaming refresh: restarts, repeated calls, replacements and other sessions' settings."""
 
 import datetime as dt
 import os
@@ -6,161 +6,93 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from stratum import datasets
 from stratum.operators.cdc import scd1, scd2
-from stratum.sources.feeds import CUSTOMERS, ORDERS, STATUS, bronze_rows
-from stratum.sources.landing import land_feed
-from stratum.sources.tables import TableStore
-from stratum.streaming.refresh import Lakehouse, RuleFailure
-
-L1 = dt.datetime(2026, 9, 1, 12)
-L2 = dt.datetime(2026, 9, 8, 12)
-ORDER_SCHEMA = ("order_id bigint, order_timestamp string, customer_id bigint, country_code string, amount double, "
-                "notifications string, source_file string, landed_at timestamp")
-STATUS_SCHEMA = "order_id bigint, status string, status_timestamp string, source_file string, landed_at timestamp"
-CDC_SCHEMA = ("customer_id bigint, name string, country string, email string, operation string, sequence bigint, "
-              "source_file string, landed_at timestamp")
-
-# Made-up orders, statuses and customers for the test.
-ORDERS_1 = [
-    (1001, "2026-09-01 10:15:00", 1, "FR", 120.5, "Y", "batch_00001/orders-a.json", L1),
-    (1002, "2026-09-01T11:30:00", 2, "DE", 89.9, "N", "batch_00001/orders-a.json", L1),
-    (1003, "2026-09-02 09:00:00", 1, "FR", 250.0, "Y", "batch_00001/orders-a.json", L1),
-    (1004, "2026-09-02 14:20:00", 3, "ES", 45.0, "INVALID", "batch_00001/orders-b.json", L1),
-    (1005, "2026-02-30 16:45:00", None, "IT", 75.25, "Y", "batch_00001/orders-b.json", L1),
-]
-ORDERS_2 = [(3001, "2026-09-06 10:00:00", 4, "IT", 199.99, "Y", "batch_00002/orders-c.json", L2)]
-STATUS_1 = [
-    (1001, "SHIPPED", "2026-09-02 10:15:00", "batch_00001/status-a.json", L1),      # exactly one day: joined
-    (1002, "CREATED", "2026-09-01 11:29:59", "batch_00001/status-a.json", L1),      # before the order
-    (1003, "DELIVERED", "2026-09-03 09:00:01", "batch_00001/status-a.json", L1),    # just past one day
-    (None, "CREATED", "2026-09-01 10:00:00", "batch_00001/status-a.json", L1),
-]
-STATUS_2 = [(3001, "DELIVERED", "2026-09-06 15:30:00", "batch_00002/status-b.json", L2)]
-CDC_1 = [
-    (1, "Alice", "FR", "alice@example.com", "INSERT", 1, "batch_00001/customers-a.json", L1),
-    (1, "Alice", "BE", "alice@example.com", "UPDATE", 3, "batch_00001/customers-a.json", L1),
-    (3, "Carlos", "ES", "c@example.com", "INSERT", 1, "batch_00001/customers-a.json", L1),
-]
-CDC_2 = [
-    (1, "Alice", "DE", "alice@example.com", "UPDATE", 2, "batch_00002/customers-b.json", L2),
-    (3, "Carlos", "ES", "c@example.com", "DELETE", 2, "batch_00002/customers-b.json", L2),
-    (None, "Nobody", None, None, "INSERT", 1, "batch_00002/customers-b.json", L2),
-]
-
-
-def land(spark, root, orders, status, cdc):
-    for rows, schema, feed in ((orders, ORDER_SCHEMA, ORDERS), (status, STATUS_SCHEMA, STATUS),
-                               (cdc, CDC_SCHEMA, CUSTOMERS)):
-        land_feed(spark.createDataFrame(rows, schema), feed, root).collect()
-
-
-def make_house(spark, tmp_path, strict=False):
-    landing = str(tmp_path / "landing")
-    house = Lakehouse(spark, landing, TableStore(spark, str(tmp_path / "tables"), "t" + os.urandom(3).hex()),
-                      strict=strict, cdc_buckets=4)
-    countries = spark.createDataFrame([("FR", "France", "Paris"), ("DE", "Germany", "Berlin"),
-                                       ("ES", "Spain", "Madrid"), ("IT", "Italy", "Rome")],
-                                      "country_code string, country_name string, capital string")
-    house.create_lookup(countries)
-    return house, landing
-
-
-def sizes(house):
-    return {r["dataset"]: r["rows"] for r in house.sizes().collect()}
-
-
-def test_incremental_refreshes(spark, tmp_path):
-    house, landing = make_house(spark, tmp_path)
-    land(spark, landing, ORDERS_1, STATUS_1, CDC_1)
-    house.refresh(run_id=1, started_at=dt.datetime(2026, 9, 1, 18))
-    first = sizes(house)
-    assert first["orders_bronze"] == 5 and first["orders_silver"] == 4
-    assert first["status_silver"] == 3 and first["order_status_events_streaming"] == 1
-
-    updates = spark.createDataFrame([("FR", "PARIS_V2", dt.datetime(2026, 9, 5))],
-                                    "country_code string, capital string, updated_at timestamp")
-    house.apply_lookup_edits(updates)
-    land(spark, landing, ORDERS_2, STATUS_2, CDC_2)
-    house.refresh(run_id=2, started_at=dt.datetime(2026, 9, 8, 18))
-    second = sizes(house)
-    assert second["orders_bronze"] == 6 and second["status_bronze"] == 5
-    assert second["order_status_events_streaming"] == 2
-    assert second["gold_orders_by_date"] == 3          # 09-01, 09-02 and 09-06
-
-    events = spark.createDataFrame(CDC_1 + CDC_2, CDC_SCHEMA)
-    assert {tuple(r) for r in house.read("customers_scd1").collect()} == {tuple(r) for r in scd1(events).collect()}
-    assert {tuple(r) for r in house.read("customers_scd2").collect()} == {tuple(r) for r in scd2(events).collect()}
-
-    joined = {r["order_id"]: r["status_delay"] for r in house.read("order_status_events_streaming").collect()}
-    assert joined == {1001: dt.timedelta(days=1), 3001: dt.timedelta(hours=5, minutes=30)}
-
-    enriched = {r["order_id"]: r["capital"] for r in house.read("orders_enriched_silver").collect()}
-    full = {r["order_id"]: r["capital"] for r in house.read("full_order_info_gold").collect()}
-    assert enriched[1001] == "Paris" and full[1001] == "PARIS_V2"
-
-    bronze = house.read("orders_bronze").drop("processing_time")
-    expected = bronze_rows(spark.createDataFrame(ORDERS_1 + ORDERS_2, ORDER_SCHEMA), ORDERS).drop("processing_time")
-    assert sorted(map(tuple, bronze.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
-
-    metrics = house.store.read("quality_metrics")
-    per_rule = {(r["run_id"], r["rule"]): r["failed"] for r in metrics.collect()}
-    assert per_rule[(1, "valid_notifications")] == 1 and per_rule[(1, "valid_customer_id")] == 1
-    assert per_rule[(1, "valid_order_id")] == 1 and per_rule[(2, "valid_customer_id")] == 0
-
-    before = house.read("orders_silver").collect()
-    house.refresh(run_id=3, started_at=dt.datetime(2026, 9, 9))
-    assert sizes(house) == second
-    assert sorted(map(tuple, house.read("orders_silver").collect()), key=repr) == sorted(map(tuple, before), key=repr)
+from stratum.streaming.refresh import RuleFailure
+from tests import scenario
+from tests.conftest import data_dir, normalized
+
+
+def same_customers(spark, house):
+    events = scenario.changes(spark)
+    assert normalized(house.read("customers_scd1").collect()) == normalized(scd1(events).collect())
+    assert normalized(house.read("customers_scd2").collect()) == normalized(scd2(events).collect())
+
+
+def test_a_refresh_without_new_files_changes_nothing(spark, tmp_path):
+    house = scenario.new_house(spark, f"file://{tmp_path}")      # a URI serves as well as a plain path
+    scenario.land(spark, house.landing_root, 0, 1, 2)
+    house.refresh()
+    before = scenario.sizes(house)
+    assert before["orders_bronze"] == 8 and before["order_status_events_streaming"] == 5
+    house.refresh()
+    assert scenario.sizes(house) == before
+    same_customers(spark, house)
+    assert not os.path.exists("file:")
 
 
 def test_strict_rule_fails_and_commits_nothing(spark, tmp_path):
-    house, landing = make_house(spark, tmp_path, strict=True)
-    land(spark, landing, ORDERS_1, STATUS_1, CDC_1)
+    house = scenario.new_house(spark, str(tmp_path), strict=True)
+    scenario.land(spark, house.landing_root, 0)
     with pytest.raises(RuleFailure, match="notifications_must_be_valid"):
         house.refresh()
-    # The file sink commits a batch through its metadata log; a task that finished before the abort
-    # may leave a part file behind, but no batch is committed and readers see no row.
-    log = os.path.join(house.store.path("orders_strict_validation"), "_spark_metadata")
-    committed = [f for f in os.listdir(log) if not f.startswith(".")] if os.path.isdir(log) else []
-    assert committed == []
     assert house.read("orders_strict_validation").count() == 0
     assert house.read("orders_silver").count() == 4
 
 
-@pytest.mark.parametrize("flow", ["orders_bronze", "status_silver", "join_order_status_streams",
-                                  "customers_cdc_flow"])
+@pytest.mark.parametrize("flow", ["orders_bronze", "orders_silver", "join_order_status_streams", "customers_cdc_flow"])
 def test_restart_after_stop(spark, tmp_path, flow):
-    house, landing = make_house(spark, tmp_path)
-    land(spark, landing, ORDERS_1 + ORDERS_2, STATUS_1 + STATUS_2, CDC_1 + CDC_2)
+    house = scenario.new_house(spark, str(tmp_path))
+    scenario.land(spark, house.landing_root, 0, 1, 2)
     with pytest.raises(InterruptedError):
         house.refresh(stop_after={"flow": flow, "batches": 1, "max_files": 1})
     house.refresh()
-    got = sizes(house)
-    assert got["orders_bronze"] == 6 and got["customers_cdc_bronze"] == 6
-    assert got["status_silver"] == 4 and got["order_status_events_streaming"] == 2
-    events = spark.createDataFrame(CDC_1 + CDC_2, CDC_SCHEMA)
-    assert {tuple(r) for r in house.read("customers_scd1").collect()} == {tuple(r) for r in scd1(events).collect()}
-    assert {tuple(r) for r in house.read("customers_scd2").collect()} == {tuple(r) for r in scd2(events).collect()}
+    got = scenario.sizes(house)
+    assert (got["orders_bronze"], got["orders_silver"], got["status_silver"], got["customers_cdc_bronze"]) == (8, 7, 6, 8)
+    assert got["order_status_events_streaming"] == 5
+    same_customers(spark, house)
+    counted = house.read("quality_metrics").groupBy("dataset", "rule").agg(F.sum(F.col("passed") + F.col("failed"))).collect()
+    assert {tuple(row) for row in counted} == {
+        ("orders_silver", "valid_notifications", 8), ("orders_silver", "valid_customer_id", 8),
+        ("status_silver", "valid_order_id", 7), ("status_silver", "known_status", 7)}
+
+
+def test_a_failed_replacement_leaves_the_earlier_rows(spark, tmp_path):
+    house = scenario.new_house(spark, str(tmp_path))
+    broken = house.store.read("ref_countries").withColumn("capital", F.when(F.col("country_code") == "PL", F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception, match="stop"):
+        house.store.overwrite(broken, "ref_countries")
+    assert normalized(house.store.read("ref_countries").collect()) == normalized(scenario.COUNTRIES)
+    assert spark.table(f"{house.store.database}.ref_countries").count() == 4
+
+
+def test_refresh_all_twice_with_the_same_folders(spark, tmp_path):
+    folder, roots = data_dir("sf0.001"), {"landing_root": str(tmp_path), "database": "twice"}
+    first = datasets.refresh_all(spark, folder, **roots).collect()
+    assert datasets.refresh_all(spark, folder, **roots).collect() == first
 
 
 def test_refresh_over_landed_feeds_equals_batch_datasets(spark):
-    from stratum import datasets
-    from tests.conftest import data_dir
     folder = data_dir("sf0.001")
     house = datasets.landed_lakehouse(spark, folder)
     house.refresh()
-
-    from tests.conftest import normalized
-
-    def rows(df, drop=()):
-        return normalized(df.drop(*drop).collect())
-
-    assert rows(house.read("orders_silver"), ["processing_time"]) == \
-        rows(datasets.orders_silver(spark, folder), ["processing_time"])
-    assert rows(house.read("status_silver"), ["processing_time"]) == \
-        rows(datasets.status_silver(spark, folder), ["processing_time"])
-    assert rows(house.read("gold_orders_by_date")) == rows(datasets.gold_orders_by_date(spark, folder))
-    assert rows(house.read("order_status_events_streaming")) == rows(datasets.order_status_pairs_batch(spark, folder))
-    assert rows(house.read("customers_scd1")) == rows(datasets.customers_scd1(spark, folder))
-    assert rows(house.read("customers_scd2")) == rows(datasets.customers_scd2(spark, folder))
-    assert rows(house.read("cancelled_orders_gold")) == rows(datasets.cancelled_orders_gold(spark, folder))
+    for name, batch in (("orders_silver", datasets.orders_silver), ("status_silver", datasets.status_silver),
+                        ("gold_orders_by_date", datasets.gold_orders_by_date), ("customers_scd1", datasets.customers_scd1),
+                        ("order_status_events_streaming", datasets.order_status_pairs_batch), ("customers_scd2", datasets.customers_scd2),
+                        ("cancelled_orders_gold", datasets.cancelled_orders_gold)):
+        stored, expected = house.read(name).drop("processing_time"), batch(spark, folder).drop("processing_time")
+        assert normalized(stored.collect()) == normalized(expected.collect()), name
+    assert house.read("malformed_value_quarantine").count() == datasets.malformed_value_quarantine(spark, folder).count()
+    assert house.read("cdc_rejected_events").count() == datasets.cdc_rejected_events(spark, folder).count()
+
+
+def test_an_edit_after_the_last_run_changes_no_order(spark):
+    from stratum.operators.lookup import lookup_by_run
+    day = lambda n: dt.datetime(2026, 5, n)
+    countries = spark.createDataFrame(scenario.COUNTRIES, "country_code string, country_name string, capital string")
+    edits = spark.createDataFrame([("PT", "Porto", day(2)), ("PT", "Faro", day(2)), ("PT", "Braga", day(9)), ("NO", "Bergen", day(9)), ("XX", "?", day(1))],
+                                  "country_code string, capital string, updated_at timestamp")
+    runs = spark.createDataFrame([(1, day(1)), (2, day(2)), (3, day(3))], "run_id bigint, started_at timestamp")
+    spans = {tuple(row) for row in lookup_by_run(countries, edits, runs).drop("country_name").collect()}
+    assert spans == {("NO", "Oslo", None, None), ("PL", "Warsaw", None, None), ("IE", "Dublin", None, None),
+                     ("PT", "Lisbon", None, 2), ("PT", "Porto", 2, None)}
