@@ -72,7 +72,10 @@ def bag_tokens(texts: pa.Array) -> Bags:
 
 
 def collect_bags(texts: DataFrame, text: str, *others: str) -> tuple[Bags, list[np.ndarray]]:
-    """Bags of a bounded table of texts, made by the executors, and the other columns in the same order."""
+    """Bags of a bounded table of texts, without rare tokens, and the other columns in the same order.
+
+    The executors make the bags.
+    """
     @F.arrow_udf("bucket array<int>, value array<float>, words long")
     def bag(column: pa.Array) -> pa.Array:
         out = []
@@ -90,7 +93,7 @@ def collect_bags(texts: DataFrame, text: str, *others: str) -> tuple[Bags, list[
     size = np.diff(buckets.offsets.to_numpy()) if len(table) else np.empty(0, np.int64)
     bags = Bags(len(table), np.repeat(np.arange(len(table)), size), buckets.flatten().to_numpy(zero_copy_only=False),
                 table["value"].combine_chunks().flatten().to_numpy(zero_copy_only=False), table["words"].to_numpy())
-    return bags, [table[name].to_numpy() for name in others]
+    return without_rare(bags), [table[name].to_numpy() for name in others]
 
 
 def sample_rows(rows: DataFrame, key: str, most: int) -> DataFrame:

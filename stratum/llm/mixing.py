@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.hashed_text import BUCKETS, Bags, bag_tokens, collect_bags, descend, sample_rows, without_rare
+from stratum.llm.hashed_text import BUCKETS, Bags, bag_tokens, collect_bags, descend, sample_rows
 from stratum.llm.saved import saved
 from stratum.llm.words import text_blocks
 
@@ -41,7 +41,6 @@ class DomainModel(NamedTuple):
 
 def fit_domains(bags: Bags, labels: np.ndarray) -> DomainModel:
     """Multinomial logistic regression with a small ridge."""
-    bags = without_rare(bags)
     domains, owner = np.unique(labels.astype(str), return_inverse=True)
     truth = np.eye(len(domains))[:, owner]
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.hashed_text import BUCKETS, Bags, apply_to_bags, collect_bags, descend, sample_rows, without_rare
+from stratum.llm.hashed_text import BUCKETS, Bags, apply_to_bags, collect_bags, descend, sample_rows
 
 #: Most rated documents that a model is fitted on; a larger table of ratings is sampled.
 MOST_EXAMPLES = 20_000
@@ -42,7 +42,7 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
 
 def fit_grades(bags: Bags, grades: np.ndarray) -> GradeModel:
     """Maximum likelihood of the cumulative link, with a small ridge on the weights."""
-    bags, top = without_rare(bags), int(grades.max(initial=1))
+    top = int(grades.max(initial=1))
     rows = np.arange(len(grades))
 
     def slope(at: np.ndarray) -> np.ndarray:
