@@ -17,7 +17,7 @@ def new_folder(df: DataFrame, name: str) -> str:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once and read back: later steps don't compute it again, also after an executor is lost."""
     path = new_folder(df, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
