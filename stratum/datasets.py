@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.text import base_name
+from stratum.functions.times import parse_iso_timestamp
 from stratum.operators.intervals import band_join
 from stratum.operators.lookup import lookup_as_of, lookup_by_run
 from stratum.operators.quality import rule_report
@@ -29,6 +31,7 @@ from stratum.sources.feeds import CUSTOMERS, FEEDS, ORDERS, STATUS, Tables, bron
 from stratum.sources.json_ingest import saved_schema, scan_landed, schema_rows
 from stratum.sources.landing import land_feeds
 from stratum.sources.tables import TableStore, write_json
+from stratum.streaming.cdc import apply_change_stream
 from stratum.streaming.refresh import STORED_DATASETS, Lakehouse, RuleFailure
 
 
@@ -158,7 +161,7 @@ def ref_countries_table(spark, folder):
     """Create or replace the lookup table from the countries table; returns the stored rows."""
     store = TableStore(spark, scratch_dir(spark, "lookup"))
     return store.overwrite(Tables(spark, folder).countries.select("country_code", "country_name", "capital"),
-                           "ref_countries", "Country lookup", "reference")
+                           "ref_countries", "Country lookup")
 
 
 def country_lookup_update(spark, folder, as_of: _dt.datetime | None = None):
@@ -271,7 +274,12 @@ def customer_order_summary(spark, folder):
 
 def top_customers_by_amount(spark, folder, k: int = 100):
     """The 100 customers with the largest reportable order value, ranked."""
-    return cust.top_customers(customer_order_summary(spark, folder), k)
+    return cust.top_customers(orders_gold_input(spark, folder), _cdc_rows(spark, folder), k)
+
+
+def orders_with_customer_as_landed(spark, folder):
+    """Every order line with the customer's name, country and email as known when the line landed."""
+    return cust.orders_with_customer_as_landed(Tables(spark, folder).feed(ORDERS), _cdc_rows(spark, folder))
 
 
 # --- reports ---------------------------------------------------------------------
@@ -419,16 +427,16 @@ def batch_json_scan(spark, folder):
 
 def landed_lakehouse(spark, folder, strict: bool = False, feeds=FEEDS, landing_root: str | None = None,
                      database: str = "orders_lake", checkpoint_root: str | None = None,
-                     landed_before: _dt.datetime | None = None) -> Lakehouse:
+                     only: Column | None = None) -> Lakehouse:
     """Land the feeds of ``folder`` and return a lakehouse over them, with the lookup created and its
     edits applied (no refresh run yet).
 
     The tables belong to the landing root and the database: the same two always find the same tables
-    and progress.  Without a landing root everything is new.  ``landed_before`` leaves out files that
-    landed later."""
+    and progress.  Without a landing root everything is new.  ``only`` is a condition on the feed rows
+    to land."""
     t = Tables(spark, folder)
     landing = landing_root or scratch_dir(spark, "lakehouse")
-    land_feeds(t, feeds, landing, scratch_dir(spark, "landed"), landed_before)
+    land_feeds(t, feeds, landing, scratch_dir(spark, "landed"), only)
     store = TableStore(spark, f"{landing}/_tables", database, checkpoint_root or f"{landing}/_checkpoints/{database}")
     house = Lakehouse(spark, landing, store, strict=strict)
     house.create_lookup(t.countries)
@@ -514,9 +522,12 @@ def cancellation_risk_model(spark, folder):
 
 
 def delivery_time_forecast(spark, folder):
-    """Predicted hours from order to delivery for every timed order."""
-    features = models.order_features(orders_latest_version(spark, folder), Tables(spark, folder).countries)
-    preds, _ = models.delivery_forecast(models.delivery_targets(features, order_lifecycle(spark, folder)))
+    """Predicted hours from order to delivery for every timed order, learned from the carrier's first scans."""
+    t = Tables(spark, folder)
+    features = models.order_features(orders_latest_version(spark, folder), t.countries, t.feed(CUSTOMERS))
+    scans = (t.table("delivery_feed").groupBy("order_id")
+             .agg(F.min(parse_iso_timestamp("delivered_timestamp")).alias("delivered_at")))
+    preds, _ = models.delivery_forecast(models.delivery_targets(features, scans))
     return preds
 
 
@@ -559,9 +570,9 @@ def restart_after_stop(spark, folder, run_id: int | None = None, flow: str = "cu
     Reports the rows of every stored dataset at the end."""
     runs_table = Tables(spark, folder).runs
     if run_id is None:
-        run_id = runs_table.agg(F.percentile_disc("run_id", F.lit(0.5))).first()[0]
+        run_id = runs_table.agg(F.percentile_approx("run_id", 0.5)).first()[0]
     started = runs_table.filter(F.col("run_id") == F.lit(run_id)).first()["started_at"]
-    house = landed_lakehouse(spark, folder, landed_before=started)
+    house = landed_lakehouse(spark, folder, only=F.col("landed_at") < F.lit(started))
     try:
         house.refresh(run_id, stop_after={"flow": flow, "batches": batches, "max_files": max_files})
     except InterruptedError:
@@ -580,3 +591,84 @@ def orders_strict_refresh(spark, folder):
         failed = True
     rows = house.read("orders_strict_validation").count()
     return spark.createDataFrame([(failed, rows)], "refresh_failed boolean, rows bigint")
+
+
+def stored_table_catalog(spark, folder):
+    """Every stored table that SQL users can read by name after a refresh, with comment, quality tier and rows."""
+    house = landed_lakehouse(spark, folder)
+    house.refresh()
+    found = []
+    for name in (*STORED_DATASETS, "ref_countries", "malformed_value_quarantine", "cdc_rejected_events"):
+        table = f"{house.store.database}.{name}"
+        tier = {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}.get("quality")
+        found.append((name, tier, spark.catalog.getTable(table).description, spark.table(table).count()))
+    return spark.createDataFrame(found, "table_name string, quality string, comment string, rows bigint")
+
+
+def refresh_incremental_timing(spark, folder, held_back: str | None = None):
+    """Seconds that a full, an incremental and an empty refresh take on the same storage.
+
+    The incremental one finds the files of one batch folder, ``held_back`` (default: the one with the most rows)."""
+    t = Tables(spark, folder)
+    batch = F.substring_index("source_file", "/", 1)
+    files = None
+    for feed in FEEDS:
+        part = t.feed(feed).groupBy(F.lit(feed.folder).alias("feed"), "source_file", batch.alias("batch")).count()
+        files = part if files is None else files.unionByName(part)
+    files = files.persist()
+    if held_back is None:
+        held_back = files.groupBy("batch").agg(F.sum("count").alias("n")).orderBy(F.desc("n"), F.desc("batch")).first()["batch"]
+    held = F.col("batch") == F.lit(held_back)
+    totals = files.agg(F.count_if(~held), F.count_if(held), F.coalesce(F.sum(F.when(~held, F.col("count"))), F.lit(0)),
+                       F.coalesce(F.sum(F.when(held, F.col("count"))), F.lit(0))).first()
+    files.unpersist()
+    house = landed_lakehouse(spark, folder, only=batch != F.lit(held_back))
+    seconds = []
+    for refresh in ("full", "incremental", "empty"):
+        if refresh == "incremental":
+            land_feeds(t, FEEDS, house.landing_root, scratch_dir(spark, "landed"), batch == F.lit(held_back))
+        started = time.monotonic()
+        house.refresh()
+        seconds.append(time.monotonic() - started)
+    first, later, first_rows, later_rows = totals
+    return spark.createDataFrame(
+        [("full", first, first, first_rows, seconds[0]), ("incremental", first + later, later, later_rows, seconds[1]),
+         ("empty", first + later, 0, 0, seconds[2])],
+        "refresh string, landed_files bigint, new_files bigint, new_rows bigint, seconds double")
+
+
+def cdc_stream_replay(spark, folder, batches: int = 5):
+    """Apply the change log in several arrival orders and report whether the stored customers always come out alike.
+
+    Each replay streams the log's batches to new targets, stops half-way, and goes on in a session with another
+    number of shuffle partitions."""
+    changes = _cdc_rows(spark, folder)
+    cuts = changes.select(F.percentile_approx(F.unix_micros("landed_at"), [i / batches for i in range(1, batches)])).first()[0]
+    landed = sum((F.when(F.unix_micros("landed_at") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    mixed = F.pmod(F.xxhash64(*changes.columns), F.lit(batches))
+    forwards = list(range(batches))
+    replays = {"landed": (landed, forwards), "reversed": (landed, forwards[::-1]), "shuffled": (mixed, forwards),
+               "single": (F.lit(0), [0]), "repeated": (landed, [i for i in forwards for _ in range(2)])}
+    expected = {"customers_scd1": customers_scd1(spark, folder), "customers_scd2": customers_scd2(spark, folder)}
+    out = None
+    for replay, (number, order) in replays.items():
+        root = scratch_dir(spark, f"replay-{replay}")
+        half = (len(order) + 1) // 2
+        for part, numbers in enumerate((order[:half], order[half:])):
+            session = spark.newSession()
+            session.conf.set("spark.sql.shuffle.partitions", str(3 + 4 * part))
+            store = TableStore(session, f"{root}/tables", f"replay_{replay}")
+            for wanted in numbers:
+                changes.filter(number == wanted).coalesce(1).write.mode("append").parquet(f"{root}/log")
+                apply_change_stream(session, store, session.readStream.schema(changes.schema).parquet(f"{root}/log"))
+        for target, rows in expected.items():
+            stored = spark.table(f"replay_{replay}.{target}")
+            counts = stored.withColumn("_n", F.lit(1)).unionByName(rows.withColumn("_n", F.lit(-1)))
+            more = F.sum("_n")
+            part = counts.groupBy(*rows.columns).agg(more.alias("more"), F.count_if(F.col("_n") > 0).alias("stored")).agg(
+                F.sum("stored").alias("rows"), F.coalesce(F.sum(F.when(F.col("more") < 0, -F.col("more"))), F.lit(0)).alias("missing_rows"),
+                F.coalesce(F.sum(F.when(F.col("more") > 0, F.col("more"))), F.lit(0)).alias("extra_rows"))
+            part = part.select(F.lit(replay).alias("replay"), F.lit(target).alias("target"), F.coalesce("rows", F.lit(0)).alias("rows"),
+                               "missing_rows", "extra_rows", (F.col("missing_rows") + F.col("extra_rows") == 0).alias("identical"))
+            out = part if out is None else out.unionByName(part)
+    return out

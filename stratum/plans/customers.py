@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.functions.times import parse_iso_timestamp
 from stratum.operators.cdc import ChangeSpec, open_versions, rejected_events, scd1, scd2
 from stratum.operators.ordering import max_before, with_successor
 
@@ -82,6 +83,25 @@ def orders_with_customer(full_info: DataFrame, current: DataFrame) -> DataFrame:
                     "customer_name", "customer_country", "customer_email"))
 
 
+def orders_with_customer_as_landed(order_rows: DataFrame, change_rows: DataFrame) -> DataFrame:
+    """Every order line with a customer, and that customer as known when the line landed.
+
+    Of the changes landed strictly earlier the greatest sequence decides; a delete leaves no customer.
+    """
+    is_delete = F.coalesce(F.col("operation") == F.lit(SPEC.delete_value), F.lit(False))
+    change = F.struct("sequence", is_delete.alias("is_delete"), "name", "country", "email")
+    changes = (change_rows.filter(F.col("customer_id").isNotNull() & F.col("sequence").isNotNull())
+               .select("customer_id", "landed_at", change.alias("change")))
+    orders = order_rows.filter(F.col("customer_id").isNotNull())
+    moments = changes.unionByName(orders.select("customer_id", "landed_at").distinct(), allowMissingColumns=True)
+    known = max_before(moments, ["customer_id"], "landed_at", "change", F.to_date("landed_at"), out="known")
+    live = F.when(~F.col("known.is_delete"), F.col("known"))
+    return orders.join(known, ["customer_id", "landed_at"], "left").select(
+        "order_id", parse_iso_timestamp("order_timestamp").alias("order_timestamp"), "landed_at", "customer_id",
+        "country_code", "amount", live["name"].alias("customer_name"), live["country"].alias("customer_country"),
+        live["email"].alias("customer_email"), live["sequence"].alias("customer_sequence"))
+
+
 def customer_summary(gold: DataFrame, current: DataFrame) -> DataFrame:
     """Per customer: reportable orders, their value, first and last order time, current name."""
     per = gold.groupBy("customer_id").agg(
@@ -91,9 +111,15 @@ def customer_summary(gold: DataFrame, current: DataFrame) -> DataFrame:
     return named.select("customer_id", "name", "orders", "total_amount", "first_order", "last_order")
 
 
-def top_customers(summary: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` customers with the largest total value (ties: smaller id first), ranked."""
+def top_customers(gold: DataFrame, changes: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` customers with the largest total value (ties: smaller id first), ranked.
+
+    Names come from the change events of those customers alone.
+    """
     order = [F.col("total_amount").desc_nulls_last(), F.col("customer_id").asc()]
-    top = summary.filter(F.col("customer_id").isNotNull()).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
-                      "customer_id", "name", "orders", "total_amount")
+    top = (gold.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
+           .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount")).orderBy(*order).limit(k))
+    top = F.broadcast(top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*"))     # k rows
+    names = customers_current(changes.join(top.select("customer_id"), "customer_id", "left_semi"))
+    return top.join(names.select("customer_id", "name"), "customer_id", "left").select(
+        "rank", "customer_id", "name", "orders", "total_amount").orderBy("rank")

@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 
 from stratum.functions.times import seconds_between
 
-NUMERIC_FEATURES = ["amount", "order_hour", "order_dow", "opted_in", "customer_orders", "known_country"]
-
-
-def order_features(latest_orders: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per order: amount, hour and weekday, opt-in flag, customer order count, known country."""
+NUMERIC_FEATURES = ["amount", "order_hour", "order_dow", "opted_in", "customer_orders", "known_country",
+                    "customer_changes"]
+
+
+def order_features(latest_orders: DataFrame, countries: DataFrame, changes: DataFrame | None = None) -> DataFrame:
+    """Per order: amount, hour and weekday, opt-in flag, customer order count, known country, and how many
+    ``changes`` the customer has in the change log."""
+    if changes is None:
+        latest_orders = latest_orders.withColumn("customer_changes", F.lit(0))
+    else:
+        latest_orders = latest_orders.join(
+            changes.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_changes")), "customer_id", "left")
     per_customer = latest_orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("customer_orders"))
     known = F.broadcast(countries.select("country_code", F.lit(1.0).alias("known_country")))
     return (latest_orders.join(per_customer, "customer_id", "left").join(known, "country_code", "left")
@@ -39,7 +46,8 @@ def order_features(latest_orders: DataFrame, countries: DataFrame) -> DataFrame:
                     F.coalesce(F.dayofweek("order_timestamp"), F.lit(0)).cast("double").alias("order_dow"),
                     (F.col("notifications") == "Y").cast("double").alias("opted_in"),
                     F.coalesce("customer_orders", F.lit(0)).cast("double").alias("customer_orders"),
-                    F.coalesce("known_country", F.lit(0.0)).alias("known_country"))
+                    F.coalesce("known_country", F.lit(0.0)).alias("known_country"),
+                    F.coalesce("customer_changes", F.lit(0)).cast("double").alias("customer_changes"))
             .fillna(0.0, subset=["opted_in"]))
 
 

@@ -11,14 +11,13 @@ that every executor reaches.
 
 from __future__ import annotations
 
-import datetime as dt
 import posixpath
 import re
 import uuid
 
 import pandas as pd
 import pyarrow.fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.sources.feeds import Feed
@@ -75,15 +74,13 @@ def land_feed(rows: DataFrame, feed: Feed, root: str, partitions: int | None = N
     return lines.mapInPandas(_write_files(target), _SUMMARY_SCHEMA)
 
 
-def land_feeds(tables, feeds, root: str, summary_path: str, before: dt.datetime | None = None) -> DataFrame:
+def land_feeds(tables, feeds, root: str, summary_path: str, only: Column | None = None) -> DataFrame:
     """Land several feeds and store the per-file summary (feed, file, rows) at ``summary_path``.
 
-    With ``before``, only files that had landed by then."""
+    ``only`` is a condition on the feed rows that keeps or leaves out whole files."""
     parts = None
     for feed in feeds:
-        rows = tables.feed(feed)
-        if before is not None:
-            rows = rows.filter(F.col("landed_at") < F.lit(before))
+        rows = tables.feed(feed) if only is None else tables.feed(feed).filter(only)
         part = land_feed(rows, feed, root).select(F.lit(feed.folder).alias("feed"), "file", "rows")
         parts = part if parts is None else parts.unionByName(part)
     summary = parts.groupBy("feed", "file").agg(F.sum("rows").cast("bigint").alias("rows"))

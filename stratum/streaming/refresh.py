@@ -72,13 +72,13 @@ class Lakehouse:
     def create_lookup(self, countries: DataFrame) -> DataFrame:
         """Create or replace the lookup table that enrichment reads."""
         return self.store.overwrite(countries.select("country_code", "country_name", "capital"),
-                                    "ref_countries", "Country lookup", "reference")
+                                    "ref_countries", "Country lookup")
 
     def apply_lookup_edits(self, updates: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
         """Conditional update of capitals from the edits up to ``as_of``; staged, then swapped in."""
         current = self.store.read("ref_countries")
         return self.store.overwrite(lookup_as_of(current, updates, as_of), "ref_countries",
-                                    "Country lookup", "reference")
+                                    "Country lookup")
 
     # stages -----------------------------------------------------------------
     def _limits(self, flow: str) -> tuple[int | None, int | None]:
@@ -133,7 +133,7 @@ class Lakehouse:
         orders = table_stream(self.spark, self.store, "orders_bronze", self.bronze_schemas["orders_bronze"])
         try:
             append_to_table(plans.strict_orders(orders, self.strict), self.store, "orders_strict_validation",
-                            comment="Orders with every notification flag valid", quality="silver")
+                            comment="Orders with every notification flag valid")
         except Exception as exc:
             if "notifications_must_be_valid" in str(exc):
                 raise RuleFailure("rule notifications_must_be_valid failed; nothing committed") from exc
