@@ -99,8 +99,10 @@ def learn_languages(examples: DataFrame, *, text: str = "text", language: str =
     ``most_examples`` of its texts.
     """
     known = examples.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).where(has_letters("text") & F.col("lang").isNotNull())
+    totals = dict(known.groupBy("lang").count().collect())
+    if not totals:
+        return LanguageModel(np.empty(0), [], np.empty((0, BUCKETS)), np.empty(0))
     idf = _inverse_frequencies(known)
-    totals = known.groupBy("lang").count()
 
     def cluster(group: pd.DataFrame) -> pd.DataFrame:
         vectors = np.concatenate([_vectors(c, idf) for c in _counts(pa.array(group["text"]))])
@@ -111,7 +113,9 @@ def learn_languages(examples: DataFrame, *, text: str = "text", language: str =
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found[used].astype(float)),
                              "cosine": [float(np.quantile(best[nearest == i], REJECTED_EXAMPLES)) for i in used]})
 
-    sample = known.join(F.broadcast(totals), "lang").where(F.pmod(F.xxhash64("text"), F.col("count")) < most_examples)
+    # Texts are chosen by hash, and copies of one count once, however many there are.
+    total = F.create_map(*(F.lit(x) for pair in totals.items() for x in pair))[F.col("lang")]
+    sample = known.where(F.pmod(F.xxhash64("text"), total) < most_examples).distinct()
     rows = sorted(sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<double>, cosine double").collect())
     return LanguageModel(idf, [row.lang for row in rows], np.array([row.centroid for row in rows], np.float32).reshape(-1, BUCKETS),
                          np.array([row.cosine for row in rows]))
