@@ -92,7 +92,7 @@ def _to_array(col: str):
 def delivery_targets(features: DataFrame, lifecycle: DataFrame) -> DataFrame:
     joined = features.join(lifecycle.select("order_id", "delivered_at"), "order_id", "left")
     return joined.withColumn(
-        "label", F.when(F.col("delivered_at").isNotNull() & F.col("order_timestamp").isNotNull(),
+        "label", F.when(F.col("delivered_at") >= F.col("order_timestamp"),      # else one of the times is wrong
                         seconds_between("delivered_at", "order_timestamp") / F.lit(3600.0)))
 
 
