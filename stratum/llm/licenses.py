@@ -90,32 +90,49 @@ def _needed_words(vectors: list[dict[str, float]], similarity: float) -> list[st
     return sorted(needed)
 
 
-def notices_in_texts(files: DataFrame, *, similarity: float = SIMILARITY, notices: dict[str, list[str]] | None = None) -> DataFrame:
+def _candidate_words(files: DataFrame, hint: str) -> DataFrame:
+    """How often each word occurs in every line and paragraph that matches ``hint``."""
+    candidates = files.where(F.col("id").isNotNull() & F.col("text").rlike(hint))
+    pieces = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n")))
+    passages = candidates.select("id", F.posexplode(pieces).alias("passage", "text")).where(F.col("text").rlike(hint))
+    words = passages.select("id", "passage", F.explode(_words(F.col("text"))).alias("word"))
+    return words.groupBy("id", "passage", "word").count()
+
+
+def _weights_by_word(vectors: list[dict[str, float]], words: list[str]) -> Column:
+    """A map from each word to its weight in every notice that has it."""
+    entries = []
+    for word in words:
+        weights = [F.struct(F.lit(i).alias("notice"), F.lit(vector[word]).alias("weight"))
+                   for i, vector in enumerate(vectors) if word in vector]
+        entries += [F.lit(word), F.array(*weights)]
+    return F.create_map(*entries)
+
+
+def notices_in_texts(files: DataFrame, *, similarity: float = SIMILARITY,
+                     notices: dict[str, list[str]] | None = None) -> DataFrame:
     """``id``, ``licence`` and ``score`` of the most similar notice in each file (``id``, ``text``) that has one."""
     templates = [(licence, notice) for licence, wordings in (notices or NOTICES).items() for notice in wordings]
     rarity = _rarities(files, sorted({word for _, notice in templates for word in _notice_words(notice)}))
     vectors = _vectors(templates, rarity)
-    hint = rf"(?i)\b(?:{'|'.join(_needed_words(vectors, similarity))})\b"
-    candidates = files.where(F.col("id").isNotNull() & F.col("text").rlike(hint))
-    passages = candidates.select("id", F.posexplode(F.array_distinct(F.concat(
-        F.split("text", "\n"), F.split("text", r"\n\s*\n")))).alias("passage", "text")).where(F.col("text").rlike(hint))
-    words = passages.select("id", "passage", F.explode(_words(F.col("text"))).alias("word")).groupBy("id", "passage", "word").count()
-    # For each word its rarity, and its weight in each notice that has it.
-    rare = F.create_map(*(F.lit(x) for pair in rarity.items() for x in pair))
-    weights = F.create_map(*(x for word in rarity for x in (F.lit(word), F.array(*(
-        F.struct(F.lit(i).alias("notice"), F.lit(vector[word]).alias("weight")) for i, vector in enumerate(vectors) if word in vector)))))
-    weighted = words.select("id", "passage", "word", ((1 + F.ln("count")) * F.coalesce(rare[F.col("word")], F.lit(1.0))).alias("value"))
-    # Notice -1 gathers the squared length of the passage itself.
+    words = _candidate_words(files, rf"(?i)\b(?:{'|'.join(_needed_words(vectors, similarity))})\b")
+
+    rarities = F.create_map(*(F.lit(x) for pair in rarity.items() for x in pair))
+    value = (1 + F.ln("count")) * F.coalesce(rarities[F.col("word")], F.lit(1.0))      # other words count as common
+    valued = words.select("id", "passage", "word", value.alias("value"))
+    # Products with each notice's vector; notice -1 stands for the passage itself and gathers its squared length.
     own = F.array(F.struct(F.lit(-1).alias("notice"), F.col("value").alias("weight")))
-    sums = weighted.select("id", "passage", "value", F.inline(F.concat(own, F.coalesce(weights[F.col("word")], F.slice(own, 1, 0))))).groupBy(
-        "id", "passage", "notice").agg(F.sum(F.col("value") * F.col("weight")).alias("product"))
-    best = sums.groupBy("id", "passage").agg(
+    known = F.coalesce(_weights_by_word(vectors, list(rarity))[F.col("word")], F.slice(own, 1, 0))
+    products = (valued.select("id", "passage", "value", F.inline(F.concat(own, known)))
+                .groupBy("id", "passage", "notice").agg(F.sum(F.col("value") * F.col("weight")).alias("product")))
+    best = products.groupBy("id", "passage").agg(
         F.max(F.when(F.col("notice") >= 0, F.struct("product", "notice"))).alias("best"),
         F.max(F.when(F.col("notice") < 0, F.col("product"))).alias("squares"))
-    scores = best.select("id", F.struct((F.col("best.product") / F.sqrt("squares")).alias("score"), "best.notice").alias("match"))
+    cosine = F.least(F.lit(1.0), F.col("best.product") / F.sqrt("squares"))
+    matches = best.select("id", F.struct(cosine.alias("score"), "best.notice").alias("match"))
     names = F.array(*(F.lit(licence) for licence, _ in templates))
-    return scores.where(F.col("match.score") >= similarity).groupBy("id").agg(F.max("match").alias("match")).select(
-        "id", F.get(names, F.col("match.notice")).alias("licence"), F.least(F.lit(1.0), "match.score").alias("score"))
+    return (matches.where(F.col("match.score") >= similarity).groupBy("id").agg(F.max("match").alias("match"))
+            .select("id", F.get(names, F.col("match.notice")).alias("licence"), "match.score"))
 
 
 def _directory(path: Column) -> Column:
@@ -125,10 +142,11 @@ def _directory(path: Column) -> Column:
 def inherited_licences(directories: DataFrame, licensed: DataFrame) -> DataFrame:
     """``directory``, ``licence`` and ``licensed_directory``: the nearest one at or above it that is ``licensed``."""
     parts = F.when(F.col("directory") == "", F.array().cast("array<string>")).otherwise(F.split("directory", "/"))
-    above = directories.select("directory", F.explode(F.transform(
-        F.sequence(F.lit(0), F.size(parts)), lambda i: F.struct(i.alias("depth"), F.array_join(F.slice(parts, 1, i), "/").alias("above")))).alias("up"))
-    return above.join(licensed, F.col("up.above") == F.col("licensed_directory")).groupBy("directory").agg(
-        F.max_by(F.struct("licence", "licensed_directory"), "up.depth").alias("nearest")).select("directory", "nearest.*")
+    above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda depth: F.struct(
+        depth.alias("depth"), F.array_join(F.slice(parts, 1, depth), "/").alias("licensed_directory")))
+    nearest = F.max_by(F.struct("licence", "licensed_directory"), "depth")
+    return (directories.select("directory", F.inline(above)).join(licensed, "licensed_directory")
+            .groupBy("directory").agg(nearest.alias("nearest")).select("directory", "nearest.*"))
 
 
 def scan_licences(files: DataFrame, *, file_id: str = "doc_id", path: str = "path", text: str = "text",
@@ -136,16 +154,18 @@ def scan_licences(files: DataFrame, *, file_id: str = "doc_id", path: str = "pat
     """Per file: ``file_id``, ``licence``, ``score`` and ``licensed_directory``.
 
     ``score`` is the cosine of the file's own notice; an inherited licence has none, but the directory it comes from.
-    Licence files are those named like LICENSE or COPYING; of several in a directory the clearest counts.  All
-    three are null for files without a licence.  A null text has no notice and a null path no directory; a null id finds no
+    Licence files are those named like LICENSE or COPYING; of several in a directory the clearest counts.  All three
+    are null for files without a licence.  A null text has no notice and a null path no directory; a null id finds no
     notice, and rows that repeat an id share the best notice of all of them.
     """
     named = files.select(F.col(file_id).alias("id"), F.col(path).alias("path"), _directory(F.col(path)).alias("directory"))
-    own = saved(notices_in_texts(files.select(F.col(file_id).alias("id"), F.col(text).alias("text")), similarity=similarity), "notices")
-    licensed = named.where(F.regexp_extract("path", "([^/]*)$", 1).rlike(_LICENCE_FILE)).join(own, "id").groupBy("directory").agg(
-        F.max_by("licence", F.struct("score", "licence")).alias("licence")).withColumnRenamed("directory", "licensed_directory")
-    inherited = saved(inherited_licences(named.select("directory").where("directory IS NOT NULL").distinct(), licensed), "inherited").withColumnRenamed(
-        "licence", "inherited")
+    texts = files.select(F.col(file_id).alias("id"), F.col(text).alias("text"))
+    own = saved(notices_in_texts(texts, similarity=similarity), "notices")
+    licensed = (named.where(F.regexp_extract("path", "([^/]*)$", 1).rlike(_LICENCE_FILE)).join(own, "id")
+                .groupBy(F.col("directory").alias("licensed_directory"))
+                .agg(F.max_by("licence", F.struct("score", "licence")).alias("licence")))
+    directories = named.select("directory").where("directory IS NOT NULL").distinct()
+    inherited = saved(inherited_licences(directories, licensed), "inherited").withColumnRenamed("licence", "inherited")
     return named.join(own, "id", "left").join(inherited, "directory", "left").select(
         F.col("id").alias(file_id), F.coalesce("licence", "inherited").alias("licence"), "score",
         F.when(F.col("licence").isNull(), F.col("licensed_directory")).alias("licensed_directory"))
