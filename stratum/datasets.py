@@ -637,14 +637,39 @@ def refresh_incremental_timing(spark, folder, held_back: str | None = None):
         "refresh string, landed_files bigint, new_files bigint, new_rows bigint, seconds double")
 
 
-def cdc_stream_replay(spark, folder, batches: int = 5):
-    """Apply the change log in several arrival orders and report whether the stored customers always come out alike.
+def _compare(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """One row: how many rows are ``stored``, and how many are missing or too many against ``expected``."""
+    both = stored.withColumn("_n", F.lit(1)).unionByName(expected.withColumn("_n", F.lit(-1)))
+    by_row = both.groupBy(*expected.columns).agg(F.sum("_n").alias("more"), F.count_if(F.col("_n") > 0).alias("stored"))
+    none = F.lit(0).cast("bigint")
+    return by_row.agg(
+        F.coalesce(F.sum("stored"), none).alias("rows"),
+        F.coalesce(F.sum(F.greatest(-F.col("more"), none)), none).alias("missing_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("more"), none)), none).alias("extra_rows"),
+    ).withColumn("identical", F.col("missing_rows") + F.col("extra_rows") == 0)
+
+
+def _replay_changes(spark, changes: DataFrame, number: Column, order: list[int], database: str) -> None:
+    """Stream the batches of ``changes``, told apart by ``number``, to new customer targets in the given order.
+
+    The stream stops half-way and goes on in a session with another number of shuffle partitions."""
+    root = scratch_dir(spark, database)
+    half = (len(order) + 1) // 2
+    for partitions, numbers in ((3, order[:half]), (7, order[half:])):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        store = TableStore(session, f"{root}/tables", database)
+        for wanted in numbers:
+            changes.filter(number == wanted).write.mode("append").parquet(f"{root}/log")
+            apply_change_stream(session, store, session.readStream.schema(changes.schema).parquet(f"{root}/log"))
+
 
-    Each replay streams the log's batches to new targets, stops half-way, and goes on in a session with another
-    number of shuffle partitions."""
+def cdc_stream_replay(spark, folder, batches: int = 5):
+    """Apply the change log in several arrival orders and report whether the stored customers always come out alike."""
     changes = _cdc_rows(spark, folder)
-    cuts = changes.select(F.percentile_approx(F.unix_micros("landed_at"), [i / batches for i in range(1, batches)])).first()[0]
-    landed = sum((F.when(F.unix_micros("landed_at") > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    landed_at = F.unix_micros("landed_at")
+    cuts = changes.select(F.percentile_approx(landed_at, [i / batches for i in range(1, batches)])).first()[0] or []
+    landed = sum((F.when(landed_at > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
     mixed = F.pmod(F.xxhash64(*changes.columns), F.lit(batches))
     forwards = list(range(batches))
     replays = {"landed": (landed, forwards), "reversed": (landed, forwards[::-1]), "shuffled": (mixed, forwards),
@@ -652,23 +677,9 @@ def cdc_stream_replay(spark, folder, batches: int = 5):
     expected = {"customers_scd1": customers_scd1(spark, folder), "customers_scd2": customers_scd2(spark, folder)}
     out = None
     for replay, (number, order) in replays.items():
-        root = scratch_dir(spark, f"replay-{replay}")
-        half = (len(order) + 1) // 2
-        for part, numbers in enumerate((order[:half], order[half:])):
-            session = spark.newSession()
-            session.conf.set("spark.sql.shuffle.partitions", str(3 + 4 * part))
-            store = TableStore(session, f"{root}/tables", f"replay_{replay}")
-            for wanted in numbers:
-                changes.filter(number == wanted).coalesce(1).write.mode("append").parquet(f"{root}/log")
-                apply_change_stream(session, store, session.readStream.schema(changes.schema).parquet(f"{root}/log"))
+        _replay_changes(spark, changes, number, order, f"replay_{replay}")
         for target, rows in expected.items():
-            stored = spark.table(f"replay_{replay}.{target}")
-            counts = stored.withColumn("_n", F.lit(1)).unionByName(rows.withColumn("_n", F.lit(-1)))
-            more = F.sum("_n")
-            part = counts.groupBy(*rows.columns).agg(more.alias("more"), F.count_if(F.col("_n") > 0).alias("stored")).agg(
-                F.sum("stored").alias("rows"), F.coalesce(F.sum(F.when(F.col("more") < 0, -F.col("more"))), F.lit(0)).alias("missing_rows"),
-                F.coalesce(F.sum(F.when(F.col("more") > 0, F.col("more"))), F.lit(0)).alias("extra_rows"))
-            part = part.select(F.lit(replay).alias("replay"), F.lit(target).alias("target"), F.coalesce("rows", F.lit(0)).alias("rows"),
-                               "missing_rows", "extra_rows", (F.col("missing_rows") + F.col("extra_rows") == 0).alias("identical"))
+            part = _compare(spark.table(f"replay_{replay}.{target}"), rows).select(
+                F.lit(replay).alias("replay"), F.lit(target).alias("target"), "*")
             out = part if out is None else out.unionByName(part)
     return out
