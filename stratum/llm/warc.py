@@ -61,7 +61,7 @@ def _chunks(payload: Column, chunk_chars: int) -> Column:
 def chunk_table(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html",
                 chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``record``, ``page_id``, ``url``, ``chunk``, ``last``, ``data``, and ``bytes`` and ``digest`` up to that chunk."""
-    rows = pages.select(F.monotonically_increasing_id().alias("record"), F.col(page_id).cast("string").alias("page_id"),
+    rows = pages.select(F.monotonically_increasing_id().alias("record"), F.col(page_id).alias("page_id"),
                         F.col(url).alias("url"), _chunks(F.col(html), chunk_chars).alias("chunks"))
     rows = rows.select("record", "page_id", "url", F.size("chunks").alias("count"), F.posexplode("chunks").alias("chunk", "data"))
     running = _running_digest(F.col("chunk"), F.col("data").cast("binary"))

@@ -38,6 +38,14 @@ def test_small_payloads_and_repeated_rows_keep_their_own_records(spark):
         ("", "response"), ("1", "response"), ("1", "response"), ("2", "response"), ("3", "revisit")]
 
 
+def test_the_smallest_number_is_stored(spark):
+    pages = spark.createDataFrame([(i, "u", "ab") for i in (100, 10, 9)], "page_id long, url string, html string")
+    folder = new_folder(pages, "archives")
+    write_warc(pages, folder)
+    assert {(row.page_id, row.record_type, row.refers_to) for row in read_warc(spark, folder).collect()} == {
+        ("9", "response", None), ("10", "revisit", "9"), ("100", "revisit", "9")}
+
+
 def test_digests_are_carried_from_chunk_to_chunk(spark):
     payload = "abcdefghij" * 5
     rows = chunk_table(spark.createDataFrame([(1, "u", payload)], "page_id long, url string, html string"), chunk_chars=20).orderBy("chunk").collect()
