@@ -59,12 +59,10 @@ def _notice_words(notice: str) -> Counter:
     return Counter(word for word in re.split(_WORD_BREAK, notice.lower()) if word)
 
 
-def _rarities(files: DataFrame, words: list[str]) -> dict[str, float]:
-    """The inverse document frequency of each of a bounded list of words over all files."""
-    found = files.select(F.explode(F.array_intersect(_words(F.col("text")), F.lit(words))).alias("word")).groupBy("word").count()
-    counts = dict(found.collect())
-    total = files.count()
-    return {word: 1 + math.log((1 + total) / (1 + counts.get(word, 0))) for word in words}
+def _rarities(files: DataFrame, total: int) -> DataFrame:
+    """``word`` and ``rarity``, its inverse document frequency, of every word of the ``total`` files."""
+    found = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").count()
+    return found.select("word", (1 + F.ln(F.lit(1.0 + total) / (1 + F.col("count")))).alias("rarity"))
 
 
 def _vectors(notices: list[tuple[str, str]], rarity: dict[str, float]) -> list[dict[str, float]]:
@@ -113,16 +111,17 @@ def notices_in_texts(files: DataFrame, *, similarity: float = SIMILARITY,
                      notices: dict[str, list[str]] | None = None) -> DataFrame:
     """``id``, ``licence`` and ``score`` of the most similar notice in each file (``id``, ``text``) that has one."""
     templates = [(licence, notice) for licence, wordings in (notices or NOTICES).items() for notice in wordings]
-    rarity = _rarities(files, sorted({word for _, notice in templates for word in _notice_words(notice)}))
+    total = files.count()
+    rarities = saved(_rarities(files, total), "rarities")
+    wording = sorted({word for _, notice in templates for word in _notice_words(notice)})
+    rarity = dict.fromkeys(wording, 1 + math.log(1 + total)) | dict(rarities.where(F.col("word").isin(wording)).collect())
     vectors = _vectors(templates, rarity)
     words = _candidate_words(files, rf"(?i)\b(?:{'|'.join(_needed_words(vectors, similarity))})\b")
 
-    rarities = F.create_map(*(F.lit(x) for pair in rarity.items() for x in pair))
-    value = (1 + F.ln("count")) * F.coalesce(rarities[F.col("word")], F.lit(1.0))      # other words count as common
-    valued = words.select("id", "passage", "word", value.alias("value"))
+    valued = words.join(rarities, "word").select("id", "passage", "word", ((1 + F.ln("count")) * F.col("rarity")).alias("value"))
     # Products with each notice's vector; notice -1 stands for the passage itself and gathers its squared length.
     own = F.array(F.struct(F.lit(-1).alias("notice"), F.col("value").alias("weight")))
-    known = F.coalesce(_weights_by_word(vectors, list(rarity))[F.col("word")], F.slice(own, 1, 0))
+    known = F.coalesce(_weights_by_word(vectors, wording)[F.col("word")], F.slice(own, 1, 0))
     products = (valued.select("id", "passage", "value", F.inline(F.concat(own, known)))
                 .groupBy("id", "passage", "notice").agg(F.sum(F.col("value") * F.col("weight")).alias("product")))
     best = products.groupBy("id", "passage").agg(

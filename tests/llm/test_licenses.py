@@ -27,6 +27,12 @@ def test_inherits_from_the_nearest_directory(spark):
                              ("MIT", ""), (None, None), ("Apache-2.0", None), ("Apache-2.0", "a/b"), ("Apache-2.0", "a/b")]
 
 
+def test_a_licence_without_a_template_is_not_taken_for_another(spark):
+    rows = ["Licensed under the ISC License", "Licensed under the Educational Community License, Version 2.0", "Licensed under the MIT License"]
+    rows += [f"{text(20, i)} under the bridge, version 2.0" for i in range(200)]
+    assert [row[0] for row in scan(spark, [(f"{i}.txt", row) for i, row in enumerate(rows)])] == [None, None, "MIT"] + [None] * 200
+
+
 def test_no_files_and_no_licences(spark):
     assert scan(spark, []) == []
     assert scan(spark, [("a.txt", "hello"), ("a.txt", "hello")]) == [(None, None, None)] * 2
