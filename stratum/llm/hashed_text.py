@@ -19,8 +19,8 @@ from stratum.llm.decontamination import WORD_BYTES
 from stratum.llm.words import LOWER, NOT_SPACES, byte_set, find_words, gram_codes, text_blocks, text_bytes
 
 BUCKETS = 1 << 16
-#: Tokens in a smaller share of the examples get no weight.
-RARE_SHARE = 0.004
+#: Tokens that no label has in so many of its examples, or in all of them if they are fewer, get no weight.
+RARE_TEXTS = 3
 _CAPITALS = byte_set(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _SIGNS = 3  # buckets kept for signs of odd writing
 
@@ -71,8 +71,8 @@ def bag_tokens(texts: pa.Array) -> Bags:
     return Bags(len(texts), text, keys % BUCKETS, value / length[text], np.bincount(words.text, minlength=len(texts)))
 
 
-def collect_bags(texts: DataFrame, text: str, *others: str) -> tuple[Bags, list[np.ndarray]]:
-    """Bags of a bounded table of texts, without rare tokens, and the other columns in the same order.
+def collect_bags(texts: DataFrame, text: str, label: str, *others: str) -> tuple[Bags, list[np.ndarray]]:
+    """Bags of a bounded table of texts, without tokens rare in every label, and the label and other columns in the same order.
 
     The executors make the bags.
     """
@@ -88,23 +88,31 @@ def collect_bags(texts: DataFrame, text: str, *others: str) -> tuple[Bags, list[
                 names=["bucket", "value", "words"]))
         return pa.concat_arrays(out)
 
+    others = (label, *others)
     table = texts.select(bag(text).alias("bag"), *others).select("bag.*", *others).toArrow().combine_chunks()
     buckets = table["bucket"].combine_chunks()
     size = np.diff(buckets.offsets.to_numpy()) if len(table) else np.empty(0, np.int64)
     bags = Bags(len(table), np.repeat(np.arange(len(table)), size), buckets.flatten().to_numpy(zero_copy_only=False),
                 table["value"].combine_chunks().flatten().to_numpy(zero_copy_only=False), table["words"].to_numpy())
-    return without_rare(bags), [table[name].to_numpy() for name in others]
+    columns = [table[name].to_numpy() for name in others]
+    return without_rare(bags, columns[0]), columns
 
 
-def sample_rows(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, the same ones each time: those whose keys have the smallest hashes."""
-    return rows.orderBy(F.xxhash64(key), key).limit(most)
+def sample_labels(rows: DataFrame, key: str, label: str, most: int) -> DataFrame:
+    """``key``, ``label`` and ``size``, the label's number of keys: about ``most`` keys of each label, the same ones each time.
+
+    Labels with no more keys than that keep all.  Repeated rows count once.
+    """
+    keys = rows.select(key, label).distinct()
+    sizes = keys.groupBy(label).agg(F.count("*").alias("size"))
+    return keys.join(F.broadcast(sizes), label).where(F.pmod(F.xxhash64(key), F.col("size")) < most).select(key, label, "size")
 
 
-def without_rare(bags: Bags, share: float = RARE_SHARE) -> Bags:
-    """The bags without tokens found in so few texts that a weight for them would be learned by heart."""
-    texts = np.bincount(bags.bucket, minlength=BUCKETS)
-    kept = (texts >= share * bags.texts)[bags.bucket]
+def without_rare(bags: Bags, labels: np.ndarray) -> Bags:
+    """The bags without tokens found in so few texts of each label that a weight for them would be learned by heart."""
+    names, owner = np.unique(labels, return_inverse=True)
+    texts = np.bincount(owner[bags.text] * BUCKETS + bags.bucket, minlength=len(names) * BUCKETS).reshape(-1, BUCKETS)
+    kept = (texts >= np.minimum(RARE_TEXTS, np.bincount(owner, minlength=len(names)))[:, None]).any(axis=0)[bags.bucket]
     return bags._replace(text=bags.text[kept], bucket=bags.bucket[kept], value=bags.value[kept])
 
 

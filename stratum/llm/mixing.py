@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.hashed_text import BUCKETS, Bags, bag_tokens, collect_bags, descend, sample_rows
+from stratum.llm.hashed_text import BUCKETS, Bags, bag_tokens, collect_bags, descend, sample_labels
 from stratum.llm.saved import saved
 from stratum.llm.words import text_blocks
 
-#: Most labelled documents that the classifier is fitted on; of more, a fixed sample is used.
+#: About how many labelled documents of each domain the classifier is fitted on; of more, a fixed sample is used.
 MOST_EXAMPLES = 2_000
 #: The steps end when they change no domain's tokens by more than this share of all tokens.
 TOLERANCE = 1e-4
@@ -57,8 +57,8 @@ def learn_domains(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "
     """Learn the domains of the documents that have a label in ``domain``; null labels and texts are left out."""
     labelled = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.col(domain).cast("string").alias("domain")).where(
         "id IS NOT NULL AND text IS NOT NULL AND domain IS NOT NULL")
-    chosen = F.broadcast(sample_rows(labelled.select("id"), "id", most_examples).distinct())
-    bags, (labels,) = collect_bags(labelled.join(chosen, "id", "left_semi"), "text", "domain")
+    chosen = F.broadcast(sample_labels(labelled, "id", "domain", most_examples))
+    bags, (labels,) = collect_bags(labelled.join(chosen, ["id", "domain"], "left_semi"), "text", "domain")
     return fit_domains(bags, labels) if len(labels) else DomainModel(["all"], np.zeros((1, BUCKETS)))
 
 
@@ -130,10 +130,12 @@ def mix_domains(documents: DataFrame, model: DomainModel, weights: dict[str, flo
                 lowest: float = 0.0) -> DataFrame:
     """Add the column ``into`` to every document: a struct of ``tokens``, ``shares`` by domain, ``rate``, and ``copies``.
 
-    ``weights`` are the domains' target shares, equal by default.  ``copies`` is a whole number whose expected value is the
+    ``weights`` are the domains' target shares, equal by default; all must be domains of the model.  ``copies`` is a whole number whose expected value is the
     rate: the rate rounded up or down by a hash of the id.  Texts without words have no tokens and count for nothing, yet
     get a rate like others.  An existing column ``into`` is replaced.
     """
+    if unknown := sorted(set(weights or ()) - set(model.domains)):
+        raise ValueError(f"the model doesn't know the domains {', '.join(unknown)}")
     targets = np.array([1.0 if weights is None else weights.get(domain, 0.0) for domain in model.domains])
     members = saved(documents.select(memberships(F.col(text), model).alias("m")).select("m.*"), "memberships")
     pulls = fit_rates(members, targets, tokens=tokens, lowest=lowest)

@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.hashed_text import BUCKETS, Bags, apply_to_bags, collect_bags, descend, sample_rows
+from stratum.llm.hashed_text import BUCKETS, Bags, apply_to_bags, collect_bags, descend, sample_labels
 
-#: Most rated documents that a model is fitted on; a larger table of ratings is sampled.
-MOST_EXAMPLES = 20_000
+#: About how many rated documents of each grade a model is fitted on; of more, a fixed sample is used.
+MOST_EXAMPLES = 10_000
 #: Probability of the highest grade from which a document is worth keeping.
 KEEP_PROBABILITY = 0.65
 _RIDGE = 1e-5
@@ -40,8 +40,11 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([free[:1], np.exp(free[1:])]))
 
 
-def fit_grades(bags: Bags, grades: np.ndarray) -> GradeModel:
-    """Maximum likelihood of the cumulative link, with a small ridge on the weights."""
+def fit_grades(bags: Bags, grades: np.ndarray, stands_for: np.ndarray) -> GradeModel:
+    """Maximum likelihood of the cumulative link, with a small ridge on the weights.
+
+    Each example counts as the number of ratings that it ``stands_for``, so grades stay as frequent as they are.
+    """
     top = int(grades.max(initial=1))
     rows = np.arange(len(grades))
 
@@ -49,7 +52,7 @@ def fit_grades(bags: Bags, grades: np.ndarray) -> GradeModel:
         tails = _logistic(bags.times(at[:BUCKETS]) - _thresholds(at[BUCKETS:])[:, None])
         tails = np.vstack([np.ones(len(grades)), tails, np.zeros(len(grades))])
         here, above = tails[grades, rows], tails[grades + 1, rows]
-        share = np.maximum(here - above, 1e-12) * max(1, len(grades))
+        share = np.maximum(here - above, 1e-12) * stands_for.sum() / stands_for
         # How the log-likelihood changes as the edge below and the edge above the own grade move.
         lower, upper = here * (1 - here) / share, above * (1 - above) / share
         by_edge = np.bincount(grades, lower, top + 1)[1:] - np.bincount(grades + 1, upper, top + 2)[1:top + 1]
@@ -64,14 +67,14 @@ def learn_grades(documents: DataFrame, ratings: DataFrame, *, doc_id: str = "doc
                  grade: str = "grade", most_examples: int = MOST_EXAMPLES) -> GradeModel:
     """Fit a model to the documents that ``ratings`` grades 0, 1, 2, ...
 
-    Of more than ``most_examples`` ratings a fixed sample is used.  Null ids and grades are left out; without any rating
+    Of a grade with more than ``most_examples`` ratings a fixed sample of about that number is used.  Null ids and grades are left out; without any rating
     every document gets the same grade.
     """
-    rated = sample_rows(ratings.select(F.col(doc_id).alias("id"), F.col(grade).cast("int").alias("grade"))
-                        .where("id IS NOT NULL AND grade >= 0"), "id", most_examples)
+    rated = sample_labels(ratings.select(F.col(doc_id).alias("id"), F.col(grade).cast("int").alias("grade"))
+                        .where("id IS NOT NULL AND grade >= 0"), "id", "grade", most_examples)
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(rated), "id")
-    bags, (grades,) = collect_bags(texts, "text", "grade")
-    return fit_grades(bags, grades.astype(np.int64))
+    bags, (grades, sizes) = collect_bags(texts, "text", "grade", "size")
+    return fit_grades(bags, grades.astype(np.int64), np.maximum(1.0, sizes / most_examples))
 
 
 def rate_text(text: Column, model: GradeModel) -> Column:

@@ -38,6 +38,19 @@ def test_a_domain_without_a_target_goes(docs, model):
     assert np.mean([r.mix.rate for r in rows]) < 0.05
 
 
+def test_a_scarce_domain_is_learned(spark):
+    rows = [(i, text(30, i, "de" if i < 8 else "en"), "de" if i < 8 else "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_domains(docs, most_examples=500)
+    shares = [r.mix.shares["de"] for r in mix_domains(docs.where("doc_id < 16"), model).orderBy("doc_id").collect()]
+    assert min(shares[:8]) > 0.9 and max(shares[8:]) < 0.1
+
+
+def test_a_target_for_an_unknown_domain_is_an_error(docs, model):
+    with pytest.raises(ValueError, match="es"):
+        mix_domains(docs, model, {"de": 0.5, "es": 0.5})
+
+
 def test_no_documents_and_no_labels(spark, docs, model):
     assert mix_domains(docs.limit(0), model).isEmpty()
     unlabelled = learn_domains(docs.where("lang IS NULL"))

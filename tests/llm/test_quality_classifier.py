@@ -31,6 +31,15 @@ def test_grades_held_out_texts(spark):
     assert np.mean(right) > 0.95
 
 
+def test_a_rare_rude_word_counts(spark):
+    rows = [(i, " ".join(words(30, i) + ["vile"] * (i < 8)), 1 if i < 8 else 2) for i in range(4000)]  # made up for the test
+    docs = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    model = learn_grades(docs, spark.createDataFrame([(i, g) for i, _, g in rows], "doc_id long, grade int"))
+    new = spark.createDataFrame([(" ".join(words(30, 5000) + end),) for end in ([], ["vile"])], "text string").coalesce(1)
+    plain, rude = [row.r.top_probability for row in new.select(rate_text(F.col("text"), model).alias("r")).collect()]
+    assert 1 - rude > 5 * (1 - plain)
+
+
 def test_works_without_ratings(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     model = learn_grades(docs, spark.createDataFrame([], "doc_id long, grade int"))
