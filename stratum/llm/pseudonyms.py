@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-import string
+import unicodedata
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from math import prod
@@ -26,8 +26,16 @@ from pyspark.sql import functions as F
 _ROUNDS = 8
 Parts = list[tuple[str, Sequence[str]]]
 
-_ACCENTED = "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
-_POOLS = {c: pool for pool in (string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED) for c in pool}
+_SHORTEST_ACCOUNT = 15
+
+
+@lru_cache(maxsize=10_000)
+def _pool(character: str) -> str:
+    """The letters or digits of the same script and case; other characters have only themselves."""
+    kind, first = unicodedata.category(character), ord(character) & ~127
+    if kind[0] not in "LN":
+        return character
+    return "".join(c for c in map(chr, range(first, first + 128)) if unicodedata.category(c) == kind)
 
 
 def _numbers(first: int, last: int, width: int) -> list[str]:
@@ -37,7 +45,7 @@ def _numbers(first: int, last: int, width: int) -> list[str]:
 
 def _characters(value: str) -> Parts:
     """Every digit and letter may become another one of its kind."""
-    return [(c, _POOLS.get(c, c)) for c in value]
+    return [(c, _pool(c)) for c in value]
 
 
 def _with_fixed(prefix: str, value: str) -> Parts:
@@ -176,6 +184,30 @@ def pseudonym(value: str, kind: str, key: str) -> str:
             return new
 
 
+def _valid_start(value: str, kind: str) -> str:
+    """The value if it is valid, or the account that it starts with: words in capitals after one look like more of it."""
+    while value and not KINDS[kind][2](value):
+        value = value.rpartition(" ")[0] if kind == "account" else ""
+        if len(value.replace(" ", "")) < _SHORTEST_ACCOUNT:
+            return ""
+    return value
+
+
+def _replace_values(text: str, key: str) -> tuple[str, list[str]]:
+    """The text with pseudonyms, and the kinds of the values replaced."""
+    out, kinds, done = [], [], 0
+    while match := _FIND.search(text, done):
+        kind = next(k for k in KINDS if match[k] is not None)
+        value = _valid_start(match[kind], kind)
+        new = value and pseudonym(value, kind, key)
+        if new != value:
+            kinds.append(kind)
+        end = match.start(kind) + len(value) if value else match.end()
+        out += [text[done:match.start(kind)], new] if value else [text[done:end]]
+        done = end
+    return "".join([*out, text[done:]]), kinds
+
+
 def pseudonymise(text: Column, key: str) -> Column:
     """A struct of ``text``, with pseudonyms, and ``kinds``, the kind of each value replaced, in order.
 
@@ -183,19 +215,12 @@ def pseudonymise(text: Column, key: str) -> Column:
     network addresses, dates, social security numbers and payment cards.  Everything else, the length of the text
     included, stays as it is.  Null stays null.
     """
-    def replace(match: re.Match, kinds: list[str]) -> str:
-        kind = next(k for k in KINDS if match[k] is not None)
-        if not KINDS[kind][2](match[kind]):
-            return match[0]
-        kinds.append(kind)
-        return match[0][:match.start(kind) - match.start()] + pseudonym(match[kind], kind, key)
-
     @F.arrow_udf("text string, kinds array<string>")
     def rewrite(texts: pa.Array) -> pa.Array:
         new, found = [], []
         for value in texts:
-            kinds: list[str] = []
-            new.append(value.is_valid and _FIND.sub(lambda match: replace(match, kinds), value.as_py()) or None)
+            changed, kinds = _replace_values(value.as_py() or "", key)
+            new.append(changed or None)
             found.append(kinds)
         return pa.StructArray.from_arrays([pa.array(new, pa.string()), pa.array(found, pa.list_(pa.string()))],
                                           names=["text", "kinds"])
