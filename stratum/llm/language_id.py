@@ -99,7 +99,7 @@ def learn_languages(examples: DataFrame, *, text: str = "text", language: str =
     ``most_examples`` of its texts.
     """
     known = examples.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).where(has_letters("text") & F.col("lang").isNotNull())
-    totals = dict(known.groupBy("lang").count().collect())
+    totals = dict(known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text"))).collect())
     if not totals:
         return LanguageModel(np.empty(0), [], np.empty((0, BUCKETS)), np.empty(0))
     idf = _inverse_frequencies(known)
@@ -113,7 +113,7 @@ def learn_languages(examples: DataFrame, *, text: str = "text", language: str =
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": list(found[used].astype(float)),
                              "cosine": [float(np.quantile(best[nearest == i], REJECTED_EXAMPLES)) for i in used]})
 
-    # Texts are chosen by hash, and copies of one count once, however many there are.
+    # Texts are chosen by hash at a rate that depends on how many different ones there are, so copies don't thin them out.
     total = F.create_map(*(F.lit(x) for pair in totals.items() for x in pair))[F.col("lang")]
     sample = known.where(F.pmod(F.xxhash64("text"), total) < most_examples).distinct()
     rows = sorted(sample.groupBy("lang").applyInPandas(cluster, "lang string, centroid array<double>, cosine double").collect())

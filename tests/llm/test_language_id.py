@@ -19,6 +19,13 @@ def test_tells_languages_of_held_out_texts(spark):
     assert found[904].rejected  # a script that no example has
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rows = [(text(30, i, lang), lang, 40_000 if (i, lang) == (0, "fr") else 1) for i in range(5) for lang in ("en", "fr")]
+    docs = spark.createDataFrame(rows, "text string, lang string, copies int").selectExpr("text", "lang", "explode(sequence(1, copies))")
+    model = learn_languages(docs, centroids=5)
+    assert model.languages.count("fr") == model.languages.count("en") == 5
+
+
 def test_without_examples_nothing_is_known(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id int, text string, lang string")
     model = learn_languages(docs)
