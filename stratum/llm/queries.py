@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratum.llm.decontamination import find_contamination, is_contaminated
 from stratum.llm.language_id import identify_language, learn_languages
 from stratum.llm.mixing import learn_domains, mix_domains
+from stratum.llm.packing import pack_documents
 from stratum.llm.pseudonyms import pseudonymise
 from stratum.llm.quality_classifier import KEEP_PROBABILITY, grades_from_labels, learn_grades, rate_text
 from stratum.llm.quality_rules import judge_quality
@@ -17,6 +18,7 @@ from stratum.llm.saved import new_folder
 from stratum.llm.simhash import fingerprint_text, near_duplicate_groups
 from stratum.llm.url_reputation import judge_urls, url_path
 from stratum.llm.warc import read_warc, write_warc
+from stratum.llm.whitening import whiten_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +111,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_warc(spark, archives).select(
         F.col("page_id").cast("long").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         "record_type", F.col("refers_to").cast("long").alias("refers_to"), "damaged")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every token of every document stands in training sequences of 2048 tokens."""
+    return pack_documents(_table(spark, folder, "documents")).select("doc_id", "piece.*")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of every usable embedding, one row each, with the variance that each explains."""
+    vectors, model, error = whiten_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"), into="new")
+    explained = F.array(*[F.lit(float(v / model.total_variance) if model.total_variance else 0.0) for v in model.variances])
+    rows = vectors.where(F.col("new").isNotNull()).select("vec_id", F.col("new.deviation").try_cast("long").alias("deviation"),
+                                                          F.posexplode("new.whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(explained, F.col("place")).cast("double").alias("explained"), F.lit(error).alias("identity_error"))
