@@ -55,6 +55,10 @@ class Search:
             to_come.append(to_come[-1] + least.get(fault, 0))
         #: The least that can still be to pay, by message and state; failed searches raise it.
         self.least = [[cost] * 4 for cost in reversed(to_come)]
+        if goal in (NOTHING, SYSTEM):      # everything is deleted but one system message at most
+            for left, least in zip(range(len(roles), -1, -1), self.least):
+                start = DELETE_COST * left if goal == NOTHING else DELETE_COST * (left - 1) if left else math.inf
+                least[:] = [start, DELETE_COST * left if goal == SYSTEM else math.inf, math.inf, math.inf]
 
     def _edits(self, at: int, state: int) -> list[tuple[str, int, int, int]]:
         """Possible edits in alphabetical order: initial, cost, and the next message and state."""
