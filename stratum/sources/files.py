@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -37,10 +39,41 @@ class SharedFiles:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_text(self, path: str, text: str, replace: bool = True) -> None:
+        """Write a small file; with ``replace`` off, fail if it exists."""
         system, target = self._open(path)
-        stream = system.create(target, True)
+        stream = system.create(target, replace)
         try:
             stream.write(bytearray(text, "utf-8"))
         finally:
             stream.close()
+
+
+class CommitLog:
+    """What counts now, by name: numbered records in a folder, of which the newest complete one holds.
+
+    Data is written first and its record last, so readers see all of a change or none of it, and a change may name
+    several tables.  A record is never replaced: of two writers at the same time, the second fails.
+    """
+
+    def __init__(self, files: SharedFiles, folder: str):
+        self.files = files
+        self.folder = folder
+
+    def _newest(self) -> tuple[int, dict]:
+        """The highest number in use, and the newest complete record."""
+        numbers = sorted((int(name.removesuffix(".json")) for name in self.files.names(self.folder) if name.endswith(".json")), reverse=True)
+        for number in numbers:
+            try:
+                return numbers[0], json.loads(self.files.read_text(f"{self.folder}/{number:08}.json"))
+            except ValueError:      # its writer was stopped
+                continue
+        return max(numbers, default=0), {}
+
+    def entry(self, name: str) -> dict:
+        return self._newest()[1].get(name, {})
+
+    def commit(self, changes: dict[str, dict]) -> None:
+        """Replace the entries of the names in ``changes``, all at once."""
+        number, record = self._newest()
+        self.files.write_text(f"{self.folder}/{number + 1:08}.json", json.dumps(record | changes, sort_keys=True), replace=False)

@@ -1,107 +1,123 @@
 """Applying the customer change stream to the type 1 and type 2 targets.
 
-Each micro-batch of change events is appended to a retained change log that is
-partitioned by a hash bucket of the key (events with a NULL key or sequence go
-to a quarantine table instead).  The buckets the batch touched are then
-recomputed from the log and written over the same buckets of both targets with
-dynamic partition overwrite.  Because the targets are a function of the set of
-logged events, late events restate their keys, and a replayed batch (which
-rewrites its own log partition) changes nothing.  Every touched bucket also
-gets one marker row, so a bucket whose keys were all deleted is still
-overwritten; readers, and SQL users of the published tables, don't see markers.
-
-The number of buckets is chosen once, saved beside the log, and kept by every
-later session: another number would look for a key's events in the wrong place.
+Both targets are views of one stored history: every version of every customer, deletions included.  A micro-batch only
+appends its events to a change log, so a refresh costs what its new events cost, however long the history is.  Readers see
+the history with the newer events merged in: customers without new events as stored, the others restated from their
+stored versions and the new ones.
+
+Once the newer events are more than a tenth of the history, the merged rows are written as its next version, and the log
+before that is done with.  So each event is rewritten a bounded number of times on average, and all stored versions
+together take a bounded multiple of the last one's space.  Versions are told apart by customer and range of sequence
+numbers in every step, so a customer with very many spreads over several tasks and files.
+
+What the views show is a function of the set of events: late events restate their customers, and a repeated batch
+replaces its own part of the log and changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.operators.cdc import (ChangeSpec, collapse_events, current_from_collapsed, history_from_collapsed,
-                                   rejected_events)
-from stratum.sources.tables import TableStore
+from stratum.operators.cdc import ChangeSpec, rejected_events
+from stratum.sources.tables import PART, TableStore
 from stratum.streaming.jobs import run_available
 
-DEFAULT_BUCKETS = 64
 CURRENT_COLUMNS = "customer_id bigint, name string, country string, email string"
 HISTORY_COLUMNS = f"{CURRENT_COLUMNS}, valid_from bigint, valid_to bigint"
 REJECTED_COLUMNS = f"{CURRENT_COLUMNS}, operation string, sequence bigint, source_file string, reason string"
-
-
-def _with_markers(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    data = rows.withColumn("_marker", F.lit(False))
-    fill = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != "_bucket"]
-    markers = touched.select(*fill, "_bucket", F.lit(True).alias("_marker"))
-    return data.unionByName(markers)
-
-
-def _replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
-    """Write ``df`` over the partitions it has rows for; others stay."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+#: New events are merged into the stored history when they are more than this share of it.
+MERGE_SHARE = 0.1
+
+LOG, HISTORY, REJECTED, FLOW = "customers_change_log", "customers_history", "customers_rejected_log", "customers_cdc_flow"
+
+#: Every version of every customer: those of ``stored``, restated for customers with events in ``new``.
+MERGED_HISTORY = """
+WITH stored AS ({stored}), new AS ({new}),
+changed AS (SELECT DISTINCT {key} FROM new),
+events AS (
+  SELECT {key}, {sequence}, {sequence} DIV {range} AS slot, max(deleted) AS deleted, max(struct({payload})) AS image
+  FROM (SELECT {key}, {sequence}, deleted, {payload} FROM stored LEFT SEMI JOIN changed USING ({key})
+        UNION ALL SELECT {key}, {sequence}, deleted, {payload} FROM new)
+  GROUP BY {key}, {sequence}),
+slots AS (
+  SELECT {key}, slot, lead(min({sequence})) OVER (PARTITION BY {key} ORDER BY slot) AS next_slot_start
+  FROM events GROUP BY {key}, slot)
+SELECT {key}, {sequence}, deleted, {images},
+       coalesce(lead({sequence}) OVER (PARTITION BY {key}, slot ORDER BY {sequence}), next_slot_start) AS valid_to
+FROM events JOIN slots USING ({key}, slot)
+UNION ALL
+SELECT {key}, {sequence}, deleted, {payload}, valid_to FROM stored LEFT ANTI JOIN changed USING ({key})
+"""
 
 
 class ChangeApplier:
     """``foreachBatch`` handler keeping both customer targets current."""
 
-    def __init__(self, spark: SparkSession, store: TableStore, spec: ChangeSpec = ChangeSpec(),
-                 buckets: int | None = None, scd1_name: str = "customers_scd1",
+    #: What has to start anew when the targets are rebuilt.
+    storage = (LOG, HISTORY, REJECTED, FLOW)
+
+    def __init__(self, spark: SparkSession, store: TableStore, spec: ChangeSpec = ChangeSpec(), scd1_name: str = "customers_scd1",
                  scd2_name: str = "customers_scd2", rejected_name: str = "cdc_rejected_events"):
-        """``buckets`` counts only for a store without a change log; it defaults to the session's shuffle
-        partition count.  More buckets mean smaller recomputes per batch but more folders per write."""
         self.spark = spark
         self.store = store
         self.spec = spec
-        self.wanted_buckets = buckets
-        self.tables = {scd1_name: (CURRENT_COLUMNS, "NOT _marker", "Current row of every live customer"),
-                       scd2_name: (HISTORY_COLUMNS, "NOT _marker", "Every version of every customer"),
-                       rejected_name: (REJECTED_COLUMNS, "true", "Change events without a key or sequence")}
+        self.tables = (scd1_name, scd2_name, rejected_name)
         self.scd1_name, self.scd2_name, self.rejected_name = self.tables
 
-    def _files(self, name: str) -> str:
-        return self.store.path(f"_{name}")
-
-    @property
-    def log_path(self) -> str:
-        return self._files("customers_change_log")
-
-    @property
-    def buckets(self) -> int:
-        """The number of buckets of the change log, fixed when it is first asked for."""
-        saved = f"{self.store.checkpoint('customers_change_log')}_buckets"
-        if not self.store.files.exists(saved):
-            wanted = self.wanted_buckets or self.spark.conf.get("spark.sql.shuffle.partitions", str(DEFAULT_BUCKETS))
-            self.store.files.write_text(saved, str(wanted))
-        return int(self.store.files.read_text(saved))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spec = self.spec
-        bucket = F.pmod(F.xxhash64(spec.key), F.lit(self.buckets)).cast("int")
         batch = batch.persist()
-        rejected = rejected_events(batch, spec).withColumn("_batch", F.lit(batch_id))
-        _replace_partitions(rejected, self._files(self.rejected_name), "_batch")
-        valid = (batch.filter(F.col(spec.key).isNotNull() & F.col(spec.sequence).isNotNull())
-                 .withColumn("_bucket", bucket).withColumn("_batch", F.lit(batch_id)))
-        touched = [row[0] for row in valid.select("_bucket").distinct().collect()]      # at most one per bucket
-        if touched:
-            _replace_partitions(valid.repartition("_bucket"), self.log_path, "_bucket", "_batch")
-            # Literal buckets prune the log's folders.
-            events = batch.sparkSession.read.parquet(self.log_path).filter(F.col("_bucket").isin(touched))
-            collapsed = collapse_events(events, spec).persist()
-            marked = valid.select("_bucket").distinct()
-            for rows, name in ((current_from_collapsed(collapsed, spec), self.scd1_name),
-                               (history_from_collapsed(collapsed, spec), self.scd2_name)):
-                _replace_partitions(_with_markers(rows.withColumn("_bucket", bucket), marked).repartition("_bucket"),
-                                    self._files(name), "_bucket")
-            collapsed.unpersist()
+        deleted = F.coalesce(F.col(spec.operation) == F.lit(spec.delete_value), F.lit(False))
+        valid = batch.filter(F.col(spec.key).isNotNull() & F.col(spec.sequence).isNotNull())
+        for name, rows in ((REJECTED, rejected_events(batch, spec)),
+                           (LOG, valid.select(spec.key, spec.sequence, deleted.alias("deleted"), *spec.payload))):
+            rows.write.mode("overwrite").parquet(f"{self.store.path(name)}/{PART}={batch_id}")
         batch.unpersist()
 
+    def _merged_events(self) -> int:
+        """The last batch whose events the stored history has."""
+        return self.store.version_details(HISTORY).get("through", -1)
+
+    def _history(self) -> str | None:
+        """A query of every version of every customer; none before the first batch."""
+        spec, through = self.spec, self._merged_events()
+        stored = [f"SELECT * FROM parquet.`{path}`" for path, _ in self.store.sources(HISTORY) if through >= 0]
+        if self.store.next_part(LOG) <= through + 1:
+            return stored[0] if stored else None
+        payload = ", ".join(spec.payload)
+        new = f"SELECT {spec.key}, {spec.sequence}, deleted, {payload} FROM parquet.`{self.store.path(LOG)}` WHERE {PART} > {through}"
+        nothing = f"SELECT *, {spec.sequence} AS valid_to FROM ({new}) WHERE false"
+        return MERGED_HISTORY.format(stored=stored[0] if stored else nothing, new=new, key=spec.key, sequence=spec.sequence,
+                                     range=spec.sequence_bucket, payload=payload, images=", ".join(f"image.{c}" for c in spec.payload))
+
+    def merge(self, share: float = MERGE_SHARE) -> bool:
+        """Write the merged history if the events it lacks are more than ``share`` of its rows; says whether it did."""
+        through, last = self._merged_events(), self.store.next_part(LOG) - 1
+        if last <= through or self.store.is_rebuilding(HISTORY):
+            return False
+        new = self.spark.read.parquet(self.store.path(LOG)).filter(F.col(PART) > through).count()
+        if new <= share * self.store.version_details(HISTORY).get("rows", 0):
+            return False
+        merged, counted = self.spark.sql(self._history()), Observation()
+        merged = merged.observe(counted, F.count(F.lit(1)).alias("rows"))
+        self.store.write_version(merged, HISTORY, details=lambda: {"through": last, "rows": counted.get["rows"]})
+        return True
+
     def publish(self) -> None:
         """Let SQL users read both targets and the rejected events by name."""
-        for name, (columns, keep, comment) in self.tables.items():
-            self.store.publish(name, self._files(name), columns, keep, comment,
-                               None if name == self.rejected_name else "silver")
+        if self.store.is_rebuilding(HISTORY):
+            return
+        history, spec = self._history(), self.spec
+        columns = ", ".join((spec.key, *spec.payload))
+        for name, listed, keep, ddl, comment in (
+                (self.scd1_name, columns, "valid_to IS NULL", CURRENT_COLUMNS, "Current row of every live customer"),
+                (self.scd2_name, f"{columns}, {spec.sequence} AS valid_from, valid_to", "true", HISTORY_COLUMNS, "Every version of every customer")):
+            if history:
+                self.store.publish_query(name, f"SELECT {listed} FROM ({history}) WHERE NOT deleted AND {keep}", comment, "silver")
+            else:
+                self.store.publish(name, ddl, [], comment, "silver")
+        self.store.publish(self.rejected_name, REJECTED_COLUMNS, self.store.sources(REJECTED), "Change events without a key or sequence")
 
     def read(self, name: str) -> DataFrame:
         self.publish()
@@ -115,7 +131,7 @@ class ChangeApplier:
 
 
 def apply_change_stream(spark: SparkSession, store: TableStore, changes: DataFrame,
-                        applier: ChangeApplier | None = None, flow: str = "customers_cdc_flow",
+                        applier: ChangeApplier | None = None, flow: str = FLOW,
                         stop_after_batches: int | None = None):
     """Run the change stream through the applier until everything available is applied."""
     applier = applier or ChangeApplier(spark, store)
@@ -123,6 +139,7 @@ def apply_change_stream(spark: SparkSession, store: TableStore, changes: DataFra
               .option("checkpointLocation", store.checkpoint(flow)))
     try:
         run_available(writer, None, stop_after_batches)
+        applier.merge()
     finally:
         applier.publish()
     return applier

@@ -10,6 +10,8 @@ after a failure neither loses nor repeats rows.  Jobs run with the
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 from stratum.operators.quality import Rule, rule_report
 from stratum.sources.feeds import Feed
 from stratum.sources.json_ingest import saved_schema, stream_landed
-from stratum.sources.tables import TableStore
+from stratum.sources.tables import PART, TableStore
 
 
 def run_available(writer, path: str | None = None, stop_after_batches: int | None = None) -> StreamingQuery:
@@ -46,25 +48,26 @@ def table_stream(spark: SparkSession, store: TableStore, name: str, schema: Stru
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(store.path(name))
+    return reader.parquet(store.path(name)).select(*schema.names)
 
 
 def append_to_table(df: DataFrame, store: TableStore, name: str, flow: str | None = None,
                     comment: str | None = None, quality: str | None = None,
-                    stop_after_batches: int | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table with its own checkpoint; register the table."""
-    flow = flow or name
-    store.register(name, df.schema.toDDL(), comment, quality)      # readable even if the flow stops
-    writer = (df.writeStream.format("parquet").queryName(flow)
+                    stop_after_batches: int | None = None) -> None:
+    """Append a stream to a Parquet table with its own checkpoint; register the table, also if the flow stops."""
+    flow, columns = flow or name, df.schema.toDDL()
+    store.files.make_folder(store.path(name))
+    writer = (df.withColumn(PART, F.lit(store.next_part(name))).writeStream.format("parquet").queryName(flow).partitionBy(PART)
               .option("checkpointLocation", store.checkpoint(flow)).outputMode("append"))
-    query = run_available(writer, store.path(name), stop_after_batches)
-    store.spark.catalog.refreshTable(f"{store.database}.{name}")      # SQL readers list the new files
-    return query
+    try:
+        run_available(writer, store.path(name), stop_after_batches)
+    finally:
+        store.register(name, columns, comment, quality)
 
 
 def ingest_feed(spark: SparkSession, store: TableStore, landing: str, feed: Feed, table: str,
                 schema: StructType | None = None, max_files_per_trigger: int | None = None,
-                stop_after_batches: int | None = None) -> StreamingQuery:
+                stop_after_batches: int | None = None) -> None:
     """Bronze ingest: new JSON files under ``landing`` appended with ingest time and file name.
 
     The schema is inferred from the landed files on the first run, saved
@@ -73,34 +76,57 @@ def ingest_feed(spark: SparkSession, store: TableStore, landing: str, feed: Feed
     exercise restarts).
     """
     inferred = saved_schema(spark, landing, store.checkpoint(table) + "_schema", schema)
-    df = stream_landed(spark, landing, feed, inferred, max_files_per_trigger)
-    writer = (df.writeStream.format("parquet").queryName(table)
-              .option("checkpointLocation", store.checkpoint(table)).outputMode("append"))
-    store.register(table, df.schema.toDDL(), f"Raw {feed.folder} lines as landed", "bronze")
-    query = run_available(writer, store.path(table), stop_after_batches)
-    spark.catalog.refreshTable(f"{store.database}.{table}")
-    return query
+    append_to_table(stream_landed(spark, landing, feed, inferred, max_files_per_trigger), store, table,
+                    comment=f"Raw {feed.folder} lines as landed", quality="bronze", stop_after_batches=stop_after_batches)
 
 
 QUALITY_COLUMNS = ("run_id bigint, timestamp timestamp, dataset string, rule string, action string, passed bigint, "
                    "failed bigint")
 
 
-def record_quality(store: TableStore, typed: DataFrame, dataset: str, rules: list[Rule], run_id: int | None,
-                   started_at: _dt.datetime) -> None:
-    """Count rule violations in the new rows of the stream ``typed`` and publish them as ``quality_metrics``.
+@dataclass(frozen=True)
+class SilverFlow:
+    """How a bronze table becomes a silver one: the rows kept, those that the ``rules`` are counted on, and those set aside."""
+
+    table: str
+    keep: Callable[[DataFrame], DataFrame]
+    typed: Callable[[DataFrame], DataFrame]
+    rules: Sequence[Rule]
+    malformed: Callable[[DataFrame], DataFrame]
+    comment: str
+
+
+def refine(bronze: DataFrame, store: TableStore, flow: SilverFlow, run_id: int | None, started_at: _dt.datetime,
+           stop_after_batches: int | None = None) -> None:
+    """Write new bronze rows to the silver table, count its rules, and set malformed lines aside, reading each row once.
 
-    A flow of its own with its own checkpoint: it counts every row once, however often the table's own flow is
-    stopped.  Counts are stored by dataset and micro-batch, so a repeated batch replaces its earlier counts.
+    Every micro-batch writes a part of its own to each output, and a repeated batch writes the same parts again.  So no
+    row is kept or counted twice, wherever an earlier run stopped.
     """
-    path = store.path("_quality_metrics")
+    path = store.path(flow.table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        counts = rule_report(flow.typed(batch), flow.table, flow.rules).filter("passed + failed > 0").select(
+            F.lit(run_id).cast("bigint").alias("run_id"), F.lit(started_at).cast("timestamp").alias("timestamp"), "*")
+        # The table comes last: once its part is there, the others are.
+        for folder, rows in ((quality_path(path), counts), (malformed_path(path), flow.malformed(batch)), (path, flow.keep(batch))):
+            rows.write.mode("overwrite").parquet(f"{folder}/{PART}={batch_id}")
+        batch.unpersist()
+
+    store.files.make_folder(path)
+    writer = bronze.writeStream.queryName(flow.table).foreachBatch(write).option("checkpointLocation", store.checkpoint(flow.table))
+    try:
+        run_available(writer, stop_after_batches=stop_after_batches)
+    finally:
+        store.register(flow.table, flow.keep(bronze).schema.toDDL(), flow.comment, "silver")
+
+
+def quality_path(silver_path: str) -> str:
+    """Folder of a silver table's rule counts."""
+    return f"{silver_path}_quality"
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counts = rule_report(batch, dataset, rules).filter("passed + failed > 0").select(
-            F.lit(run_id).cast("bigint").alias("run_id"), F.lit(started_at).cast("timestamp").alias("timestamp"), "*",
-            F.lit(batch_id).alias("_batch"))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset", "_batch").parquet(path)
 
-    run_available(typed.writeStream.queryName(f"{dataset}_quality").foreachBatch(count)
-                  .option("checkpointLocation", store.checkpoint(f"{dataset}_quality")))
-    store.publish("quality_metrics", path, QUALITY_COLUMNS, comment="Rule counts per refresh run")
+def malformed_path(silver_path: str) -> str:
+    """Folder of the lines set aside on the way to a silver table."""
+    return f"{silver_path}_malformed"

@@ -6,18 +6,21 @@ tables.  Order of work:
 
 1. the country lookup (created or replaced) and its recorded edits;
 2. bronze ingest of the three landing folders;
-3. silver typing with quality rules (counts per run go to ``quality_metrics``, lines with malformed
-   times to ``malformed_value_quarantine``), and the optional strict copy whose fail rule stops the refresh;
+3. silver typing with quality rules, one pass over new bronze rows (counts per run go to ``quality_metrics``, lines
+   with malformed times to ``malformed_value_quarantine``), and the optional strict copy whose fail rule stops the refresh;
 4. enrichment of new silver orders with the lookup as it is now;
 5. the order-status stream join, closed daily windows and order deduplication;
 6. the customer change targets;
 7. the gold materialized views.
+
+A rebuild runs the same flows for chosen streaming tables only, from the start of their inputs.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,8 @@ from stratum.sources.json_ingest import saved_schema
 from stratum.sources.landing import land_feed
 from stratum.sources.tables import TableStore
 from stratum.streaming.cdc import ChangeApplier, apply_change_stream
-from stratum.streaming.jobs import append_to_table, ingest_feed, record_quality, table_stream
+from stratum.streaming.jobs import (QUALITY_COLUMNS, SilverFlow, append_to_table, ingest_feed, malformed_path,
+                                    quality_path, refine, table_stream)
 from stratum.streaming.stateful import daily_order_metrics, dedup_orders, join_order_status
 
 # Stored datasets whose sizes a refresh reports, in refresh order.
@@ -41,6 +45,22 @@ STORED_DATASETS = ("orders_bronze", "status_bronze", "customers_cdc_bronze", "or
                    "full_order_info_gold", "delivered_orders_gold", "cancelled_orders_gold",
                    "order_status_events_streaming", "customers_scd1", "customers_scd2")
 
+#: Streaming tables in refresh order, with the tables that their flows read.
+STREAMING_TABLES = {
+    "orders_bronze": (), "status_bronze": (), "customers_cdc_bronze": (),
+    "orders_silver": ("orders_bronze",), "status_silver": ("status_bronze",), "orders_strict_validation": ("orders_bronze",),
+    "orders_enriched_silver": ("orders_silver",), "order_status_events_streaming": ("orders_silver", "status_silver"),
+    "orders_daily_metrics": ("orders_silver",), "orders_deduplicated": ("orders_silver",),
+    "customers_scd1": ("customers_cdc_bronze",), "customers_scd2": ("customers_cdc_bronze",)}
+JOIN_FLOW = "join_order_status_streams"
+
+SILVER_FLOWS = {
+    "orders_bronze": SilverFlow("orders_silver", plans.orders_silver, plans.type_orders, plans.ORDER_RULES,
+                                lambda rows: plans.malformed_times(rows, "orders", "order_timestamp"), "Typed orders"),
+    "status_bronze": SilverFlow("status_silver", plans.status_silver, plans.type_status, plans.STATUS_RULES,
+                                lambda rows: plans.malformed_times(rows, "status", "status_timestamp"), "Typed status events")}
+MALFORMED_COLUMNS = "dataset string, source_file string, order_id bigint, column_name string, raw_value string"
+
 
 class RuleFailure(RuntimeError):
     """A fail rule stopped a write."""
@@ -50,16 +70,21 @@ class Lakehouse:
     """The order lakehouse under one landing root and one table store."""
 
     def __init__(self, spark: SparkSession, landing_root: str, store: TableStore, strict: bool = False,
-                 schemas: dict | None = None, cdc_buckets: int | None = None):
+                 schemas: dict | None = None):
         self.spark = spark
         self.landing_root = landing_root
         self.store = store
         self.strict = strict
         self.explicit = schemas or {}
         self.bronze_schemas: dict = {}
-        self.changes = ChangeApplier(spark, store, buckets=cdc_buckets)
+        self.changes = ChangeApplier(spark, store)
         self.timings: dict[str, float] = {}
         self._stop: dict = {}
+        self._rebuilt: set[str] | None = None
+
+    def _due(self, table: str) -> bool:
+        """Whether the table's flow is to run: always in a refresh, and in a rebuild if the table is rebuilt."""
+        return self._rebuilt is None or table in self._rebuilt
 
     def _timed(self, stage: str, fn, *args):
         start = time.time()
@@ -92,6 +117,9 @@ class Lakehouse:
                             (CUSTOMERS, "customers_cdc_bronze")):
             if tables is not None and table not in tables:
                 continue
+            if not self._due(table):
+                self.bronze_schemas[table] = self._stream_schema(table)
+                continue
             landing = f"{self.landing_root}/{feed.folder}"
             self.store.files.make_folder(landing)
             files, batches = self._limits(table)
@@ -112,24 +140,25 @@ class Lakehouse:
         return StructType.fromDDL(ddl + ", processing_time timestamp, source_file string")
 
     def _silver(self, run_id, started_at) -> None:
-        spark, store = self.spark, self.store
-        malformed = []
-        for bronze, silver, build, typed, rules, time_col, comment in (
-                ("orders_bronze", "orders_silver", plans.orders_silver, plans.type_orders, plans.ORDER_RULES,
-                 "order_timestamp", "Typed orders"),
-                ("status_bronze", "status_silver", plans.status_silver, plans.type_status, plans.STATUS_RULES,
-                 "status_timestamp", "Typed status events")):
-            schema = self.bronze_schemas[bronze]
-            new = table_stream(spark, store, bronze, schema)
-            record_quality(store, typed(new), silver, rules, run_id, started_at)
-            malformed.append(plans.malformed_times(new, bronze.removesuffix("_bronze"), time_col))
-            files, batches = self._limits(silver)
-            append_to_table(build(table_stream(spark, store, bronze, schema, files)), store, silver, comment=comment,
-                            quality="silver", stop_after_batches=batches)
-        append_to_table(malformed[0].unionByName(malformed[1]), store, "malformed_value_quarantine",
-                        comment="Lines with malformed times")
+        for bronze, flow in SILVER_FLOWS.items():
+            if self._due(flow.table):
+                files, batches = self._limits(flow.table)
+                new = table_stream(self.spark, self.store, bronze, self.bronze_schemas[bronze], files)
+                refine(new, self.store, flow, run_id, started_at, batches)
+        if self._rebuilt is None:
+            self._publish_reports()
+
+    def _publish_reports(self) -> None:
+        """Let SQL users read the rule counts and the malformed lines of both silver flows."""
+        for name, folder, columns, comment in (
+                ("quality_metrics", quality_path, QUALITY_COLUMNS, "Rule counts per refresh run"),
+                ("malformed_value_quarantine", malformed_path, MALFORMED_COLUMNS, "Lines with malformed times")):
+            folders = [folder(self.store.path(flow.table)) for flow in SILVER_FLOWS.values()]
+            self.store.publish(name, columns, [(path, "true") for path in folders if self.store.files.names(path)], comment)
 
     def _strict(self) -> None:
+        if not self._due("orders_strict_validation"):
+            return
         orders = table_stream(self.spark, self.store, "orders_bronze", self.bronze_schemas["orders_bronze"])
         try:
             append_to_table(plans.strict_orders(orders, self.strict), self.store, "orders_strict_validation",
@@ -140,31 +169,39 @@ class Lakehouse:
             raise
 
     def _enrich(self) -> None:
+        if not self._due("orders_enriched_silver"):
+            return
         orders = table_stream(self.spark, self.store, "orders_silver", self.store.schema("orders_silver"))
         lookup = self.store.read("ref_countries")
         append_to_table(plans.enrich_orders(orders, lookup), self.store, "orders_enriched_silver",
                         comment="Orders with the country as of processing", quality="silver")
 
     def _join(self) -> None:
+        if not self._due("order_status_events_streaming"):
+            return
         o_schema = self.store.schema("orders_silver")
         s_schema = self.store.schema("status_silver")
-        files, batches = self._limits("join_order_status_streams")
-        orders = table_stream(self.spark, self.store, "orders_silver", o_schema, files)
-        status = table_stream(self.spark, self.store, "status_silver", s_schema, files)
+        # All new files at once: after some of them, the watermark could be past rows that wait in the others.
+        _, batches = self._limits(JOIN_FLOW)
+        orders = table_stream(self.spark, self.store, "orders_silver", o_schema)
+        status = table_stream(self.spark, self.store, "status_silver", s_schema)
         append_to_table(join_order_status(orders, status), self.store, "order_status_events_streaming",
-                        flow="join_order_status_streams", comment="Status events within a day of the order",
+                        flow=JOIN_FLOW, comment="Status events within a day of the order",
                         quality="silver", stop_after_batches=batches)
 
     def _windows(self) -> None:
         """Closed daily order windows and first copies of each order, both under two-day watermarks."""
         schema = self.store.schema("orders_silver")
-        append_to_table(daily_order_metrics(table_stream(self.spark, self.store, "orders_silver", schema)),
-                        self.store, "orders_daily_metrics", comment="Closed daily order windows", quality="gold")
-        append_to_table(dedup_orders(table_stream(self.spark, self.store, "orders_silver", schema)),
-                        self.store, "orders_deduplicated", comment="First processed copy of each order",
-                        quality="silver")
+        for name, derive, comment, quality in (
+                ("orders_daily_metrics", daily_order_metrics, "Closed daily order windows", "gold"),
+                ("orders_deduplicated", dedup_orders, "First processed copy of each order", "silver")):
+            if self._due(name):
+                orders = table_stream(self.spark, self.store, "orders_silver", schema)
+                append_to_table(derive(orders), self.store, name, comment=comment, quality=quality)
 
     def _changes(self) -> None:
+        if not self._due("customers_scd1"):
+            return
         files, batches = self._limits("customers_cdc_flow")
         changes = table_stream(self.spark, self.store, "customers_cdc_bronze",
                                self.bronze_schemas["customers_cdc_bronze"], files)
@@ -201,6 +238,13 @@ class Lakehouse:
         started_at = started_at or _dt.datetime.now(_dt.timezone.utc)
         self.timings = {}
         self._stop = stop_after or {}
+        failure = self._run_streams(run_id, started_at)
+        self._timed("gold", self._gold)
+        if failure is not None:
+            raise failure
+
+    def _run_streams(self, run_id: int | None, started_at: _dt.datetime) -> RuleFailure | None:
+        """Every flow that is due, in order; the strict copy's failure is returned, so that the others run too."""
         self._timed("bronze", self._bronze)
         self._timed("silver", self._silver, run_id, started_at)
         failure = None
@@ -212,9 +256,37 @@ class Lakehouse:
         self._timed("join", self._join)
         self._timed("windows", self._windows)
         self._timed("changes", self._changes)
-        self._timed("gold", self._gold)
-        if failure is not None:
-            raise failure
+        return failure
+
+    def rebuild(self, tables: Iterable[str]) -> set[str]:
+        """Write streaming tables anew from their whole input, the current lookup and the current rules.
+
+        Tables that they feed are rebuilt too; all others keep their rows and progress.  Readers see the earlier rows
+        until every rebuilt table is complete.  Later refreshes go on from the new tables.  Returns the rebuilt tables.
+        """
+        rebuilt = set(tables)
+        if unknown := rebuilt - set(STREAMING_TABLES):
+            raise ValueError(f"no streaming tables: {', '.join(sorted(unknown))}")
+        for table, inputs in STREAMING_TABLES.items():
+            if rebuilt.intersection(inputs):
+                rebuilt.add(table)
+        names = set(rebuilt)
+        if "order_status_events_streaming" in rebuilt:
+            names.add(JOIN_FLOW)
+        if rebuilt & {"customers_scd1", "customers_scd2"}:      # one flow writes both
+            rebuilt |= {"customers_scd1", "customers_scd2"}
+            names |= {"customers_scd1", "customers_scd2", *self.changes.storage}
+        self._stop, self._rebuilt = {}, rebuilt
+        try:
+            with self.store.rebuilding(names):
+                if failure := self._run_streams(None, _dt.datetime.now(_dt.timezone.utc)):
+                    raise failure
+        finally:
+            self._rebuilt = None
+            self._publish_reports()
+            self.changes.publish()
+        self._gold()
+        return rebuilt
 
     def ingest(self, tables: tuple[str, ...] | None = None) -> None:
         """Run only the bronze ingest (all feeds, or the named bronze tables)."""
@@ -248,7 +320,7 @@ class Lakehouse:
     def read(self, dataset: str) -> DataFrame:
         if dataset in self.changes.tables:
             return self.changes.read(dataset)
-        if dataset == "quality_metrics":
+        if dataset in ("quality_metrics", "malformed_value_quarantine"):
             return self.spark.table(f"{self.store.database}.{dataset}")
         return self.store.read(dataset)
 

@@ -115,10 +115,12 @@ def test_targets_survive_other_settings_and_replays(spark, tmp_path):
     random.Random(5).shuffle(order)
     chunks = [order[:6], order[6:13], order[13:], order[2:9]]
     for i, partitions in enumerate((4, 6, 3, 7, 5)):
-        store = TableStore(spark, str(tmp_path), "cdc_test")
-        applier = ChangeApplier(spark, store, buckets=partitions)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        applier = ChangeApplier(session, TableStore(session, str(tmp_path), "cdc_test"))
         batch = i if i < 4 else 1
-        applier(spark.createDataFrame(chunks[batch], SCHEMA), batch)
+        applier(session.createDataFrame(chunks[batch], SCHEMA), batch)
+        assert i != 1 or applier.merge()      # later batches, one of them late, add to a stored history
     current, history = brute_force(EVENTS)
     applier.publish()
     assert as_set(spark.table("cdc_test.customers_scd1")) == current == as_set(applier.read_current())

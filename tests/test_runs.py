@@ -102,8 +102,7 @@ def test_streaming_replay_of_runs_equals_one_pass(spark, inputs, tmp_path):
         country_updates = t.country_updates
         feed = staticmethod(t.feed)
 
-    house = Lakehouse(spark, str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "tables"), "replay"),
-                      cdc_buckets=8)
+    house = Lakehouse(spark, str(tmp_path / "landing"), TableStore(spark, str(tmp_path / "tables"), "replay"))
     replayed = {(r["run_id"], r["dataset"]): r["rows"] for r in house.refresh_each_run(Scheduled).collect()}
     one_pass = {(r["run_id"], r["dataset"]): r["rows"]
                 for r in runs.sizes_by_run(schedule, *[bronze_rows(t.feed(f), f, schedule)
