@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -427,9 +428,9 @@ def batch_json_scan(spark, folder):
 
 def landed_lakehouse(spark, folder, strict: bool = False, feeds=FEEDS, landing_root: str | None = None,
                      database: str = "orders_lake", checkpoint_root: str | None = None,
-                     only: Column | None = None) -> Lakehouse:
+                     only: Column | None = None, edits_until: _dt.datetime | None = None) -> Lakehouse:
     """Land the feeds of ``folder`` and return a lakehouse over them, with the lookup created and its
-    edits applied (no refresh run yet).
+    edits (all, or those up to ``edits_until``) applied (no refresh run yet).
 
     The tables belong to the landing root and the database: the same two always find the same tables
     and progress.  Without a landing root everything is new.  ``only`` is a condition on the feed rows
@@ -440,7 +441,7 @@ def landed_lakehouse(spark, folder, strict: bool = False, feeds=FEEDS, landing_r
     store = TableStore(spark, f"{landing}/_tables", database, checkpoint_root or f"{landing}/_checkpoints/{database}")
     house = Lakehouse(spark, landing, store, strict=strict)
     house.create_lookup(t.countries)
-    house.apply_lookup_edits(t.country_updates)
+    house.apply_lookup_edits(t.country_updates, edits_until)
     return house
 
 
@@ -581,6 +582,66 @@ def restart_after_stop(spark, folder, run_id: int | None = None, flow: str = "cu
     return house.sizes()
 
 
+#: Streaming tables whose upkeep is reported: those that hold rows of the feeds.
+FEED_TABLES = ("orders_bronze", "status_bronze", "customers_cdc_bronze", "orders_silver", "status_silver",
+               "orders_strict_validation", "orders_enriched_silver", "order_status_events_streaming")
+
+
+def _snapshot(house: Lakehouse, datasets) -> dict[str, DataFrame]:
+    """The tables' rows as they are now, written down so that they don't change with the tables."""
+    folder, out = scratch_dir(house.spark, "snapshot"), {}
+    for name in datasets:
+        rows = house.read(name)
+        rows.write.parquet(f"{folder}/{name}")
+        out[name] = house.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    return out
+
+
+def _by_dataset(spark, results: dict[str, DataFrame]) -> DataFrame:
+    """One row per dataset, from its name and its one-row result."""
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in results.items()])
+
+
+def streaming_table_rebuild(spark, folder, tables: tuple[str, ...] = ("orders_enriched_silver",), run_id: int = 368):
+    """Rebuild streaming tables with the current lookup, and report how many of each table's rows changed.
+
+    Before, two refreshes fill the tables: one with the files and the lookup as of refresh ``run_id``, one with the rest.
+    So the first orders have kept capitals that have moved since.  ``processing_time`` doesn't count as a change."""
+    t = Tables(spark, folder)
+    started = t.runs.filter(F.col("run_id") == F.lit(run_id)).first()["started_at"]
+    earlier = F.col("landed_at") < F.lit(started)
+    house = landed_lakehouse(spark, folder, only=earlier, edits_until=started)
+    house.refresh(run_id)
+    land_feeds(t, FEEDS, house.landing_root, scratch_dir(spark, "landed"), ~earlier)
+    house.apply_lookup_edits(t.country_updates)
+    house.refresh()
+    datasets = (*FEED_TABLES, "customers_scd1", "customers_scd2")
+    before = _snapshot(house, datasets)
+    rebuilt = house.rebuild(tables)
+    return _by_dataset(spark, {name: _compare(house.read(name).drop("processing_time"), rows.drop("processing_time")).select(
+        F.lit(name in rebuilt).alias("rebuilt"), F.col("extra_rows").alias("changed_rows")) for name, rows in before.items()})
+
+
+def stored_file_compaction(spark, folder, target_bytes: int = 128 << 20, refreshes: int = 10):
+    """Merge the small files that ``refreshes`` left in the streaming tables, and report files and changed rows per table."""
+    t = Tables(spark, folder)
+    turn = F.pmod(F.xxhash64(F.substring_index("source_file", "/", 1)), F.lit(refreshes))
+    house = None
+    for i in range(refreshes):
+        if house is None:
+            house = landed_lakehouse(spark, folder, only=turn == i)
+        else:
+            land_feeds(t, FEEDS, house.landing_root, scratch_dir(spark, "landed"), turn == i)
+        house.refresh_streams(FEED_TABLES)
+    before = _snapshot(house, FEED_TABLES)
+    files = {name: house.store.file_sizes(name).count() for name in FEED_TABLES}
+    for name in FEED_TABLES:
+        house.store.merge_files(name, target_bytes)
+    return _by_dataset(spark, {name: _compare(house.read(name), rows).select(
+        F.lit(files[name]).cast("bigint").alias("files_before"), F.lit(house.store.file_sizes(name).count()).cast("bigint").alias("files_after"),
+        (F.col("missing_rows") + F.col("extra_rows")).alias("changed_rows")) for name, rows in before.items()})
+
+
 def orders_strict_refresh(spark, folder):
     """The streaming refresh with the fail rule on: reports whether the refresh failed."""
     house = landed_lakehouse(spark, folder, strict=True)

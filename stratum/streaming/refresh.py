@@ -80,11 +80,11 @@ class Lakehouse:
         self.changes = ChangeApplier(spark, store)
         self.timings: dict[str, float] = {}
         self._stop: dict = {}
-        self._rebuilt: set[str] | None = None
+        self._chosen: set[str] | None = None
 
     def _due(self, table: str) -> bool:
-        """Whether the table's flow is to run: always in a refresh, and in a rebuild if the table is rebuilt."""
-        return self._rebuilt is None or table in self._rebuilt
+        """Whether the table's flow is to run: always in a full refresh, else if the table is chosen."""
+        return self._chosen is None or table in self._chosen
 
     def _timed(self, stage: str, fn, *args):
         start = time.time()
@@ -145,7 +145,7 @@ class Lakehouse:
                 files, batches = self._limits(flow.table)
                 new = table_stream(self.spark, self.store, bronze, self.bronze_schemas[bronze], files)
                 refine(new, self.store, flow, run_id, started_at, batches)
-        if self._rebuilt is None:
+        if not any(map(self.store.is_rebuilding, STREAMING_TABLES)):
             self._publish_reports()
 
     def _publish_reports(self) -> None:
@@ -276,18 +276,27 @@ class Lakehouse:
         if rebuilt & {"customers_scd1", "customers_scd2"}:      # one flow writes both
             rebuilt |= {"customers_scd1", "customers_scd2"}
             names |= {"customers_scd1", "customers_scd2", *self.changes.storage}
-        self._stop, self._rebuilt = {}, rebuilt
+        self._stop, self._chosen = {}, rebuilt
         try:
             with self.store.rebuilding(names):
                 if failure := self._run_streams(None, _dt.datetime.now(_dt.timezone.utc)):
                     raise failure
         finally:
-            self._rebuilt = None
+            self._chosen = None
             self._publish_reports()
             self.changes.publish()
         self._gold()
         return rebuilt
 
+    def refresh_streams(self, tables: Iterable[str]) -> None:
+        """Run only the flows of the named streaming tables, without the gold views."""
+        self._stop, self._chosen = {}, set(tables)
+        try:
+            if failure := self._run_streams(None, _dt.datetime.now(_dt.timezone.utc)):
+                raise failure
+        finally:
+            self._chosen = None
+
     def ingest(self, tables: tuple[str, ...] | None = None) -> None:
         """Run only the bronze ingest (all feeds, or the named bronze tables)."""
         self._stop = {}
