@@ -331,6 +331,12 @@ def status_transitions(spark, folder):
     return reports.status_transitions(_status_events(spark, folder))
 
 
+def delivery_reconciliation(spark, folder):
+    """Deliveries by the carrier's scans and by the order system's events: which side knows each, and how their times differ."""
+    return reports.delivery_reconciliation(Tables(spark, folder).feed(STATUS), Tables(spark, folder).table("delivery_feed"),
+                                           plans.latest_status(_status_events(spark, folder)))
+
+
 def stuck_orders(spark, folder, as_of: _dt.datetime | None = None, days: int = 7):
     """Orders still CREATED or SHIPPED ``days`` before ``as_of`` (default: the newest status time)."""
     silver = _status_events(spark, folder)
@@ -602,19 +608,28 @@ def _by_dataset(spark, results: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("dataset"), "*") for name, rows in results.items()])
 
 
-def streaming_table_rebuild(spark, folder, tables: tuple[str, ...] = ("orders_enriched_silver",), run_id: int = 368):
-    """Rebuild streaming tables with the current lookup, and report how many of each table's rows changed.
+def _refreshed_twice(spark, folder, run_id: int) -> tuple[Lakehouse, dict[str, int]]:
+    """A lakehouse after one refresh with the files and the lookup as of refresh ``run_id``, and one with the rest.
 
-    Before, two refreshes fill the tables: one with the files and the lookup as of refresh ``run_id``, one with the rest.
-    So the first orders have kept capitals that have moved since.  ``processing_time`` doesn't count as a change."""
+    Also gives the versions of the replaceable tables after the first."""
     t = Tables(spark, folder)
     started = t.runs.filter(F.col("run_id") == F.lit(run_id)).first()["started_at"]
     earlier = F.col("landed_at") < F.lit(started)
     house = landed_lakehouse(spark, folder, only=earlier, edits_until=started)
     house.refresh(run_id)
+    versions = {name: house.store.version_details(name)["version"] for name in house.REPLACED_TABLES}
     land_feeds(t, FEEDS, house.landing_root, scratch_dir(spark, "landed"), ~earlier)
     house.apply_lookup_edits(t.country_updates)
     house.refresh()
+    return house, versions
+
+
+def streaming_table_rebuild(spark, folder, tables: tuple[str, ...] = ("orders_enriched_silver",), run_id: int = 368):
+    """Rebuild streaming tables with the current lookup, and report how many of each table's rows changed.
+
+    Before, two refreshes fill the tables: one with the files and the lookup as of refresh ``run_id``, one with the rest.
+    So the first orders have kept capitals that have moved since.  ``processing_time`` doesn't count as a change."""
+    house, _ = _refreshed_twice(spark, folder, run_id)
     datasets = (*FEED_TABLES, "customers_scd1", "customers_scd2")
     before = _snapshot(house, datasets)
     rebuilt = house.rebuild(tables)
@@ -622,6 +637,24 @@ def streaming_table_rebuild(spark, folder, tables: tuple[str, ...] = ("orders_en
         F.lit(name in rebuilt).alias("rebuilt"), F.col("extra_rows").alias("changed_rows")) for name, rows in before.items()})
 
 
+def replaced_table_restore(spark, folder, run_id: int = 368):
+    """Return the lookup and the gold tables to what they held after an earlier refresh, and report how each changed.
+
+    Before, two refreshes fill the tables: one with the files and the lookup as of refresh ``run_id``, one with the rest."""
+    house, first = _refreshed_twice(spark, folder, run_id)
+    before = _snapshot(house, house.REPLACED_TABLES)
+    house.store.restore({name: first[name] for name in house.REPLACED_TABLES})
+    return _by_dataset(spark, {name: _compare(_rounded(house.read(name)), _rounded(rows)).select(
+        F.lit(rows.count()).alias("rows_before"), F.col("rows").alias("rows_after"), F.col("extra_rows").alias("changed_rows"))
+        for name, rows in before.items()})
+
+
+def _rounded(rows: DataFrame) -> DataFrame:
+    """Sums and means to twelve digits: the order of adding them up changes the rest."""
+    doubles = [f.name for f in rows.schema if f.dataType.typeName() == "double"]
+    return rows.withColumns({name: F.format_string("%.11e", name) for name in doubles})
+
+
 def stored_file_compaction(spark, folder, target_bytes: int = 128 << 20, refreshes: int = 10):
     """Merge the small files that ``refreshes`` left in the streaming tables, and report files and changed rows per table."""
     t = Tables(spark, folder)

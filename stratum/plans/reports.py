@@ -161,3 +161,18 @@ def status_funnel(latest_orders: DataFrame, lifecycle: DataFrame) -> DataFrame:
         F.count("shipped_at").alias("shipped"), F.count("delivered_at").alias("delivered"),
         F.count("cancelled_at").alias("cancelled"))
         .withColumn("delivered_share", F.col("delivered") / F.col("orders")))
+
+
+def delivery_reconciliation(status_feed: DataFrame, scans: DataFrame, latest: DataFrame) -> DataFrame:
+    """Orders that the order system or the carrier calls delivered: who knows of it, since when, and the latest status.
+
+    Each side becomes one row per order before they meet, so repeated lines and hot orders cost nothing in the join.
+    """
+    reported = status_feed.filter((F.col("status") == "DELIVERED") & F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min(parse_iso_timestamp("status_timestamp")).alias("reported_at"), F.lit(True).alias("_reported"))
+    scanned = scans.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min(parse_iso_timestamp("delivered_timestamp")).alias("scanned_at"), F.lit(True).alias("_scanned"))
+    known_to = F.when(F.col("_scanned").isNull(), "status").when(F.col("_reported").isNull(), "carrier").otherwise("both")
+    return (reported.join(scanned, "order_id", "full").join(latest.select("order_id", F.col("status").alias("latest_status")), "order_id", "left")
+            .select("order_id", known_to.alias("known_to"), "reported_at", "scanned_at",
+                    (F.col("scanned_at") - F.col("reported_at")).alias("scan_delay"), "latest_status"))

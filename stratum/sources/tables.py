@@ -118,6 +118,7 @@ class TableStore:
         """Replace a table's content with ``df``; returns the stored rows."""
         self.write_version(df, name)
         self.schemas[name] = df.schema
+        self._described[name] = (comment, quality)
         self.publish(name, df.schema.toDDL(), self.sources(name), comment, quality)
         return self.read(name)
 
@@ -138,6 +139,17 @@ class TableStore:
     def is_rebuilding(self, name: str) -> bool:
         return name in self._rebuilding
 
+    def restore(self, versions: dict[str, int]) -> None:
+        """Let replaceable tables hold earlier versions again, all at once.  This can be undone by another restore."""
+        for name, number in versions.items():
+            if not self.files.exists(self._version(name, number)):
+                raise ValueError(f"{name} has no version {number}")
+        self.commits.commit({name: {"version": number} for name, number in versions.items()})
+        for name in versions:
+            rows = self._stored(*self.sources(name)[0])
+            self.schemas[name] = rows.schema
+            self.publish(name, rows.schema.toDDL(), self.sources(name), *self._described.get(name, (None, None)))
+
     def publish(self, name: str, columns: str, sources: Iterable[tuple[str, str]], comment: str | None = None,
                 quality: str | None = None) -> None:
         """Let SQL users read the ``columns`` (as DDL) of some folders by name, of the rows that meet each one's condition."""

@@ -69,6 +69,9 @@ class RuleFailure(RuntimeError):
 class Lakehouse:
     """The order lakehouse under one landing root and one table store."""
 
+    #: The lookup and the materialized views: each refresh or edit replaces them, and earlier versions can be restored.
+    REPLACED_TABLES = ("ref_countries", "gold_orders_by_date", "full_order_info_gold", "delivered_orders_gold", "cancelled_orders_gold")
+
     def __init__(self, spark: SparkSession, landing_root: str, store: TableStore, strict: bool = False,
                  schemas: dict | None = None):
         self.spark = spark

@@ -128,3 +128,27 @@ def test_targets_survive_other_settings_and_replays(spark, tmp_path):
     rejected = spark.table("cdc_test.cdc_rejected_events").collect()
     expected = [row for i in range(4) for row in chunks[i] if row[0] is None or row[5] is None]
     assert sorted(row.reason for row in rejected) == sorted("missing_key" if row[0] is None else "missing_sequence" for row in expected)
+
+
+def test_few_changes_leave_a_long_history_alone(spark, tmp_path):
+    """Events made up for the test; customer 1 has a third of them."""
+    session = spark.newSession()
+    for name, value in {"spark.sql.shuffle.partitions": "6", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                        "spark.sql.autoBroadcastJoinThreshold": "-1"}.items():      # as if the tables were large
+        session.conf.set(name, value)
+    store = TableStore(session, str(tmp_path), "long_history")
+    applier = ChangeApplier(session, store, ChangeSpec(sequence_bucket=50))
+    past = [(1 if i % 3 == 0 else i, f"n{i}", "PT", None, "DELETE" if i % 11 == 0 else "UPDATE", 2 * i, "f") for i in range(1, 3000)]
+    applier(session.createDataFrame(past, SCHEMA), 0)
+    assert applier.merge()
+    stored = session.read.parquet(store.sources("customers_history")[0][0])
+    assert stored.where("customer_id = 1").select("_metadata.file_path").distinct().count() > 1
+    news = [(1 if i % 2 else 7 * i, None, "NO", f"e{i}", "UPDATE" if i % 5 else "DELETE", 301 * i, "g") for i in range(1, 21)]
+    before = store.version_details("customers_history"), set(store.files.names(store.path("customers_change_log")))
+    applier(session.createDataFrame(news, SCHEMA), 1)
+    assert not applier.merge() and store.version_details("customers_history") == before[0]
+    assert set(store.files.names(store.path("customers_change_log"))) - before[1] == {"_part=1"}
+    current, history = brute_force(past + news)
+    assert as_set(applier.read_current()) == current and as_set(applier.read_history()) == history
+    assert applier.merge(share=0)
+    assert as_set(applier.read_current()) == current and as_set(applier.read_history()) == history

@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stratum import datasets
 from stratum.sources.tables import PART, TableStore
 from stratum.streaming.jobs import append_to_table, table_stream
 from tests import scenario
-from tests.conftest import normalized
+from tests.conftest import data_dir, normalized
 
 
 @pytest.fixture
@@ -39,6 +40,22 @@ def test_replaced_tables_need_no_success_markers(spark, store, without_markers):
     assert values(store.read("numbers")) == [3, 4]
 
 
+def test_earlier_versions_can_be_restored(spark, store):
+    for last in (3, 5):
+        store.overwrite(spark.range(last), "numbers")
+        store.overwrite(spark.range(last).select(F.col("id").cast("string").alias("name")), "names")
+    with pytest.raises(ValueError, match="numbers has no version 9"):
+        store.restore({"names": 1, "numbers": 9})
+    assert store.read("names").count() == store.read("numbers").count() == 5
+    for number, count in ((1, 3), (2, 5)):
+        store.restore({"names": number, "numbers": number})
+        assert values(store.read("numbers")) == values(spark.table(f"{store.database}.numbers")) == list(range(count))
+        assert spark.table(f"{store.database}.names").count() == count
+    store.restore({"names": 1})
+    store.overwrite(store.read("names").limit(1), "names")
+    assert store.version_details("names") == {"version": 3} and store.read("names").count() == 1
+
+
 def test_a_record_cut_short_does_not_count(spark, store):
     store.overwrite(spark.range(3), "numbers")
     store.files.write_text(f"{store.commits.folder}/00000099.json", '{"numbers": {"vers')
@@ -117,3 +134,9 @@ def test_a_rebuild_shows_the_current_lookup(spark, tmp_path):
     assert (after["orders_bronze"], after["orders_silver"], after["customers_cdc_bronze"]) == (8, 7, 8)
     with pytest.raises(ValueError, match="no streaming tables: gold_orders_by_date"):
         house.rebuild(["gold_orders_by_date"])
+
+
+def test_merging_after_refreshes_changes_no_row(spark):
+    found = datasets.stored_file_compaction(spark, data_dir("sf0.001"), refreshes=2).collect()
+    assert len(found) == 8 and {(row.files_after, row.changed_rows) for row in found} == {(1, 0)}
+    assert all(row.files_before > 1 for row in found)
