@@ -24,6 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ROUNDS = 8
+_BLOCK_PARTS = 128
 Parts = list[tuple[str, Sequence[str]]]
 
 _SHORTEST_ACCOUNT = 15
@@ -119,8 +120,8 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What to look for, in this order at each place; how to take it apart; when it is valid.
 KINDS: dict[str, tuple[str, Callable[[str], Parts], Callable[[str], bool]]] = {
     "email": (r"(?<![\w.%+-])(?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)", _email, _always),
-    "secret": (r"(?:(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?[\"']?(?=[^\s\"']*\d)|\b(?=AKIA[A-Z0-9]{16}\b))"
-               r"(?P<secret>[^\s\"']{6,})", _secret, _always),
+    "secret": (r"(?:(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?[\"']?|\b(?=AKIA[A-Z0-9]{16}\b))"
+               r"(?P<secret>[^\s\"']{6})", _secret, _always),
     "account": (r"\b(?P<account>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
                 lambda v: _with_fixed(v[:2], v), _is_account),
     "phone": (r"(?<![\w+])(?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\b\d{3}[.-])\d{3}[ .-]?\d{4}"
@@ -132,6 +133,8 @@ KINDS: dict[str, tuple[str, Callable[[str], Parts], Callable[[str], bool]]] = {
              _characters, _checks_out),
 }
 _FIND = re.compile("|".join(pattern for pattern, _, _ in KINDS.values()))
+#: What a secret begins with is found by ``KINDS``; it goes on as long as this.
+_STRETCH, _TO_LAST_DIGIT = re.compile(r"[^\s\"']*"), re.compile(r".*\d", re.DOTALL)
 
 
 class Permutation:
@@ -163,15 +166,12 @@ class Permutation:
         return self._walk(value, range(_ROUNDS - 1, -1, -1))
 
 
-@lru_cache(maxsize=10_000)
-def pseudonym(value: str, kind: str, key: str) -> str:
-    """Another valid value of the same format.  A value that is the only one of its format stays."""
-    _, take_apart, valid = KINDS[kind]
-    parts = take_apart(value)
+def _another(parts: Parts, purpose: str, key: str, valid: Callable[[str], bool]) -> str:
+    """Another valid value with the same pools, or the same if it is the only one."""
     number = 0
     for part, pool in parts:
         number = number * len(pool) + pool.index(part)
-    permutation = Permutation(key, kind, prod(len(pool) for _, pool in parts))
+    permutation = Permutation(key, purpose, prod(len(pool) for _, pool in parts))
     # All values stand in a secret order, and each is replaced by the next valid one.
     place = permutation.forward(number)
     while True:
@@ -184,6 +184,18 @@ def pseudonym(value: str, kind: str, key: str) -> str:
             return new
 
 
+@lru_cache(maxsize=10_000)
+def pseudonym(value: str, kind: str, key: str) -> str:
+    """Another valid value of the same format.  A value that is the only one of its format stays.
+
+    Long secrets and names are replaced in blocks, each with a permutation of its own.
+    """
+    _, take_apart, valid = KINDS[kind]
+    parts = take_apart(value)
+    blocks = range(0, len(parts), _BLOCK_PARTS)
+    return "".join(_another(parts[i:i + _BLOCK_PARTS], f"{kind}/{i}" if i else kind, key, valid) for i in blocks)
+
+
 def _valid_start(value: str, kind: str) -> str:
     """The value if it is valid, or the account that it starts with: words in capitals after one look like more of it."""
     while value and not KINDS[kind][2](value):
@@ -193,18 +205,39 @@ def _valid_start(value: str, kind: str) -> str:
     return value
 
 
+class _Stretches:
+    """The unbroken stretches of a text that follow words such as ``password=``; each is looked at once."""
+
+    def __init__(self, text: str):
+        self.text, self.end, self.last_digit = text, 0, 0
+
+    def secret(self, start: int, needs_digit: bool) -> str:
+        """The rest of the stretch from ``start``; nothing if it needs a digit and has none."""
+        if start >= self.end:
+            self.end = _STRETCH.match(self.text, start).end()
+            digits = _TO_LAST_DIGIT.match(self.text, start, self.end)
+            self.last_digit = digits.end() if digits else start
+        return "" if needs_digit and start >= self.last_digit else self.text[start:self.end]
+
+
 def _replace_values(text: str, key: str) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kinds of the values replaced."""
-    out, kinds, done = [], [], 0
-    while match := _FIND.search(text, done):
+    out, kinds, done, at, stretches = [], [], 0, 0, _Stretches(text)
+    while match := _FIND.search(text, at):
         kind = next(k for k in KINDS if match[k] is not None)
-        value = _valid_start(match[kind], kind)
+        start, value = match.span(kind)[0], match[kind]
+        if kind == "secret":
+            value = stretches.secret(start, needs_digit=match.start() < start)
+            if not value:
+                at = match.start() + 1
+                continue
+        value = _valid_start(value, kind)
+        at = start + len(value) if value else match.end()
         new = value and pseudonym(value, kind, key)
         if new != value:
             kinds.append(kind)
-        end = match.start(kind) + len(value) if value else match.end()
-        out += [text[done:match.start(kind)], new] if value else [text[done:end]]
-        done = end
+            out += [text[done:start], new]
+            done = at
     return "".join([*out, text[done:]]), kinds
 
 
