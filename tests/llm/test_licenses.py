@@ -36,3 +36,24 @@ def test_a_licence_without_a_template_is_not_taken_for_another(spark):
 def test_no_files_and_no_licences(spark):
     assert scan(spark, []) == []
     assert scan(spark, [("a.txt", "hello"), ("a.txt", "hello")]) == [(None, None, None)] * 2
+
+
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\nLicense as "
+           "published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.")
+    bsd = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+           "1. Redistributions of source code must retain the above copyright notice.",
+           "2. Redistributions in binary form must reproduce the above copyright notice.",
+           "3. Neither the name of the holder nor the names of its contributors may be used to endorse products."]
+    creative = "This work is licensed under a Creative Commons {} International License."
+    expected = {
+        gnu.format("Lesser", "2.1"): "LGPL-2.1", gnu.format("Lesser", "3"): "LGPL-3.0", gnu.format("Library", "2"): None,
+        gnu.format("Affero", "3"): "AGPL-3.0", gnu.format("", "2"): "GPL-2.0", gnu.format("", "3"): "GPL-3.0",
+        "\n\n".join(bsd[:3]): "BSD-2-Clause", "\n\n".join(bsd): "BSD-3-Clause", bsd[0]: None,
+        creative.format("Attribution-NoDerivatives 4.0"): "CC-BY-ND-4.0", creative.format("Attribution 2.5"): None,
+        creative.format("Attribution-NonCommercial-ShareAlike 4.0"): "CC-BY-NC-SA-4.0", "Licensed under CC BY 3.0": "CC-BY-3.0",
+        "# SPDX-License-Identifier: MIT": "MIT", "/* SPDX-License-Identifier: GPL-2.0-only OR MIT */": "GPL-2.0 OR MIT"}
+    rows = [*expected, *(text(40, i) for i in range(80))]
+    found = scan(spark, [(f"d{i}/f.c", row) for i, row in enumerate(rows)])
+    assert {row: licence for row, (licence, *_) in zip(expected, found)} == expected
+    assert all(licence is None for licence, *_ in found[len(expected):])
