@@ -3,9 +3,8 @@
 A plain ``lead`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task; one key holding a third of the data would then sit in one task.  Here
 rows are windowed per (key, bucket) instead, where the bucket is a coarse
-ordering value (a sequence range or a time slot).  The successor of the last
-row of a bucket is the first row of the key's next non-empty bucket, found
-with a second, much smaller window over one row per (key, bucket).
+ordering value (a sequence range or a time slot).  Only the last row of each
+bucket then looks further, at the first row of the key's next non-empty bucket.
 """
 
 from __future__ import annotations
@@ -21,15 +20,14 @@ def with_successor(df: DataFrame, keys: list[str], order: Column, bucket: Column
     ``order`` must be distinct within a key, and ``bucket`` must be a
     non-decreasing function of ``order``.
     """
-    staged = df.withColumn("_ord", order).withColumn("_bkt", bucket)
     within = Window.partitionBy(*keys, "_bkt").orderBy("_ord")
-    staged = staged.withColumn("_next_in", F.lead("_ord").over(within))
-    firsts = staged.groupBy(*keys, "_bkt").agg(F.min("_ord").alias("_first"))
+    paired = (df.withColumn("_ord", order).withColumn("_bkt", bucket)
+              .withColumns({out: F.lead("_ord").over(within), "_first": F.min("_ord").over(within)}))
+    # Both parts need the same columns, so Spark computes and shuffles the input once for the two of them.
+    inside = paired.filter(F.col(out).isNotNull())
     across = Window.partitionBy(*keys).orderBy("_bkt")
-    firsts = firsts.select(*keys, "_bkt", F.lead("_first").over(across).alias("_next_bkt"))
-    joined = staged.join(firsts, on=[*keys, "_bkt"], how="left")
-    return (joined.withColumn(out, F.coalesce("_next_in", "_next_bkt"))
-            .drop("_ord", "_bkt", "_next_in", "_next_bkt"))
+    last = paired.filter(F.col(out).isNull()).withColumn(out, F.lead("_first").over(across))
+    return inside.unionByName(last).drop("_ord", "_bkt", "_first")
 
 
 def max_before(df: DataFrame, keys: list[str], order: str, value: str, bucket: Column,

@@ -90,16 +90,13 @@ def status_transitions(status: DataFrame, bucket_seconds: int = 3600) -> DataFra
     """
     timed = status.filter(F.col("status").isNotNull() & F.col("status_timestamp").isNotNull())
     points = timed.groupBy("order_id", "status_timestamp", "status").agg(F.count(F.lit(1)).alias("n"))
-    self_pairs = (points.filter(F.col("n") > 1)
-                  .select("order_id", F.col("status").alias("from_status"), F.col("status").alias("to_status"),
-                          (F.col("n") - 1).alias("pairs")))
     order = F.struct(F.col("status_timestamp").alias("t"), F.col("status").alias("s"))
     bucket = F.floor(F.unix_seconds("status_timestamp") / F.lit(bucket_seconds))
     nexts = with_successor(points, ["order_id"], order, bucket, out="_next")
-    step_pairs = (nexts.filter(F.col("_next").isNotNull())
-                  .select("order_id", F.col("status").alias("from_status"), F.col("_next.s").alias("to_status"),
-                          F.lit(1).cast("bigint").alias("pairs")))
-    per_order = (self_pairs.unionByName(step_pairs)
+    steps = F.array(F.struct(F.col("status").alias("to_status"), (F.col("n") - 1).alias("pairs")),
+                    F.struct(F.col("_next.s").alias("to_status"), F.lit(1).cast("bigint").alias("pairs")))
+    pairs = nexts.select("order_id", F.col("status").alias("from_status"), F.inline(steps))
+    per_order = (pairs.filter((F.col("pairs") > 0) & F.col("to_status").isNotNull())
                  .groupBy("from_status", "to_status", "order_id").agg(F.sum("pairs").alias("pairs")))
     return per_order.groupBy("from_status", "to_status").agg(
         F.sum("pairs").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("orders"))

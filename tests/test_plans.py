@@ -54,3 +54,9 @@ def test_successor_windows_partition_by_key_and_bucket(spark, folder):
 def test_type2_history_has_no_cartesian_product(spark, folder):
     p = plan(datasets.customers_scd2(spark, folder))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_type2_history_reads_the_change_log_once(spark, folder):
+    history = datasets.customers_scd2(spark, folder)
+    history.collect()      # a shuffle that both parts need is found to be the same while the query runs
+    assert plan(history).split("== Initial Plan ==")[0].count("FileScan") == 1
