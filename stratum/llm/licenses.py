@@ -128,10 +128,12 @@ def _candidate_words(files: DataFrame, hint: str) -> DataFrame:
     """How often each word occurs in every line and paragraph that matches ``hint``, and what it has ``said`` of its terms."""
     candidates = files.where(F.col("id").isNotNull() & F.col("text").rlike(hint))
     pieces = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n")))
-    passages = candidates.select("id", _present(F.col("text"), CLAUSES).alias("clauses"), F.posexplode(pieces).alias("passage", "text"))
-    passages = passages.where(F.col("text").rlike(hint))
+    # Columns made before rows multiply are computed once per text or passage, not for each row.
+    candidates = candidates.select("id", _present(F.col("text"), CLAUSES).alias("clauses"), pieces.alias("pieces"))
+    passages = candidates.select("id", "clauses", F.posexplode("pieces").alias("passage", "text")).where(F.col("text").rlike(hint))
     agreed = F.struct(_present(F.col("text"), TERMS).alias("terms"), F.regexp_extract("text", _VERSION, 1).alias("version"), "clauses")
-    words = passages.select("id", "passage", agreed.alias("said"), F.explode(_words(F.col("text"))).alias("word"))
+    words = passages.select("id", "passage", agreed.alias("said"), _words(F.col("text")).alias("words"))
+    words = words.select("id", "passage", "said", F.explode("words").alias("word"))
     return words.groupBy("id", "passage", "said", "word").count()
 
 
