@@ -26,8 +26,8 @@ from stratum.streaming.jobs import run_available
 CURRENT_COLUMNS = "customer_id bigint, name string, country string, email string"
 HISTORY_COLUMNS = f"{CURRENT_COLUMNS}, valid_from bigint, valid_to bigint"
 REJECTED_COLUMNS = f"{CURRENT_COLUMNS}, operation string, sequence bigint, source_file string, reason string"
-#: New events are merged into the stored history when they are more than this share of it.
-MERGE_SHARE = 0.1
+#: New events are merged into the stored history when they are more than this share of it, and more than a few.
+MERGE_SHARE, MERGE_LEAST = 0.1, 10_000
 
 LOG, HISTORY, REJECTED, FLOW = "customers_change_log", "customers_history", "customers_rejected_log", "customers_cdc_flow"
 
@@ -91,13 +91,13 @@ class ChangeApplier:
         return MERGED_HISTORY.format(stored=stored[0] if stored else nothing, new=new, key=spec.key, sequence=spec.sequence,
                                      range=spec.sequence_bucket, payload=payload, images=", ".join(f"image.{c}" for c in spec.payload))
 
-    def merge(self, share: float = MERGE_SHARE) -> bool:
-        """Write the merged history if the events it lacks are more than ``share`` of its rows; says whether it did."""
+    def merge(self, share: float = MERGE_SHARE, least: int = MERGE_LEAST) -> bool:
+        """Write the merged history if it lacks more than ``least`` events and ``share`` of its rows; says whether it did."""
         through, last = self._merged_events(), self.store.next_part(LOG) - 1
         if last <= through or self.store.is_rebuilding(HISTORY):
             return False
         new = self.spark.read.parquet(self.store.path(LOG)).filter(F.col(PART) > through).count()
-        if new <= share * self.store.version_details(HISTORY).get("rows", 0):
+        if new <= max(least, share * self.store.version_details(HISTORY).get("rows", 0)):
             return False
         merged, counted = self.spark.sql(self._history()), Observation()
         merged = merged.observe(counted, F.count(F.lit(1)).alias("rows"))

@@ -120,7 +120,7 @@ def test_targets_survive_other_settings_and_replays(spark, tmp_path):
         applier = ChangeApplier(session, TableStore(session, str(tmp_path), "cdc_test"))
         batch = i if i < 4 else 1
         applier(session.createDataFrame(chunks[batch], SCHEMA), batch)
-        assert i != 1 or applier.merge()      # later batches, one of them late, add to a stored history
+        assert i != 1 or applier.merge(least=0)      # later batches, one of them late, add to a stored history
     current, history = brute_force(EVENTS)
     applier.publish()
     assert as_set(spark.table("cdc_test.customers_scd1")) == current == as_set(applier.read_current())
@@ -140,15 +140,15 @@ def test_few_changes_leave_a_long_history_alone(spark, tmp_path):
     applier = ChangeApplier(session, store, ChangeSpec(sequence_bucket=50))
     past = [(1 if i % 3 == 0 else i, f"n{i}", "PT", None, "DELETE" if i % 11 == 0 else "UPDATE", 2 * i, "f") for i in range(1, 3000)]
     applier(session.createDataFrame(past, SCHEMA), 0)
-    assert applier.merge()
+    assert applier.merge(least=0)
     stored = session.read.parquet(store.sources("customers_history")[0][0])
     assert stored.where("customer_id = 1").select("_metadata.file_path").distinct().count() > 1
     news = [(1 if i % 2 else 7 * i, None, "NO", f"e{i}", "UPDATE" if i % 5 else "DELETE", 301 * i, "g") for i in range(1, 21)]
     before = store.version_details("customers_history"), set(store.files.names(store.path("customers_change_log")))
     applier(session.createDataFrame(news, SCHEMA), 1)
-    assert not applier.merge() and store.version_details("customers_history") == before[0]
+    assert not applier.merge(least=0) and store.version_details("customers_history") == before[0]
     assert set(store.files.names(store.path("customers_change_log"))) - before[1] == {"_part=1"}
     current, history = brute_force(past + news)
     assert as_set(applier.read_current()) == current and as_set(applier.read_history()) == history
-    assert applier.merge(share=0)
+    assert applier.merge(share=0, least=0)
     assert as_set(applier.read_current()) == current and as_set(applier.read_history()) == history
