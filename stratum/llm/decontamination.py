@@ -2,8 +2,11 @@
 
 Both sides keep, of every ``window`` consecutive word k-grams, the one with the smallest hash.  Two texts that share
 ``k + window - 1`` consecutive words share such a window, so they keep the same k-gram of it: joining the kept
-k-grams finds every passage of that length.  Each match is then extended word by word to both sides, and only
-passages of the full length count.
+k-grams finds every passage of that length.  Each match is then extended to the passages around it, and only those
+that the benchmark has count.
+
+A passage that many items share, such as a common instruction, is indexed once, and so is each list of items that share
+one: the time a document takes doesn't grow with the number of comparisons that shared text would otherwise cost.
 
 The benchmark's fingerprints go to every task, a bounded block of items at a time, so documents are never shuffled
 and a passage that a third of them share costs no more than any other.
@@ -11,6 +14,7 @@ and a passage that a third of them share costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,13 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.llm.words import LOWER, Words, byte_set, find_words, gram_codes, text_blocks, text_bytes
+from stratum.llm.words import LOWER, Words, byte_set, find_words, gram_codes, spread, text_blocks, text_bytes
 
 PASSAGE_WORDS = 13
 GRAM_WORDS = 7
 #: Characters of benchmark text whose fingerprints one task holds at a time.
 BLOCK_CHARS = 20_000_000
-_PAIRS_AT_ONCE = 1 << 20
 
 #: Letters, digits and everything beyond ASCII.
 WORD_BYTES = byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
@@ -32,20 +35,23 @@ WORD_BYTES = byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128,
 _RESULT = "n_words long, n_hit long, spans array<struct<first:long, last:long>>, items array<string>"
 
 
-class _Grams(NamedTuple):
-    """k-grams of one length, sorted by code, and the benchmark word each starts at."""
+class _Passages(NamedTuple):
+    """The different passages of one length, sorted by code."""
 
-    words: int
-    passage: int
+    gram: int  # words of a k-gram
+    length: int  # words of a passage
+    kept: np.ndarray  # codes of the k-grams that winnowing keeps, sorted
     code: np.ndarray
-    at: np.ndarray
+    start: np.ndarray  # a benchmark word at which the passage starts
+    owners: np.ndarray  # the number of the list of items that have it
+    lists: np.ndarray  # where each list starts in ``items``, and where the last one ends
+    items: np.ndarray
 
 
 class _Benchmark(NamedTuple):
     ids: pa.Array
-    item: np.ndarray  # of each benchmark word
-    code: np.ndarray
-    grams: list[_Grams]
+    code: np.ndarray  # of each word
+    passages: list[_Passages]
 
 
 def _words(texts: pa.Array) -> Words:
@@ -70,63 +76,63 @@ def _winnow(words: Words, gram: int, passage: int) -> tuple[np.ndarray, np.ndarr
     return codes[places], places
 
 
-def _index(ids: list[str], texts: list[str], passage: int, gram: int) -> _Benchmark:
+def _ranges(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` consecutive numbers from each ``start``, one range after the other."""
+    return np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+
+
+def _find(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Where each code stands in a sorted table that isn't empty; -1 if it doesn't."""
+    at = np.searchsorted(table, codes)
+    at[at == len(table)] = -1
+    return np.where(table[at] == codes, at, -1)
+
+
+def _passages(words: Words, chosen: np.ndarray, named: np.ndarray, length: int, gram: int) -> _Passages:
+    """Index the passages of the ``chosen`` items; only ``named`` ones appear in the lists of items."""
+    kept, places = _winnow(words, gram, length)
+    codes, whole = gram_codes(words, length)
+    start = np.flatnonzero(whole & chosen[words.text[:len(codes)]])
+    code, first, passage = np.unique(codes[start], return_index=True, return_inverse=True)
+    item = words.text[start]
+    pairs = np.unique((passage * len(named) + item)[named[item]])
+    passage, item = pairs // len(named), pairs % len(named)
+    bounds = np.searchsorted(passage, np.arange(len(code) + 1))
+    # Passages with the same items have the same sum of item codes.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread(item.astype(np.uint64) + np.uint64(1)), dtype=np.uint64)])
+    _, example, owners = np.unique(sums[bounds[1:]] - sums[bounds[:-1]], return_index=True, return_inverse=True)
+    sizes = np.diff(bounds)[example]
+    return _Passages(gram, length, np.unique(kept[chosen[words.text[places]]]), code, start[first].astype(np.int32), owners.astype(np.int32),
+                     np.concatenate([[0], np.cumsum(sizes)]), item[_ranges(bounds[example], sizes)].astype(np.int32))
+
+
+def _index(ids: list[str | None], texts: list[str], passage: int, gram: int) -> _Benchmark:
     words = _words(pa.array(texts, pa.string()))
-    sizes = np.bincount(words.text, minlength=len(texts))
-    grams = []
-    for size in np.unique(np.minimum(sizes[sizes > 0], passage)).tolist():
-        # An item shorter than a passage counts as a whole.
-        short = size < passage
-        codes, at = _winnow(words, size if short else gram, size)
-        own = sizes[words.text[at]] == size if short else sizes[words.text[at]] >= passage
-        codes, at = codes[own], at[own]
-        order = np.argsort(codes, kind="stable")
-        grams.append(_Grams(size if short else gram, size, codes[order], at[order]))
-    return _Benchmark(pa.array(ids, pa.string()), words.text, words.code, grams)
-
-
-def _same(words: Words, benchmark: _Benchmark, at: np.ndarray, to: np.ndarray, step: int) -> np.ndarray:
-    """Whether the words ``step`` places from ``at`` and ``to`` are equal and still within text and item."""
-    a, b = at + step, to + step
-    inside = (a >= 0) & (b >= 0) & (a < len(words.code)) & (b < len(benchmark.code))
-    a, b = np.where(inside, a, 0), np.where(inside, b, 0)
-    return (inside & (words.text[a] == words.text[at]) & (benchmark.item[b] == benchmark.item[to])
-            & (words.code[a] == benchmark.code[b]))
-
-
-def _extend(words: Words, benchmark: _Benchmark, grams: _Grams, at: np.ndarray, to: np.ndarray):
-    """First and last word of each match within a passage's reach, and whether it is a whole passage."""
-    reach = grams.passage - grams.words
-    alike = np.ones(len(at), dtype=bool)
-    for i in range(grams.words):
-        alike &= _same(words, benchmark, at, to, i)
-    first, last = at.copy(), at + grams.words - 1
-    for end, sign in ((first, -1), (last, 1)):
-        goes_on = alike.copy()
-        for i in range(1, reach + 1):
-            goes_on &= _same(words, benchmark, at, to, -i if sign < 0 else grams.words - 1 + i)
-            end += sign * goes_on
-    return first, last, alike & (last - first + 1 >= grams.passage)
-
-
-def _matches(words: Words, benchmark: _Benchmark):
-    """Spans of document words that occur in benchmark items, with the item."""
-    for grams in benchmark.grams:
-        codes, places = _winnow(words, grams.words, grams.passage)
-        low = np.searchsorted(grams.code, codes, side="left")
-        known = low < len(grams.code)
-        known[known] = grams.code[low[known]] == codes[known]
-        codes, places, low = codes[known], places[known], low[known]
-        count = np.searchsorted(grams.code, codes, side="right") - low
-        done = 0
-        while done < len(places):
-            upto = done + max(1, int(np.searchsorted(np.cumsum(count[done:]), _PAIRS_AT_ONCE)))
-            n = count[done:upto]
-            at = np.repeat(places[done:upto], n)
-            to = grams.at[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low[done:upto], n)]
-            first, last, whole = _extend(words, benchmark, grams, at, to)
-            yield first[whole], last[whole], benchmark.item[to[whole]]
-            done = upto
+    # An item shorter than a passage counts as a whole.
+    lengths = np.minimum(np.bincount(words.text, minlength=len(texts)), passage)
+    named = np.array([name is not None for name in ids], dtype=bool)
+    return _Benchmark(pa.array(ids, pa.string()), words.code, [
+        _passages(words, lengths == length, named, length, min(length, gram) if length == passage else length)
+        for length in np.unique(lengths[lengths > 0]).tolist()])
+
+
+def _matches(words: Words, benchmark: _Benchmark) -> Iterator[tuple[np.ndarray, np.ndarray, _Passages]]:
+    """First words of the benchmark passages in a block of texts, and the number of each one's list of items."""
+    for known in benchmark.passages:
+        codes, places = _winnow(words, known.gram, known.length)
+        places = places[_find(known.kept, codes) >= 0]
+        if not len(places):
+            continue
+        codes, whole = gram_codes(words, known.length)
+        first = np.unique(places[:, None] - np.arange(known.length - known.gram + 1))
+        first = first[(first >= 0) & (first < len(codes))]
+        first = first[whole[first]]
+        found = _find(known.code, codes[first])
+        first, found = first[found >= 0], found[found >= 0]
+        alike = np.ones(len(first), dtype=bool)
+        for i in range(known.length):
+            alike &= words.code[first + i] == benchmark.code[known.start[found] + i]
+        yield first[alike], known.owners[found[alike]], known
 
 
 def _scan_block(texts: pa.Array, earlier: pa.Array, benchmark: _Benchmark) -> pa.Array:
@@ -135,10 +141,12 @@ def _scan_block(texts: pa.Array, earlier: pa.Array, benchmark: _Benchmark) -> pa
     first_word = np.concatenate([[0], np.cumsum(n_words)])
     edges = np.zeros(len(words.code) + 1, dtype=np.int64)
     found = [np.empty((0, 2), dtype=np.int64)]
-    for first, last, item in _matches(words, benchmark):
-        np.add.at(edges, first, 1)
-        np.add.at(edges, last + 1, -1)
-        found.append(np.unique(np.stack([words.text[first], item], axis=1), axis=0))
+    for first, owners, known in _matches(words, benchmark):
+        edges[first] += 1
+        edges[first + known.length] -= 1
+        text, owners = np.unique(np.stack([words.text[first], owners]), axis=1)
+        sizes = np.diff(known.lists)[owners]
+        found.append(np.stack([np.repeat(text, sizes), known.items[_ranges(known.lists[owners], sizes)]], axis=1))
     for text, spans in enumerate(earlier.to_pylist()):
         for span in spans or ():
             edges[first_word[text] + span["first"]] += 1
@@ -150,7 +158,8 @@ def _scan_block(texts: pa.Array, earlier: pa.Array, benchmark: _Benchmark) -> pa
     text = words.text[first]
     spans = pa.StructArray.from_arrays(
         [pa.array(first - first_word[text]), pa.array(last - first_word[text])], names=["first", "last"])
-    pairs = np.unique(np.concatenate(found), axis=0)
+    pairs = np.unique(np.concatenate(found) @ [len(benchmark.ids), 1])
+    owner, item = pairs // max(1, len(benchmark.ids)), pairs % max(1, len(benchmark.ids))
 
     def lists(owner: np.ndarray, values: pa.Array) -> pa.Array:
         ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))])
@@ -158,7 +167,7 @@ def _scan_block(texts: pa.Array, earlier: pa.Array, benchmark: _Benchmark) -> pa
 
     n_hit = np.bincount(words.text[hit], minlength=len(texts))
     return pa.StructArray.from_arrays(
-        [pa.array(n_words), pa.array(n_hit), lists(text, spans), lists(pairs[:, 0], benchmark.ids.take(pa.array(pairs[:, 1])))],
+        [pa.array(n_words), pa.array(n_hit), lists(text, spans), lists(owner, benchmark.ids.take(pa.array(item)))],
         names=["n_words", "n_hit", "spans", "items"])
 
 
@@ -189,8 +198,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, text: str
     of the items with a passage in the text.  A passage is ``passage_words`` consecutive words of an item, or the whole
     of a shorter item.  Words are runs of letters, digits and non-ASCII characters, ignoring the case of A-Z.
 
-    Rows of ``documents`` stay as they are, repeated ones included; an existing column ``into`` is replaced.  A null or wordless text has no words and no hits; a
-    null or wordless item has no passages; without items nothing is hit.
+    Rows of ``documents`` stay as they are, repeated ones included; an existing column ``into`` is replaced.  A null or
+    wordless text has no words and no hits; a null or wordless item has no passages; without items nothing is hit.  The
+    passages of an item without an id are hits like others, but ``items`` can't name it.
 
     Benchmarks of over ``block_chars`` characters are searched in several passes, written to the checkpoint folder in
     between, so that tasks hold a bounded block of fingerprints.
@@ -198,12 +208,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, text: str
     if not 1 <= gram_words <= passage_words:
         raise ValueError("gram_words must lie between 1 and passage_words")
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where(
-        "id IS NOT NULL AND text IS NOT NULL")
+        "text IS NOT NULL")
     passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     spans, found = F.lit(None).cast("array<struct<first:long,last:long>>"), F.array().cast("array<string>")
     out, state = documents, into
     for number in range(passes):
-        block = items.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).collect()
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == number).collect()
         index = _index([row.id for row in block], [row.text for row in block], passage_words, gram_words)
         out = out.withColumn(state, F.struct(_scan(F.col(text), spans, index).alias("now"), found.alias("earlier")))
         out = out.withColumn(state, F.struct(
