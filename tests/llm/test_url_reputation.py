@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.llm.url_reputation import beta_below, judge_urls, matching_rule, url_host, url_path
+from stratum.llm.url_reputation import beta_below, judge_urls, matching_rule, registered_domain, url_host, url_path
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -45,6 +45,23 @@ def test_blocks_hosts_that_are_surely_bad(spark):
     assert blocked == {"bad.spam.com", *(f"h{i}.spam.com" for i in range(8)), "new.spam.com"}
 
 
+def test_finds_the_registered_domain(spark):
+    cases = [("www.a.com", "a.com", "com"), ("x.www.a.co.uk:8080", "a.co.uk", "co.uk"), ("co.uk", "co.uk", "co.uk"), ("a.com:80", "a.com", "com"),
+             ("me@a.org.", "a.org", "org"), ("10.0.0.1:81", "10.0.0.1", "10.0.0.1"), ("x.me.blogs.example", "me.blogs.example", "blogs.example"),
+             ("localhost", "localhost", "localhost"), ("", "", ""), ("taco.uk", "taco.uk", "uk"), ("a.xblogs.example", "xblogs.example", "example")]
+    hosts = spark.createDataFrame([case[:1] for case in cases], "host string")
+    assert [tuple(row) for row in hosts.select("host", *registered_domain(F.col("host"), ["blogs.example"])).collect()] == cases
+
+
+def test_bad_sites_of_a_country_suffix_do_not_block_their_neighbours(spark):
+    hosts = [("a.co.uk", 40), ("a.co.uk:8080", 40), *((f"h{i}.co.uk", 0) for i in range(30))]
+    pages = [(100 * i + j, f"http://{host}/{j}") for i, (host, _) in enumerate(hosts) for j in range(40)]
+    outcomes = [(page, page % 100 < hosts[page // 100][1]) for page, _ in pages]
+    pages += [(9000, "http://fresh.co.uk/"), (9001, "http://new.a.co.uk/")]
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(outcomes, "page_id long, bad boolean"), {})
+    assert {row.host for row in found.where("verdict = 'block'").collect()} == {"a.co.uk", "a.co.uk:8080", "new.a.co.uk"}
+
+
 def test_without_outcomes_only_rules_block(spark):
     pages = spark.createDataFrame([(1, "http://a.net/"), (2, "http://a.com/")], "page_id int, url string")
     none = spark.createDataFrame([], "page_id int, bad boolean")
