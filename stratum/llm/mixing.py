@@ -4,7 +4,8 @@ A document needn't belong to one domain: a classifier learned from labelled docu
 document then gets a rate, how often it is to be seen in training, such that the expected tokens of each domain (tokens
 times rate times share, over all documents) match the targets.  The rates minimise the squared gap by projected gradient
 steps.  A step moves each rate along the document's own shares and puts it back to the lowest rate allowed, so a rate
-depends only on those shares and on the few numbers per step that all documents have in common: no step stores rates.
+depends only on those shares and on the few numbers per step that all documents have in common.  The rates are stored
+every few steps, so that a step needn't repeat all that came before it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from stratum.llm.words import text_blocks
 MOST_EXAMPLES = 2_000
 #: The steps end when they change no domain's tokens by more than this share of all tokens.
 TOLERANCE = 1e-4
-MOST_STEPS = 200
+MOST_STEPS = 500
+STORED_STEPS = 20
+#: Steps that don't end are an error if a domain's tokens are then further from the target than this share of all tokens.
+LARGEST_GAP = 0.01
 _RIDGE = 1e-4
 
 
@@ -77,17 +81,28 @@ def memberships(text: Column, model: DomainModel) -> Column:
     return find.asNondeterministic()(text)
 
 
-def _rates(shares: np.ndarray, pulls: list[np.ndarray], lowest: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rates after the steps that ``pulls`` describe, and where the next step starts: a little ahead of them."""
-    now = ahead = np.full(len(shares), max(1.0, lowest))
-    for i, pull in enumerate(pulls):
-        before, now = now, np.maximum(lowest, ahead - shares @ pull)
-        ahead = now + (i + 1) / (i + 4) * (now - before)
-    return now, ahead
+class _Members(NamedTuple):
+    """Documents of a batch: their tokens, shares and rates, and where their next step starts: a little ahead of the rates."""
 
+    tokens: np.ndarray
+    shares: np.ndarray
+    rate: np.ndarray
+    ahead: np.ndarray
 
-def _columns(batch: pa.RecordBatch, domains: int) -> tuple[np.ndarray, np.ndarray]:
-    return batch["tokens"].to_numpy(), batch["shares"].flatten().to_numpy().reshape(-1, domains)
+    def after(self, pulls: list[np.ndarray], lowest: float, done: int = 0) -> _Members:
+        """After the steps that ``pulls`` describe, ``done`` steps after the first."""
+        rate, ahead = self.rate, self.ahead
+        for i, pull in enumerate(pulls, done):
+            before, rate = rate, np.maximum(lowest, ahead - self.shares @ pull)
+            ahead = rate + (i + 1) / (i + 4) * (rate - before)
+        return self._replace(rate=rate, ahead=ahead)
+
+
+_MEMBERS = "tokens double, shares array<double>, rate double, ahead double"
+
+
+def _members(batch: pa.RecordBatch, domains: int) -> _Members:
+    return _Members(batch["tokens"].to_numpy(), batch["shares"].flatten().to_numpy().reshape(-1, domains), batch["rate"].to_numpy(), batch["ahead"].to_numpy())
 
 
 def fit_rates(members: DataFrame, targets: np.ndarray, *, tokens: float | None = None, lowest: float = 0.0) -> list[np.ndarray]:
@@ -96,57 +111,79 @@ def fit_rates(members: DataFrame, targets: np.ndarray, *, tokens: float | None =
     ``targets`` are the domains' shares of ``tokens``, which by default are so many that no domain has to lose any.
     """
     size = len(targets)
+    members = members.select("tokens", "shares", *(F.lit(max(1.0, lowest)).alias(name) for name in ("rate", "ahead")))
 
     def total(measure) -> np.ndarray:
-        """Sums over all documents of the numbers that ``measure`` makes from tokens and shares."""
+        """Sums over all documents of the numbers that ``measure`` makes from a batch."""
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = [measure(*_columns(batch, size)) for batch in batches if batch.num_rows]
+            sums = [measure(_members(batch, size)) for batch in batches if batch.num_rows]
             if sums:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums[0]))), pa.array(np.sum(sums, axis=0))], names=["place", "value"])
 
         rows = members.mapInArrow(add, "place long, value double").groupBy("place").agg(F.sum("value")).collect()
         return np.array([value for _, value in sorted(rows)])
 
-    curve = total(lambda tokens, shares: (shares.T * tokens @ shares).ravel())
+    curve = total(lambda m: (m.shares.T * m.tokens @ m.shares).ravel())
     if not curve.sum():
         return []
     curve = curve.reshape(size, size)
     here, every = curve.sum(axis=0), curve.sum()
     wanted = targets / targets.sum()
     wanted = wanted * (tokens or (here[wanted > 0] / wanted[wanted > 0]).max()) / every
-    step, pulls, before = every / np.linalg.eigvalsh(curve)[-1], [], np.zeros(size)
-    while len(pulls) < MOST_STEPS:
-        sums = total(lambda tokens, shares: np.concatenate([tokens * r @ shares for r in _rates(shares, pulls, lowest)])) / every
-        now, ahead = sums[:size], sums[size:]
+    step, pulls, before, stored = every / np.linalg.eigvalsh(curve)[-1], [], np.zeros(size), 0
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            new = _members(batch, size).after(pulls[stored:], lowest, stored)
+            yield pa.RecordBatch.from_arrays([batch["tokens"], batch["shares"], pa.array(new.rate), pa.array(new.ahead)], names=batch.schema.names)
+
+    def sums(m: _Members) -> np.ndarray:
+        new = m.after(pulls[stored:], lowest, stored)
+        return np.concatenate([m.tokens * new.rate @ m.shares, m.tokens * new.ahead @ m.shares])
+
+    while True:
+        now, ahead = np.split(total(sums) / every, 2)
         if max(np.abs(now - before).max(), np.abs(ahead - now).max()) <= TOLERANCE:
+            return pulls
+        if len(pulls) == MOST_STEPS:
             break
         pulls.append(step * (ahead - wanted))
         before = now
+        if len(pulls) - stored == STORED_STEPS:
+            members, stored = saved(members.mapInArrow(store, _MEMBERS), "rates"), len(pulls)
+    if (gap := np.abs(now - wanted).max()) > LARGEST_GAP:
+        raise RuntimeError(f"after {MOST_STEPS} steps a domain's tokens are still {gap:.1%} of all tokens from the target")
     return pulls
 
 
 def mix_domains(documents: DataFrame, model: DomainModel, weights: dict[str, float] | None = None, *, doc_id: str = "doc_id",
-                text: str = "text", into: str = "mix", tokens: float | None = None,
-                lowest: float = 0.0) -> DataFrame:
+                text: str = "text", into: str = "mix", tokens: float | None = None, lowest: float = 0.0,
+                keep_text: bool = True) -> DataFrame:
     """Add the column ``into`` to every document: a struct of ``tokens``, ``shares`` by domain, ``rate``, and ``copies``.
 
-    ``weights`` are the domains' target shares, equal by default; all must be domains of the model.  ``copies`` is a whole number whose expected value is the
-    rate: the rate rounded up or down by a hash of the id.  Texts without words have no tokens and count for nothing, yet
-    get a rate like others.  An existing column ``into`` is replaced.
+    ``weights`` are the domains' target shares, equal by default; all must be domains of the model.  ``copies`` is a whole
+    number whose expected value is the rate: the rate rounded up or down by a hash of the id.  Texts without words have no
+    tokens and count for nothing, yet get a rate like others; repeated rows count as often as they are given.  An existing
+    column ``into`` is replaced.
+
+    Texts are read once: the documents are written with their shares, without the texts if ``keep_text`` is off.  Targets
+    that the steps fail to reach are an error.
     """
     if unknown := sorted(set(weights or ()) - set(model.domains)):
         raise ValueError(f"the model doesn't know the domains {', '.join(unknown)}")
     targets = np.array([1.0 if weights is None else weights.get(domain, 0.0) for domain in model.domains])
-    members = saved(documents.select(memberships(F.col(text), model).alias("m")).select("m.*"), "memberships")
-    pulls = fit_rates(members, targets, tokens=tokens, lowest=lowest)
+    out = documents.withColumn(into, memberships(F.col(text), model))
+    out = saved(out if keep_text else out.drop(text), "memberships")
+    pulls = fit_rates(out.select(f"{into}.*"), targets, tokens=tokens, lowest=lowest)
 
     @F.arrow_udf("double")
     def rate(shares: pa.Array) -> pa.Array:
-        return pa.array(_rates(shares.flatten().to_numpy().reshape(-1, len(targets)), pulls, lowest)[0])
+        start = np.full(len(shares), max(1.0, lowest))
+        own = shares.flatten().to_numpy().reshape(-1, len(targets))
+        return pa.array(_Members(start, own, start, start).after(pulls, lowest).rate)
 
     chance = F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / F.lit(float(1 << 30))
     names = F.array(*map(F.lit, model.domains))
-    out = documents.withColumn(into, memberships(F.col(text), model))
     mix = F.col(into)
     out = out.withColumn(into, F.struct(mix["tokens"].alias("tokens"), mix["shares"].alias("shares"), rate(mix["shares"]).alias("rate")))
     return out.withColumn(into, F.struct(

@@ -100,7 +100,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def domain_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is to be seen so that every language has equally many tokens."""
     documents = _table(spark, folder, "documents")
-    return mix_domains(documents.select("doc_id", "text"), learn_domains(documents)).select("doc_id", "mix.*")
+    return mix_domains(documents.select("doc_id", "text"), learn_domains(documents), keep_text=False).select("doc_id", "mix.*")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

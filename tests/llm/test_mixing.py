@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from stratum.llm import mixing
 from stratum.llm.mixing import fit_rates, learn_domains, mix_domains
 from tests.llm.texts import text
 
@@ -51,6 +52,21 @@ def test_a_target_for_an_unknown_domain_is_an_error(docs, model):
         mix_domains(docs, model, {"de": 0.5, "es": 0.5})
 
 
+def test_storing_rates_changes_nothing(docs, model, monkeypatch):
+    def rates():
+        return {r.doc_id: r.mix.rate for r in mix_domains(docs, model, keep_text=False).collect()}
+
+    expected = rates()
+    monkeypatch.setattr(mixing, "STORED_STEPS", 4)
+    assert rates() == pytest.approx(expected, abs=1e-9)
+
+
+def test_targets_out_of_reach_are_an_error(docs, model, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_STEPS", 2)
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        mix_domains(docs, model, {"fr": 1.0})
+
+
 def test_no_documents_and_no_labels(spark, docs, model):
     assert mix_domains(docs.limit(0), model).isEmpty()
     unlabelled = learn_domains(docs.where("lang IS NULL"))
