@@ -31,6 +31,12 @@ class SharedFiles:
         system, target = self._open(path)
         return [entry.getPath().getName() for entry in system.listStatus(target)] if system.exists(target) else []
 
+    def rename(self, path: str, name: str) -> None:
+        """Give a file another name in its folder."""
+        system, target = self._open(path)
+        if not system.rename(target, self._jvm.org.apache.hadoop.fs.Path(target.getParent(), name)):
+            raise OSError(f"{path} can't be renamed to {name}")
+
     def read_text(self, path: str) -> str:
         system, target = self._open(path)
         stream = system.open(target)
