@@ -7,6 +7,10 @@ records in segments.
 
 Of pages with equal payloads only one is stored; the others revisit it.
 
+Every record is a gzip member of its own, as the format recommends: tools can start reading at any record.  Spark's text
+files end each row with a separator.  A gzip member ends with the highest byte of its size, which is zero for records of
+under 16 MB, so that byte is the separator here.
+
 Archives are read as text that is split at the line that opens each record.  Where a payload itself has such a line, it
 is cut within it, so that no stored block does; other writers' archives with such a payload come back as damaged.
 """
@@ -15,15 +19,22 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
+import zlib
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.saved import saved
+from stratum.sources.files import SharedFiles
 
-CHUNK_CHARS = 32_768
+CHUNK_BYTES = 32_768
+_CHUNKS_AT_ONCE = 1024
+#: Longer header values, such as URLs, are cut, which keeps every record under 16 MB.
+LONGEST_VALUE = 500_000
 _OPENING = "WARC/1.1\r\n"
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -50,28 +61,65 @@ def _running_digest(number: Column, data: Column) -> Column:
     return F.arrow_udf(_carry_digest, "bytes long, digest string").asNondeterministic()(number, data)
 
 
-def _chunks(payload: Column, chunk_chars: int) -> Column:
-    """The payload in pieces of at most ``chunk_chars`` characters, cut within everything that looks like an opening."""
-    # The possessive quantifier (the final +) never backtracks, so long chunks need no deep stack.
-    pieces = F.split(F.coalesce(payload, F.lit("")), "(?<=W)(?=ARC/1[.]1)")
-    chunks = F.flatten(F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit(f"(?s).{{1,{chunk_chars}}}+"), F.lit(0))))
-    return F.when(F.size(chunks) == 0, F.array(F.lit(""))).otherwise(chunks)
+def _cuts(payload: memoryview, most: int) -> Iterator[int]:
+    """Where chunks of at most ``most`` bytes end: between characters, and within all that looks like an opening."""
+    start = 0
+    for stop in chain((found.start() + 1 for found in re.finditer(rb"WARC/1\.1", payload)), [len(payload)]):
+        while stop - start > most:
+            start += next((size for size in range(most, most - 4, -1) if payload[start + size] & 0xC0 != 0x80), most)
+            yield start
+        yield stop
+        start = stop
+
+
+def _chunks(payloads: pa.Array, chunk_bytes: int) -> Iterator[tuple[int, int, bool, bytes, int, str]]:
+    """The payload's place in the batch, the chunk's number, whether it is the last, its data, and size and digest up to it."""
+    for row, value in enumerate(payloads):
+        payload = memoryview(value.as_buffer() if value.is_valid else b"")
+        start, digest = 0, hashlib.sha1()
+        for number, end in enumerate(_cuts(payload, chunk_bytes)):
+            data = bytes(payload[start:end])
+            digest.update(data)
+            yield row, number, end == len(payload), data, end, base64.b32encode(digest.digest()).decode()
+            start = end
 
 
 def chunk_table(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html",
-                chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``record``, ``page_id``, ``url``, ``chunk``, ``last``, ``data``, and ``bytes`` and ``digest`` up to that chunk."""
+                chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """``record``, ``page_id``, ``url``, ``chunk``, ``last``, ``data``, and ``bytes`` and ``digest`` up to that chunk.
+
+    Chunks are handed on a bounded number at a time, so a payload is never held in pieces beside the page itself.
+    """
+    if chunk_bytes < 4:
+        raise ValueError("a chunk must have room for a character of four bytes")
+    types = {"chunk": pa.int32(), "last": pa.bool_(), "data": pa.binary(), "bytes": pa.int64(), "digest": pa.string()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = _chunks(batch["html"], chunk_bytes)
+            while some := list(islice(chunks, _CHUNKS_AT_ONCE)):
+                rows, *values = zip(*some)
+                page = [batch[name].take(pa.array(rows)) for name in ("record", "page_id", "url")]
+                yield pa.RecordBatch.from_arrays([*page, *map(pa.array, values, types.values())], names=["record", "page_id", "url", *types])
+
     rows = pages.select(F.monotonically_increasing_id().alias("record"), F.col(page_id).alias("page_id"),
-                        F.col(url).alias("url"), _chunks(F.col(html), chunk_chars).alias("chunks"))
-    rows = rows.select("record", "page_id", "url", F.size("chunks").alias("count"), F.posexplode("chunks").alias("chunk", "data"))
-    running = _running_digest(F.col("chunk"), F.col("data").cast("binary"))
-    return rows.withColumn("running", running).select(
-        "record", "page_id", "url", "chunk", (F.col("chunk") + 1 == F.col("count")).alias("last"), "data", "running.*")
+                        F.col(url).cast("string").alias("url"), F.col(html).cast("string").alias("html"))
+    return rows.mapInArrow(cut, f"record long, page_id {rows.schema['page_id'].dataType.simpleString()}, url string, "
+                                "chunk int, last boolean, data binary, bytes long, digest string")
+
+
+def _gzip_member(record: Column) -> Column:
+    """Each record compressed on its own, without the last byte."""
+    @F.arrow_udf("binary")
+    def compress(records: pa.Array) -> pa.Array:
+        return pa.array((zlib.compress(record.as_buffer(), wbits=31)[:-1] for record in records), pa.binary())
+
+    return compress(record)
 
 
 def _field(name: str, value: Column) -> Column:
     """A header line, or nothing for null.  Line ends become spaces, and a value can't look like an opening."""
-    value = F.replace(F.regexp_replace(value.cast("string"), r"[\r\n]+", " "), F.lit("WARC/1.1"), F.lit("WARC%2F1.1"))
+    value = F.replace(F.regexp_replace(F.substring(value.cast("string"), 1, LONGEST_VALUE), r"[\r\n]+", " "), F.lit("WARC/1.1"), F.lit("WARC%2F1.1"))
     return F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
 
 
@@ -89,19 +137,19 @@ def _revisits(chunks: DataFrame, smallest_shared: int) -> DataFrame:
 
 
 def write_warc(pages: DataFrame, folder: str, *, page_id: str = "page_id", url: str = "url", html: str = "html",
-               chunk_chars: int = CHUNK_CHARS, smallest_shared: int = 0) -> None:
-    """Write a record for every page to compressed archives in the new ``folder``.
+               chunk_bytes: int = CHUNK_BYTES, smallest_shared: int = 0) -> None:
+    """Write a record for every page to archives named ``*.warc.gz`` in the new ``folder``.
 
     The payload is the page's HTML in UTF-8, empty for null.  Of equal payloads of at least ``smallest_shared`` bytes, that
     of the page with the smallest id is stored and the others become revisits of it.  A repeated row is a page of its own.
     """
-    chunks = saved(chunk_table(pages, page_id=page_id, url=url, html=html, chunk_chars=chunk_chars), "chunks")
+    chunks = saved(chunk_table(pages, page_id=page_id, url=url, html=html, chunk_bytes=chunk_bytes), "chunks")
     rows = chunks.join(saved(_revisits(chunks, smallest_shared), "revisits"), "record", "left").where("refers_to IS NULL OR last")
     revisit = F.col("refers_to").isNotNull()
     opens = revisit | (F.col("chunk") == 0)
     segmented = ~revisit & ~(F.col("last") & (F.col("chunk") == 0))
     ends = F.col("last")
-    block = F.concat(F.when(opens, _HTTP).otherwise(""), F.when(revisit, "").otherwise(F.col("data")))
+    block = F.concat(F.when(opens, _HTTP).otherwise(""), F.when(revisit, "").otherwise(F.col("data").cast("string")))
     header = F.concat(
         F.lit(_OPENING),
         _field("WARC-Type", F.when(revisit, "revisit").when(opens, "response").otherwise("continuation")),
@@ -117,7 +165,12 @@ def write_warc(pages: DataFrame, folder: str, *, page_id: str = "page_id", url:
         _field("WARC-Segment-Total-Length", F.when(segmented & ends, F.col("bytes") + len(_HTTP))),
         _field("Content-Type", F.when(opens, "application/http; msgtype=response")),
         _field("Content-Length", F.octet_length(block)), F.lit("\r\n"))
-    rows.select(F.concat(header, block)).write.text(folder, compression="gzip", lineSep=_END)
+    record = F.concat(header, block, F.lit(_END)).cast("binary")
+    rows.select(_gzip_member(record).cast("string")).write.text(folder, compression="none", lineSep="\0")
+    files = SharedFiles(pages.sparkSession)
+    for name in files.names(folder):
+        if name.endswith(".txt"):
+            files.rename(f"{folder}/{name}", name.removesuffix(".txt") + ".warc.gz")
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import zlib
 
 from pyspark.sql import functions as F
 
@@ -48,8 +49,34 @@ def test_the_smallest_number_is_stored(spark):
 
 def test_digests_are_carried_from_chunk_to_chunk(spark):
     payload = "abcdefghij" * 5
-    rows = chunk_table(spark.createDataFrame([(1, "u", payload)], "page_id long, url string, html string"), chunk_chars=20).orderBy("chunk").collect()
-    assert [(row.data, row.digest, row.last) for row in rows] == [(payload[i:i + 20], digest(payload[:i + 20]), i == 40) for i in (0, 20, 40)]
+    rows = chunk_table(spark.createDataFrame([(1, "u", payload)], "page_id long, url string, html string"), chunk_bytes=20).orderBy("chunk").collect()
+    assert [(row.data, row.digest, row.last) for row in rows] == [(payload[i:i + 20].encode(), digest(payload[:i + 20]), i == 40) for i in (0, 20, 40)]
+
+
+def test_every_record_is_a_gzip_member(spark):
+    payloads = [*PAYLOADS, "long " * 400_000]
+    pages = spark.createDataFrame([(i, "http://a/" + "x" * i, p) for i, p in enumerate(payloads)], "page_id long, url string, html string").repartition(2)
+    folder = new_folder(pages, "archives")
+    write_warc(pages, folder)
+    chunks = 0
+    for file in spark.read.format("binaryFile").load(f"{folder}/*.warc.gz").collect():
+        rest = bytes(file.content)
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            record, rest = member.decompress(rest), member.unused_data
+            head, _, block = record.partition(b"\r\n\r\n")
+            length = int(head.rpartition(b"Content-Length: ")[2])
+            assert member.eof and head.startswith(b"WARC/1.1\r\n") and block[length:] == b"\r\n\r\n"
+            chunks += 1
+    assert chunks > len(payloads) + 2_000_000 // 32_768
+
+
+def test_long_addresses_and_other_types_of_id(spark):
+    pages = spark.createDataFrame([("a b", "http://" + "é" * 9_000_000, "x"), (None, None, None)], "page_id string, url string, html string")
+    folder = new_folder(pages, "archives")
+    write_warc(pages, folder)
+    found = {row.page_id: (len(row.url or ""), row.bytes, row.damaged) for row in read_warc(spark, folder).collect()}
+    assert found == {"a b": (500_000, 1, False), None: (0, 0, False)}
 
 
 def test_reports_damage(spark):
