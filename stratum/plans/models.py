@@ -102,12 +102,15 @@ def delivery_forecast(targets: DataFrame, seed: int = 7, max_iter: int = 50):
     Returns (predictions, fitted model).  Predictions: order_id,
     predicted_hours and actual_hours (NULL when not delivered).
     """
-    train = targets.filter(F.col("label").isNotNull())
+    train = targets.filter(F.col("label").isNotNull()).persist()      # read in every step of the search
     regression = LinearRegression(maxIter=max_iter, elasticNetParam=0.0)
     grid = ParamGridBuilder().addGrid(regression.regParam, [0.01, 1.0, 100.0, 10_000.0]).build()
     search = TrainValidationSplit(estimator=_pipeline(regression), estimatorParamMaps=grid,
                                   evaluator=RegressionEvaluator(metricName="rmse"), trainRatio=0.8, seed=seed)
-    model = search.fit(train).bestModel
+    try:
+        model = search.fit(train).bestModel
+    finally:
+        train.unpersist()
     timed = targets.filter(F.col("order_timestamp").isNotNull())
     preds = model.transform(timed).select("order_id", F.col("prediction").alias("predicted_hours"),
                                           F.col("label").alias("actual_hours"))

@@ -138,3 +138,20 @@ def test_recent_quality_events_are_the_newest(spark, folder):
     cutoff = min(r["timestamp"] for r in recent)
     assert all(r["timestamp"] <= cutoff for r in everything if r not in recent)
     assert [r["timestamp"] for r in recent] == sorted((r["timestamp"] for r in recent), reverse=True)
+
+
+def test_models_build_their_training_rows_once(spark):
+    """The features take several joins, so a model must not compute them for every step of its fit."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(200).selectExpr(
+        "id AS order_id", "timestamp'2026-05-01' AS order_timestamp", "if(id % 3 = 0, 'PL', 'NO') AS country", "double(id % 17) AS amount",
+        "double(id % 24) AS order_hour", "double(id % 7) AS order_dow", "0D AS opted_in", "1D AS customer_orders", "1D AS known_country",
+        "0D AS customer_changes", "double(id % 17 + 5) AS label")
+    models.delivery_forecast(rows.mapInPandas(count, rows.schema))
+    assert computed.value == 200
