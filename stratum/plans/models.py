@@ -58,10 +58,18 @@ def _pipeline(estimator) -> Pipeline:
     return Pipeline(stages=[index, onehot, assemble, estimator])
 
 
+def with_status(features: DataFrame, latest_status: DataFrame) -> DataFrame:
+    """Every order with its latest status, NULL if it has none."""
+    return features.join(latest_status.select("order_id", "status"), "order_id", "left")
+
+
 def finished_orders(features: DataFrame, latest_status: DataFrame) -> DataFrame:
     """Orders whose latest status is final, labelled 1.0 when CANCELLED and 0.0 when DELIVERED."""
-    labelled = features.join(latest_status.select("order_id", "status"), "order_id", "inner")
-    return (labelled.filter(F.col("status").isin("DELIVERED", "CANCELLED"))
+    return _finished(with_status(features, latest_status))
+
+
+def _finished(orders: DataFrame) -> DataFrame:
+    return (orders.filter(F.col("status").isin("DELIVERED", "CANCELLED"))
             .withColumn("label", (F.col("status") == "CANCELLED").cast("double")))
 
 
@@ -70,15 +78,15 @@ def fit_cancellation_model(train: DataFrame):
     return _pipeline(LogisticRegression(maxIter=50, regParam=0.01)).fit(train)
 
 
-def cancellation_risk(features: DataFrame, latest_status: DataFrame, seed: int = 7) -> DataFrame:
+def cancellation_risk(orders: DataFrame) -> DataFrame:
     """Train on orders with a final latest status; score open orders.
 
+    ``orders`` come from :func:`with_status` and are read several times, so they should be stored.
     Output per open order: order_id, latest status (NULL if none),
     cancel_probability and predicted_cancelled.
     """
-    model = fit_cancellation_model(finished_orders(features, latest_status))
-    labelled = features.join(latest_status.select("order_id", "status"), "order_id", "left")
-    open_orders = labelled.filter(F.col("status").isNull() | F.col("status").isin("CREATED", "SHIPPED"))
+    model = fit_cancellation_model(_finished(orders))
+    open_orders = orders.filter(F.col("status").isNull() | F.col("status").isin("CREATED", "SHIPPED"))
     scored = model.transform(open_orders)
     return scored.select("order_id", "status",
                          F.element_at(_to_array("probability"), 2).alias("cancel_probability"),
@@ -122,4 +130,4 @@ def rmse(predictions: DataFrame, pred: str = "predicted_hours", actual: str = "a
         F.sqrt(F.avg(F.pow(F.col(pred) - F.col(actual), 2)))).first()[0]
 
 
-__all__ = ["order_features", "cancellation_risk", "delivery_targets", "delivery_forecast", "rmse"]
+__all__ = ["order_features", "with_status", "cancellation_risk", "delivery_targets", "delivery_forecast", "rmse"]
