@@ -65,3 +65,18 @@ def test_first_refresh_over_empty_folders_with_schemas(spark, tmp_path):
     assert set(sizes.values()) == {0}
     house.refresh()
     assert {r["rows"] for r in house.sizes().collect()} == {0}
+
+
+def test_landing_gives_more_rows_more_tasks(spark, tmp_path, monkeypatch):
+    from stratum.sources import landing
+    from stratum.sources.feeds import STATUS, Tables
+    asked = []
+    land = landing.land_feed
+    monkeypatch.setattr(landing, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(landing, "land_feed", lambda rows, feed, root, tasks=None: asked.append(tasks) or land(rows, feed, root, tasks))
+    spark.range(995).selectExpr("id AS order_id", "'SHIPPED' AS status", "'2026-05-01 10:00:00' AS status_timestamp",
+                                "concat('batch_00001/', id % 3, '.json') AS source_file").write.parquet(f"{tmp_path}/status_feed.parquet")
+    landed = landing.land_feeds(Tables(spark, str(tmp_path)), (STATUS,), f"{tmp_path}/landing", f"{tmp_path}/landed")
+    assert asked == [100]
+    assert sorted(row.rows for row in landed.collect()) == [331, 332, 332]
+    assert spark.read.option("recursiveFileLookup", "true").json(f"{tmp_path}/landing/status").distinct().count() == 995
