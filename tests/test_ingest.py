@@ -5,8 +5,8 @@ import os
 
 from pyspark.sql.types import StructType
 
-from stratum.sources.feeds import ORDERS
-from stratum.sources.json_ingest import saved_schema
+from stratum.sources.feeds import ORDERS, STATUS
+from stratum.sources.json_ingest import infer_schema, saved_schema
 from stratum.sources.tables import TableStore
 from stratum.streaming.jobs import ingest_feed
 from stratum.streaming.refresh import Lakehouse
@@ -69,7 +69,7 @@ def test_first_refresh_over_empty_folders_with_schemas(spark, tmp_path):
 
 def test_landing_gives_more_rows_more_tasks(spark, tmp_path, monkeypatch):
     from stratum.sources import landing
-    from stratum.sources.feeds import STATUS, Tables
+    from stratum.sources.feeds import Tables
     asked = []
     land = landing.land_feed
     monkeypatch.setattr(landing, "ROWS_PER_TASK", 10)
@@ -80,3 +80,20 @@ def test_landing_gives_more_rows_more_tasks(spark, tmp_path, monkeypatch):
     assert asked == [100]
     assert sorted(row.rows for row in landed.collect()) == [331, 332, 332]
     assert spark.read.option("recursiveFileLookup", "true").json(f"{tmp_path}/landing/status").distinct().count() == 995
+
+
+def test_listing_many_folders_takes_a_task_per_core(spark, tmp_path):
+    for i in range(3 * spark.sparkContext.defaultParallelism):
+        write_lines(f"{tmp_path}/batch_{i:05}", "orders.json", [{"order_id": i}])
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "2")
+    spark.sparkContext.setJobGroup("listing", "many folders")
+    try:
+        assert infer_schema(spark, str(tmp_path)).names == ["order_id"]
+    finally:
+        spark.conf.set(threshold, before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert len(tasks) > 1 and max(tasks) <= spark.sparkContext.defaultParallelism
