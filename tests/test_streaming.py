@@ -96,3 +96,12 @@ def test_an_edit_after_the_last_run_changes_no_order(spark):
     spans = {tuple(row) for row in lookup_by_run(countries, edits, runs).drop("country_name").collect()}
     assert spans == {("NO", "Oslo", None, None), ("PL", "Warsaw", None, None), ("IE", "Dublin", None, None),
                      ("PT", "Lisbon", None, 2), ("PT", "Porto", 2, None)}
+
+
+def test_a_refresh_caches_no_rows(spark, tmp_path, monkeypatch):
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows, *level: cached.append(rows.columns) or rows)
+    house = scenario.new_house(spark, str(tmp_path))
+    scenario.land(spark, house.landing_root, 0, 1)
+    house.refresh()
+    assert not cached and house.read("orders_silver").count() > 0
