@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stratum import datasets
 from stratum.operators.cdc import scd1, scd2
+from stratum.session import setting
 from stratum.streaming.refresh import RuleFailure
 from tests import scenario
 from tests.conftest import data_dir, normalized
@@ -105,3 +106,12 @@ def test_a_refresh_caches_no_rows(spark, tmp_path, monkeypatch):
     scenario.land(spark, house.landing_root, 0, 1)
     house.refresh()
     assert not cached and house.read("orders_silver").count() > 0
+
+
+def test_daily_windows_keep_a_state_store_per_core_at_most(spark, tmp_path):
+    house = scenario.new_house(spark, str(tmp_path))
+    scenario.land(spark, house.landing_root, 0)
+    with setting(spark, "spark.sql.shuffle.partitions", 3 * spark.sparkContext.defaultParallelism):
+        house.refresh()
+    stores = house.store.files.names(f"{house.store.checkpoint('orders_daily_metrics')}/state/0")
+    assert 0 < sum(name.isdigit() for name in stores) <= spark.sparkContext.defaultParallelism
