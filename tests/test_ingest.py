@@ -6,7 +6,8 @@ import os
 from pyspark.sql.types import StructType
 
 from stratum.sources.feeds import ORDERS, STATUS
-from stratum.sources.json_ingest import infer_schema, saved_schema
+from stratum.sources.json_ingest import infer_schema, saved_schema, scan_landed
+from stratum.sources.landing import land_feed
 from stratum.sources.tables import TableStore
 from stratum.streaming.jobs import ingest_feed
 from stratum.streaming.refresh import Lakehouse
@@ -97,3 +98,15 @@ def test_listing_many_folders_takes_a_task_per_core(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     tasks = [tracker.getStageInfo(stage).numTasks for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert len(tasks) > 1 and max(tasks) <= spark.sparkContext.defaultParallelism
+
+
+def test_landing_holds_no_rows_back(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("id AS order_id", "'SHIPPED' AS status", "'2026-05-01 10:00:00' AS status_timestamp",
+                                          "concat('batch_0000', id % 2, '/', id % 7, '.json') AS source_file")
+    landed = land_feed(rows, STATUS, str(tmp_path), 2)
+    assert "Sort" not in landed._jdf.queryExecution().executedPlan().toString()
+    assert {row.file: row.rows for row in landed.collect()} == {
+        row.source_file: row["count"] for row in rows.groupBy("source_file").count().collect()}
+    found = scan_landed(spark, f"{tmp_path}/status", STATUS, infer_schema(spark, f"{tmp_path}/status"))
+    assert found.distinct().count() == found.count() == 30_000
+    assert found.filter("source_file != concat(order_id % 7, '.json')").count() == 0
