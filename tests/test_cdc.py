@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from stratum import datasets
 from stratum.operators.cdc import ChangeSpec, scd1, scd2
 from stratum.sources.tables import TableStore
 from stratum.streaming.cdc import ChangeApplier
@@ -152,3 +153,14 @@ def test_few_changes_leave_a_long_history_alone(spark, tmp_path):
     assert as_set(applier.read_current()) == current and as_set(applier.read_history()) == history
     assert applier.merge(share=0, least=0)
     assert as_set(applier.read_current()) == current and as_set(applier.read_history()) == history
+
+
+def test_replays_are_compared_with_customers_worked_out_once(spark, tmp_path):
+    # Made-up change events for the test.
+    spark.createDataFrame(
+        [(1, "Ada", "PL", "ada@example.com", "UPSERT", 1), (1, "Ada", "NO", "ada@example.com", "UPSERT", 3), (2, "Bo", "IE", None, "UPSERT", 2),
+         (2, None, None, None, "DELETE", 4)], "customer_id bigint, name string, country string, email string, operation string, sequence bigint"
+    ).selectExpr("*", "'batch_00001/a.json' AS source_file", "timestamp_seconds(sequence) AS landed_at").write.parquet(f"{tmp_path}/customer_cdc_feed.parquet")
+    found = datasets.cdc_stream_replay(spark, str(tmp_path), batches=1)
+    assert not [path for path in found.inputFiles() if "customer_cdc_feed" in path]
+    assert {(row.target, row.rows, row.identical) for row in found.collect()} == {("customers_scd1", 1, True), ("customers_scd2", 3, True)}
