@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum import datasets
+from stratum.session import side_by_side
 from stratum.sources.tables import PART, TableStore
 from stratum.streaming.jobs import append_to_table, table_stream
 from tests import scenario
@@ -66,6 +67,14 @@ def test_a_record_cut_short_does_not_count(spark, store):
         store.files.write_text(f"{store.commits.folder}/00000100.json", "{}", replace=False)
 
 
+def test_tables_can_be_written_side_by_side(spark, store):
+    names = [f"numbers{i}" for i in range(6)]
+    side_by_side(spark, *(lambda i=i, name=name: store.overwrite(spark.range(i), name) for i, name in enumerate(names)))
+    assert [store.read(name).count() for name in names] == list(range(6))
+    again = TableStore(spark, store.root, store.database)
+    assert {again.version_details(name)["version"] for name in names} == {1}
+
+
 def copy_new(spark, store, source, target):
     append_to_table(table_stream(spark, store, source, store.schema(source)), store, target)
 

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from stratum import datasets
 from stratum.operators.cdc import scd1, scd2
-from stratum.session import setting
+from stratum.session import setting, side_by_side
+from stratum.streaming import refresh
 from stratum.streaming.refresh import RuleFailure
 from tests import scenario
 from tests.conftest import data_dir, normalized
@@ -115,3 +117,23 @@ def test_daily_windows_keep_a_state_store_per_core_at_most(spark, tmp_path):
         house.refresh()
     stores = house.store.files.names(f"{house.store.checkpoint('orders_daily_metrics')}/state/0")
     assert 0 < sum(name.isdigit() for name in stores) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_refresh_runs_independent_flows_at_the_same_time(spark, tmp_path, monkeypatch):
+    house = scenario.new_house(spark, str(tmp_path))
+    together = Barrier(3, timeout=60)
+    monkeypatch.setattr(refresh, "ingest_feed", lambda *args, **options: together.wait())
+    monkeypatch.setattr(house, "_stream_schema", lambda table: None)
+    house.ingest()
+    assert set(house.bronze_schemas) == {"orders_bronze", "status_bronze", "customers_cdc_bronze"}
+
+
+def test_the_first_failure_is_raised_once_all_have_ended(spark):
+    ended = []
+
+    def fail():
+        raise ValueError("stop")
+
+    with pytest.raises(ValueError, match="stop"):
+        side_by_side(spark, fail, lambda: ended.append(spark.range(3).count()))
+    assert ended == [3] and side_by_side(spark) == []
