@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratum import datasets
 from stratum.operators.cdc import scd1, scd2
 from stratum.session import setting, side_by_side
+from stratum.sources import FEEDS, Tables, land_feeds
 from stratum.streaming import refresh
 from stratum.streaming.refresh import RuleFailure
 from tests import scenario
@@ -137,3 +138,20 @@ def test_the_first_failure_is_raised_once_all_have_ended(spark):
     with pytest.raises(ValueError, match="stop"):
         side_by_side(spark, fail, lambda: ended.append(spark.range(3).count()))
     assert ended == [3] and side_by_side(spark) == []
+
+
+def test_a_restart_lands_every_line_once(spark, monkeypatch):
+    landed = []
+
+    def land(*args):
+        landed.append(land_feeds(*args))
+        return landed[-1]
+
+    monkeypatch.setattr(datasets, "land_feeds", land)
+    folder = data_dir("sf0.001")
+    sizes = {row.dataset: row.rows for row in datasets.restart_after_stop(spark, folder).collect()}
+    tables = Tables(spark, folder)
+    rows = {feed.folder: tables.feed(feed).count() for feed in FEEDS}
+    assert sum(part.agg(F.sum("rows")).first()[0] for part in landed) == sum(rows.values())
+    assert [sizes[name] for name in ("orders_bronze", "status_bronze", "customers_cdc_bronze")] == list(rows.values())
+    assert sizes["customers_scd2"] == datasets.customers_scd2(spark, folder).count()
