@@ -1,5 +1,7 @@
 """The table store: replaced, rebuilt and merged tables."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,18 @@ def test_merged_files_disturb_no_reader(spark, store):
     assert PART not in spark.table(f"{store.database}.numbers").columns
 
 
+def test_a_snapshot_keeps_the_rows_without_copying_them(spark, store):
+    add(spark, store, 0, 5)
+    store.overwrite(spark.range(3), "replaced")
+    kept = datasets._snapshot(SimpleNamespace(spark=spark, read=store.read), ("numbers", "replaced"))
+    assert all(f"/{store.database}/" in file for rows in kept.values() for file in rows.inputFiles())
+    add(spark, store, 5, 9)
+    store.merge_files("numbers")
+    store.overwrite(spark.range(7), "replaced")
+    assert values(kept["numbers"]) == list(range(5)) and values(kept["replaced"]) == list(range(3))
+    assert store.read("numbers").count() == 9 and store.read("replaced").count() == 7
+
+
 def test_rebuilt_tables_replace_the_earlier_ones_together(spark, store):
     add(spark, store, 0, 5)
     copy_new(spark, store, "numbers", "copies")
