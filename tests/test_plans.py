@@ -31,6 +31,11 @@ def test_latest_status_combines_before_the_shuffle(spark, folder):
     assert p.index("partial_max") > p.index("Exchange hashpartitioning(order_id")
 
 
+def test_order_views_read_only_the_status_and_its_time(spark, folder):
+    p = plan(datasets.full_order_info_gold(spark, folder))
+    assert "ReadSchema: struct<order_id:bigint,status:string,status_timestamp:string>" in p
+
+
 def test_run_schedule_is_broadcast(spark, folder):
     p = plan(datasets.orders_silver(spark, folder))
     assert "BroadcastHashJoin" in p and "BroadcastExchange" in p

@@ -163,3 +163,11 @@ def test_merging_after_refreshes_changes_no_row(spark):
     found = datasets.stored_file_compaction(spark, data_dir("sf0.001"), refreshes=2).collect()
     assert len(found) == 8 and {(row.files_after, row.changed_rows) for row in found} == {(1, 0)}
     assert all(row.files_before > 1 for row in found)
+
+
+def test_only_sums_and_means_are_compared_to_twelve_digits(spark):
+    def changed(column: str) -> int:
+        one, other = (datasets._rounded(spark.createDataFrame([(value,)], f"{column} double")) for value in (0.1 + 0.2, 0.3))
+        return datasets._compare(one, other).first().extra_rows
+
+    assert (changed("total_amount"), changed("avg_order_amount"), changed("amount")) == (0, 0, 1)
